@@ -365,3 +365,129 @@ LETTER_GRADES_STRIPPED_KEYS = (
              f"{_TRIM.format(c='first_name', ws=WS)} AS first_name, {_TRIM.format(c='last_name', ws=WS)} AS last_name, grade,")
     + "\nSELECT course_id, sid, final_score, ceiling_score, final_grade FROM graded"
 )
+
+SCORE_HISTOGRAM = GRADED_CTES + """
+, v AS (SELECT course_id, final_score AS x FROM graded WHERE final_score IS NOT NULL),
+s AS (SELECT course_id, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20 AS w FROM v GROUP BY course_id),
+g AS (SELECT v.course_id, v.x, s.lo, s.hi, s.w,
+             least(greatest(floor((v.x - s.lo) / s.w) + 1, 1), 20) AS guess
+      FROM v JOIN s ON v.course_id = s.course_id),
+b AS (SELECT course_id,
+             CASE WHEN hi = lo THEN 1
+                  WHEN guess > 1 AND x < lo + (guess - 1) * w THEN guess - 1
+                  WHEN guess < 20 AND x >= lo + guess * w THEN guess + 1
+                  ELSE guess END AS bin
+      FROM g),
+c AS (SELECT course_id, bin, count(*) AS n FROM b GROUP BY course_id, bin),
+grid AS (SELECT s.course_id, CAST(k AS INTEGER) AS bin,
+                CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + (k - 1) * s.w END AS bin_lo,
+                CASE WHEN s.hi = s.lo THEN s.hi ELSE s.lo + k * s.w END AS bin_hi
+         FROM s, range(1, 21) r(k) WHERE s.hi > s.lo OR k = 1)
+SELECT grid.course_id, grid.bin, grid.bin_lo, grid.bin_hi, coalesce(c.n, 0) AS n
+FROM grid LEFT JOIN c ON grid.course_id = c.course_id AND grid.bin = c.bin"""
+
+_KDE = """
+, kv AS (SELECT {keys}, CAST({value} AS DOUBLE) AS v FROM {src} WHERE {value} IS NOT NULL),
+ks AS (SELECT {keys}, count(*) AS n, min(v) AS mn, max(v) AS mx,
+              stddev_samp(v) * pow(count(*), -0.2) AS h
+       FROM kv GROUP BY {keys} HAVING count(*) >= 2 AND max(v) > min(v)),
+kg AS (SELECT {kkeys}, ks.n, ks.mn, ks.mx, ks.h, CAST(i AS INTEGER) AS i,
+              CASE WHEN i = 199 THEN ks.mx + {cut} * ks.h
+                   ELSE (ks.mn - {cut} * ks.h) + i * (((ks.mx + {cut} * ks.h) - (ks.mn - {cut} * ks.h)) / 199) END AS x
+       FROM ks, range(0, 200) r(i)),
+kd AS (SELECT {gkeys}, kg.i, kg.x, kg.n, kg.mn, kg.mx,
+              sum(exp(-0.5 * ((kg.x - kv.v) / kg.h) * ((kg.x - kv.v) / kg.h))) / (kg.n * kg.h * sqrt(2 * pi())) AS density
+       FROM kg JOIN kv ON {on}
+       GROUP BY {gkeys}, kg.i, kg.x, kg.n, kg.mn, kg.mx, kg.h)"""
+
+SCORE_DENSITY = GRADED_CTES + _KDE.format(
+    keys="course_id", value="final_score", src="graded", kkeys="ks.course_id", cut="0.0",
+    gkeys="kg.course_id", on="kg.course_id = kv.course_id") + """
+SELECT course_id, i, x, density, density * n * (mx - mn) / 20 AS scaled FROM kd"""
+
+
+
+def _long(items: list[str], src: str = "graded") -> str:
+    """Unpivot item columns of ``src`` into (course_id, sid, item, points)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT course_id, sid, '{i}' AS item, CAST({i} AS DOUBLE) AS points FROM {src}" for i in items)
+
+
+_MAXIMA = "\nUNION ALL\n".join(
+    [f"SELECT course_id, 'quiz_{n}' AS item, {m} AS max_points FROM graded GROUP BY course_id"
+     for n, m in zip(range(1, 6), QUIZ_MAX)]
+    + [f"SELECT course_id, '{i}' AS item, max({i}_max_points) AS max_points FROM graded GROUP BY course_id"
+       for i in ITEMS])
+
+ITEM_DENSITY = GRADED_CTES + f"""
+, lp AS ({_long(QUIZZES + HOMEWORKS)}),
+mx AS ({_MAXIMA})""" + _KDE.format(
+    keys="course_id, item", value="points", src="lp", kkeys="ks.course_id, ks.item", cut="3.0",
+    gkeys="kg.course_id, kg.item", on="kg.course_id = kv.course_id AND kg.item = kv.item") + """
+SELECT kd.course_id, kd.item, kd.i, kd.x, kd.density, mx.max_points
+FROM kd JOIN mx ON kd.course_id = mx.course_id AND kd.item = mx.item"""
+
+_BOX = """
+, bq AS (SELECT {keys}, count(*) AS n,
+                quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+         FROM bv GROUP BY {keys}),
+bf AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo_f, q3 + 1.5 * (q3 - q1) AS hi_f FROM bq),
+be AS (SELECT {bkeys}, min(CASE WHEN bv.v >= bf.lo_f THEN bv.v END) AS wlo,
+              max(CASE WHEN bv.v <= bf.hi_f THEN bv.v END) AS whi,
+              count(*) FILTER (WHERE bv.v < bf.lo_f OR bv.v > bf.hi_f) AS n_outliers
+       FROM bv JOIN bf ON {on} GROUP BY {bkeys}),
+box AS (SELECT {fkeys}, bf.n, bf.q1, bf.median, bf.q3,
+               least(coalesce(be.wlo, bf.q1), bf.q1) AS whisker_lo,
+               greatest(coalesce(be.whi, bf.q3), bf.q3) AS whisker_hi, be.n_outliers
+        FROM bf JOIN be ON {on2})"""
+
+BOX_BY_GRADE = GRADED_CTES + """
+, bv AS (SELECT course_id, final_grade, sid, final_score AS v FROM graded
+         WHERE final_grade IS NOT NULL AND final_score IS NOT NULL)""" + _BOX.format(
+    keys="course_id, final_grade", bkeys="bv.course_id, bv.final_grade",
+    on="bv.course_id = bf.course_id AND bv.final_grade = bf.final_grade",
+    fkeys="bf.course_id, bf.final_grade", on2="be.course_id = bf.course_id AND be.final_grade = bf.final_grade") + """
+SELECT * FROM box"""
+
+BOX_BY_GRADE_OUTLIERS = GRADED_CTES + """
+, bv AS (SELECT course_id, final_grade, sid, final_score AS v FROM graded
+         WHERE final_grade IS NOT NULL AND final_score IS NOT NULL)""" + _BOX.format(
+    keys="course_id, final_grade", bkeys="bv.course_id, bv.final_grade",
+    on="bv.course_id = bf.course_id AND bv.final_grade = bf.final_grade",
+    fkeys="bf.course_id, bf.final_grade", on2="be.course_id = bf.course_id AND be.final_grade = bf.final_grade") + """
+SELECT bv.course_id, bv.final_grade, bv.sid, bv.v AS final_score
+FROM bv JOIN bf ON bv.course_id = bf.course_id AND bv.final_grade = bf.final_grade
+WHERE bv.v < bf.lo_f OR bv.v > bf.hi_f"""
+
+_ITEM_BOX = GRADED_CTES + f"""
+, bv AS (SELECT course_id, item, sid, points AS v FROM ({_long(QUIZZES + ITEMS)})),
+mx AS ({_MAXIMA})""" + _BOX.format(
+    keys="course_id, item", bkeys="bv.course_id, bv.item",
+    on="bv.course_id = bf.course_id AND bv.item = bf.item",
+    fkeys="bf.course_id, bf.item", on2="be.course_id = bf.course_id AND be.item = bf.item")
+
+BOX_BY_ITEM = _ITEM_BOX + """
+SELECT box.*, mx.max_points FROM box JOIN mx ON box.course_id = mx.course_id AND box.item = mx.item"""
+
+BOX_BY_ITEM_OUTLIERS = _ITEM_BOX + """
+SELECT bv.course_id, bv.item, bv.sid, bv.v AS points
+FROM bv JOIN bf ON bv.course_id = bf.course_id AND bv.item = bf.item
+WHERE bv.v < bf.lo_f OR bv.v > bf.hi_f"""
+
+_SCORE_COLS = ["homework_score", "quiz_score", "exam_1_score", "exam_2_score", "exam_3_score", "final_score"]
+CORRELATION_MATRIX = GRADED_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT course_id, '{a}' AS a, '{b}' AS b, "
+    f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+    f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r "
+    f"FROM graded GROUP BY course_id"
+    for a in _SCORE_COLS for b in _SCORE_COLS)
+
+LINEAR_FIT = GRADED_CTES + """
+SELECT course_id, regr_count(final_score, quiz_score) AS n,
+       CASE WHEN regr_count(final_score, quiz_score) >= 2 AND regr_sxx(final_score, quiz_score) > 0
+            THEN regr_sxy(final_score, quiz_score) / regr_sxx(final_score, quiz_score) END AS slope,
+       CASE WHEN regr_count(final_score, quiz_score) >= 2 AND regr_sxx(final_score, quiz_score) > 0
+            THEN regr_avgy(final_score, quiz_score)
+                 - regr_sxy(final_score, quiz_score) / regr_sxx(final_score, quiz_score) * regr_avgx(final_score, quiz_score)
+       END AS intercept
+FROM graded GROUP BY course_id"""
