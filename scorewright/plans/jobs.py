@@ -469,3 +469,125 @@ def linear_fit_band(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed
 
     return stats.bootstrap_fit_band(_graded_table(spark, data_dir), ["course_id"], "quiz_score", "final_score",
                                     row_key="sid", n_boot=n_boot, seed=seed)
+
+
+# ---------------------------------------------------------------- exports
+
+def derive_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing login ids and e-mails on the roster from name and id."""
+    from scorewright.operators import export
+
+    return export.derive_identity(tables.read_roster(spark, data_dir))
+
+
+def _export_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    return out_dir or _table_dir(spark, "course_files", data_dir)
+
+
+def export_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a clean roster file per course; return what was written, read back."""
+    from scorewright.operators import export
+    from scorewright.sources import csv_files
+
+    clean = export.clean_roster(tables.read_roster(spark, data_dir))
+    path = csv_files.write_course_csv(clean, f"{_export_dir(spark, data_dir, out_dir)}/roster",
+                                      export.ROSTER_HEADERS, sort_cols=["id"])
+    back = csv_files.read_roster_csv(spark, path)
+    return back.select("course_id", "id", "name", "netid", "email_address", "section")
+
+
+def export_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the homework/exam export per course, rows by first name; return rows with positions."""
+    from scorewright.operators import export
+    from scorewright.sources import csv_files
+
+    rows = export.sorted_export(tables.read_assignment_grades(spark, data_dir))
+    csv_files.write_course_csv(rows, f"{_export_dir(spark, data_dir, out_dir)}/assignments",
+                               export.assignment_headers(), sort_cols=["position"])
+    return rows
+
+
+def export_quizzes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one quiz_<n>_grades.csv per course and quiz; return the rows written, read back."""
+    from scorewright.functions.keys import quiz_number
+    from scorewright.operators import export
+    from scorewright.sources import csv_files
+
+    rows = export.quiz_export_rows(tables.read_quiz_grades(spark, data_dir)) \
+        .withColumn("source_file", csv_files.quiz_file_name(F.col("quiz_no")))
+    path = csv_files.write_course_csv(rows, f"{_export_dir(spark, data_dir, out_dir)}/quizzes",
+                                      export.QUIZ_HEADERS, extra_keys=["source_file"])
+    back = csv_files.read_quiz_csv(spark, path)
+    return back.select("course_id", quiz_number("source_file").alias("quiz_no"),
+                       "last_name", "first_name", "email", "grade")
+
+
+def override_cells(spark: SparkSession, data_dir: str, course_id: str | None = None,
+                   sid: str | None = None, column: str = "homework_1", value=None) -> DataFrame:
+    """Replace or clear one column for one student's export rows.
+
+    Without ``course_id``/``sid`` the first course and its first sid are
+    chosen (scalar subqueries), clearing ``homework_1`` as the sample
+    generator does for its missing-homework student.
+    """
+    from scorewright.operators import export
+
+    rows = tables.read_assignment_grades(spark, data_dir)
+    c = course_id if course_id is not None else rows.agg(F.min("course_id")).scalar()
+    if sid is None:
+        first_course = rows.agg(F.min("course_id")).scalar()
+        s = rows.where(F.col("course_id") == first_course).agg(F.min(F.lower("sid"))).scalar()
+    else:
+        s = sid
+    return export.override_cells(rows, c, s, column, value)
+
+
+def sorted_assignment_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course's export rows ordered by first name, then sid, with an explicit position."""
+    from scorewright.operators.ordering import with_positions
+
+    rows = tables.read_assignment_grades(spark, data_dir).select("course_id", "first_name", "sid")
+    return with_positions(rows, ["course_id"], ["first_name", "sid"]) \
+        .select("course_id", "position", "first_name", "sid")
+
+
+def shuffled_quiz_export(spark: SparkSession, data_dir: str, seed: int = 11111) -> DataFrame:
+    """Each quiz file's rows reproducibly shuffled with a seed, with positions."""
+    from scorewright.operators import export
+
+    return export.shuffled_quiz_rows(tables.read_quiz_grades(spark, data_dir), seed)
+
+
+def export_course_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write roster, homework/exam and quiz files for every course; count the rows in each file.
+
+    The files are read back through the same CSV readers a grading run uses,
+    so the counts also prove the written layout loads again.
+    """
+    from scorewright.functions.keys import quiz_number
+    from scorewright.operators import export
+    from scorewright.sources import csv_files
+
+    base = _export_dir(spark, data_dir, out_dir)
+    roster_path = csv_files.write_course_csv(
+        export.clean_roster(tables.read_roster(spark, data_dir)), f"{base}/roster",
+        export.ROSTER_HEADERS, sort_cols=["id"])
+    rows = export.sorted_export(tables.read_assignment_grades(spark, data_dir))
+    hw_path = csv_files.write_course_csv(rows, f"{base}/assignments", export.assignment_headers(),
+                                         sort_cols=["position"])
+    quiz = export.shuffled_quiz_rows(tables.read_quiz_grades(spark, data_dir)) \
+        .withColumn("source_file", csv_files.quiz_file_name(F.col("quiz_no")))
+    quiz_path = csv_files.write_course_csv(quiz, f"{base}/quizzes", export.QUIZ_HEADERS,
+                                           extra_keys=["source_file"], sort_cols=["position"])
+    counts = [
+        csv_files.read_roster_csv(spark, roster_path).groupBy("course_id")
+        .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("file", F.lit("roster.csv")),
+        csv_files.read_assignments_csv(spark, hw_path).groupBy("course_id")
+        .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("file", F.lit("hw_exam_grades.csv")),
+        csv_files.read_quiz_csv(spark, quiz_path).where(quiz_number("source_file").isNotNull())
+        .groupBy("course_id", F.col("source_file").alias("file")).agg(F.count(F.lit(1)).alias("n_rows")),
+    ]
+    out = counts[0].select("course_id", "file", "n_rows")
+    for c in counts[1:]:
+        out = out.unionByName(c.select("course_id", "file", "n_rows"))
+    return out

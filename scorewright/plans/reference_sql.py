@@ -491,3 +491,73 @@ SELECT course_id, regr_count(final_score, quiz_score) AS n,
                  - regr_sxy(final_score, quiz_score) / regr_sxx(final_score, quiz_score) * regr_avgx(final_score, quiz_score)
        END AS intercept
 FROM graded GROUP BY course_id"""
+
+_SUFFIX_RE = r"\s+(Jr\.|Sr\.|II|III)$"
+DERIVE_IDENTITY = rf"""
+WITH p AS (
+    SELECT course_id, id, netid, email_address,
+           regexp_replace(trim(split_part(name, ',', 1)), '{_SUFFIX_RE}', '') AS last,
+           trim(regexp_extract(name, '^[^,]*,(.*)$', 1)) AS after
+    FROM roster
+), q AS (
+    SELECT *, regexp_extract(after, '^(\S+)', 1) AS first,
+           trim(regexp_replace(after, '^\S+', '')) AS middle
+    FROM p
+)
+SELECT course_id, id,
+       coalesce(upper(regexp_replace(netid, '{WS}', '', 'g')),
+                upper(substr(first, 1, 1) || CASE WHEN middle = '' THEN 'x' ELSE substr(middle, 1, 1) END
+                      || substr(last, 1, 1) || lpad(CAST(id % 100000 AS VARCHAR), 5, '0'))) AS netid,
+       coalesce(upper(regexp_replace(email_address, '{WS}', '', 'g')),
+                upper(regexp_replace(first, '[\s-]+', '', 'g') || '.' || regexp_replace(last, '[\s-]+', '', 'g')
+                      || '@UNI.EXAMPLE.EDU')) AS email,
+       netid IS NULL AS netid_derived, email_address IS NULL AS email_derived
+FROM q"""
+
+EXPORT_ROSTER = f"""
+SELECT course_id, id, min(name) AS name,
+       min(upper(regexp_replace(netid, '{WS}', '', 'g'))) AS netid,
+       min(upper(regexp_replace(email_address, '{WS}', '', 'g'))) AS email_address,
+       min(section) AS section
+FROM roster GROUP BY course_id, id"""
+
+_EXPORT_COLS = ", ".join(["first_name", "last_name", "sid"] + [x for i in ITEMS for x in (i, f"{i}_max_points", f"{i}_submitted_at")])
+_EXPORT_TIES = ", ".join(f"{c} NULLS FIRST" for c in _EXPORT_COLS.split(", ") if c not in ("first_name", "sid"))
+EXPORT_ASSIGNMENTS = f"""
+SELECT course_id,
+       CAST(row_number() OVER (PARTITION BY course_id ORDER BY first_name, sid, {_EXPORT_TIES}) AS INTEGER) AS position,
+       {_EXPORT_COLS}
+FROM (SELECT DISTINCT course_id, {_EXPORT_COLS} FROM assignment_grades)"""
+
+_QUIZ_LONG = "WITH " + QUIZ_ROWS_CTE.strip() + f""",
+wide AS (SELECT course_id, email, first_name, last_name, {_QUIZ_PIVOT}
+         FROM quiz_rows GROUP BY course_id, email, first_name, last_name),
+long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT course_id, {n} AS quiz_no, last_name, first_name, email, quiz_{n} AS grade FROM wide WHERE quiz_{n} IS NOT NULL"
+    for n in range(1, 6)) + ")"
+
+EXPORT_QUIZZES = _QUIZ_LONG + "\nSELECT course_id, quiz_no, last_name, first_name, email, grade FROM long"
+
+SHUFFLED_QUIZ_EXPORT = _QUIZ_LONG + """
+SELECT course_id, quiz_no,
+       CAST(row_number() OVER (PARTITION BY course_id, quiz_no
+            ORDER BY md5('11111:' || coalesce(email, '') || ':' || first_name || ':' || last_name)) AS INTEGER) AS position,
+       email, first_name, last_name, grade
+FROM long"""
+
+SORTED_ASSIGNMENT_EXPORT = """
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY first_name, sid) AS INTEGER) AS position,
+       first_name, sid
+FROM assignment_grades"""
+
+_OVERRIDE_COLS = ", ".join(
+    ["course_id", "first_name", "last_name", "sid"]
+    + [x for i in ITEMS for x in (
+        (f"CASE WHEN hit THEN NULL ELSE {i} END AS {i}" if i == "homework_1" else i),
+        f"{i}_max_points", f"{i}_submitted_at")])
+OVERRIDE_CELLS = f"""
+WITH c AS (SELECT min(course_id) AS c FROM assignment_grades),
+s AS (SELECT min(lower(sid)) AS s FROM assignment_grades WHERE course_id = (SELECT c FROM c)),
+t AS (SELECT *, coalesce(course_id = (SELECT c FROM c) AND lower(sid) = (SELECT s FROM s), false) AS hit
+      FROM assignment_grades)
+SELECT {_OVERRIDE_COLS} FROM t"""
