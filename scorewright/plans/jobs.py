@@ -591,3 +591,60 @@ def export_course_files(spark: SparkSession, data_dir: str, out_dir: str | None
     for c in counts[1:]:
         out = out.unionByName(c.select("course_id", "file", "n_rows"))
     return out
+
+
+# ---------------------------------------------------------------- change feed (batch)
+
+CELL_COLUMNS = ["course_id", "sid", "item", "points", "max_points", "source"]
+
+
+def apply_grade_events(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored cell table; return the current value of every cell.
+
+    The stored table (default: below the checkpoint root) starts as the
+    export's cells; each run upserts the event winners into it and publishes
+    a new version.  An event only replaces a cell decided by an older event,
+    so running again with the same events changes nothing.
+    """
+    from scorewright.operators import events
+    from scorewright.sources import sinks
+
+    table_dir = table_dir or _table_dir(spark, "cells", data_dir)
+    if sinks.current_version(spark, table_dir) is None:
+        current = events.initial_cells(tables.read_assignment_grades(spark, data_dir))
+    else:
+        current = sinks.read_current(spark, table_dir)
+    merged = events.merge_cells(current, events.cell_winners(tables.read_grade_events(spark, data_dir)))
+    path = sinks.publish(merged, table_dir)
+    return spark.read.parquet(path).select(*CELL_COLUMNS)
+
+
+def _regraded(spark: SparkSession, data_dir: str) -> DataFrame:
+    from scorewright.operators import events
+
+    assignments = tables.read_assignment_grades(spark, data_dir)
+    cells = events.apply_events(assignments, tables.read_grade_events(spark, data_dir))
+    return grading.grade_course(tables.read_roster(spark, data_dir), events.cells_to_export(cells, assignments),
+                                tables.read_quiz_grades(spark, data_dir))
+
+
+def regrade_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every course graded again after merging the change feed: the current grades."""
+    from scorewright.sources import sinks
+
+    path = sinks.publish(_regraded(spark, data_dir), _table_dir(spark, "regraded", data_dir))
+    return spark.read.parquet(path)
+
+
+def letter_changes_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose letter changes once the change feed is merged, for notification."""
+    before = _graded_table(spark, data_dir).select(
+        "course_id", "sid", "email", F.col("final_score").alias("final_before"),
+        F.col("final_grade").alias("letter_before"))
+    after = regrade_after_events(spark, data_dir).select(
+        "course_id", "sid", F.col("email").alias("_email_after"), F.col("final_score").alias("final_after"),
+        F.col("final_grade").alias("letter_after"))
+    j = before.join(after, ["course_id", "sid"], "full")
+    return j.where(~F.col("letter_before").eqNullSafe(F.col("letter_after"))).select(
+        "course_id", "sid", F.coalesce("email", "_email_after").alias("email"),
+        "letter_before", "letter_after", "final_before", "final_after")

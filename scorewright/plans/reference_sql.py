@@ -561,3 +561,18 @@ s AS (SELECT min(lower(sid)) AS s FROM assignment_grades WHERE course_id = (SELE
 t AS (SELECT *, coalesce(course_id = (SELECT c FROM c) AND lower(sid) = (SELECT s FROM s), false) AS hit
       FROM assignment_grades)
 SELECT {_OVERRIDE_COLS} FROM t"""
+
+_EXPORT_CELLS = "\nUNION ALL\n".join(
+    f"SELECT course_id, sid, '{i}' AS item, {i} AS points, {i}_max_points AS max_points FROM export_students"
+    for i in ITEMS)
+APPLY_GRADE_EVENTS = "WITH " + STUDENT_CTES.strip() + f""",
+ec AS ({_EXPORT_CELLS}),
+ev AS (SELECT DISTINCT event_id, course_id, lower(sid) AS sid, item, points, max_points, recorded_at FROM grade_events),
+win AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY course_id, sid, item ORDER BY recorded_at DESC, event_id DESC) AS rn
+          FROM ev) WHERE rn = 1)
+SELECT coalesce(w.course_id, e.course_id) AS course_id, coalesce(w.sid, e.sid) AS sid, coalesce(w.item, e.item) AS item,
+       CASE WHEN w.event_id IS NOT NULL THEN w.points ELSE e.points END AS points,
+       CASE WHEN w.event_id IS NOT NULL THEN w.max_points ELSE e.max_points END AS max_points,
+       CASE WHEN w.event_id IS NOT NULL THEN 'event' ELSE 'export' END AS source
+FROM ec e FULL JOIN win w ON e.course_id = w.course_id AND e.sid = w.sid AND e.item = w.item"""
