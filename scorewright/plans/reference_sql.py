@@ -576,3 +576,25 @@ SELECT coalesce(w.course_id, e.course_id) AS course_id, coalesce(w.sid, e.sid) A
        CASE WHEN w.event_id IS NOT NULL THEN w.max_points ELSE e.max_points END AS max_points,
        CASE WHEN w.event_id IS NOT NULL THEN 'event' ELSE 'export' END AS source
 FROM ec e FULL JOIN win w ON e.course_id = w.course_id AND e.sid = w.sid AND e.item = w.item"""
+
+INGEST_GRADE_EVENTS = """
+SELECT DISTINCT event_id, course_id, sid, item, points, max_points, submitted_at, recorded_at FROM grade_events"""
+
+STREAM_GRADE_CELLS = """
+WITH ev AS (SELECT DISTINCT event_id, course_id, lower(sid) AS sid, item, points, max_points, recorded_at FROM grade_events),
+r AS (SELECT *, row_number() OVER (PARTITION BY course_id, sid, item ORDER BY recorded_at DESC, event_id DESC) AS rn,
+             count(*) OVER (PARTITION BY course_id, sid, item) AS n_events
+      FROM ev)
+SELECT course_id, sid, item, points, max_points, recorded_at AS last_recorded_at, n_events FROM r WHERE rn = 1"""
+
+STREAM_DAILY_SUBMISSIONS = """
+SELECT course_id, item, CAST(submitted_at AS DATE) AS day, count(DISTINCT event_id) AS n_events,
+       count(DISTINCT lower(sid)) AS n_students
+FROM grade_events GROUP BY course_id, item, CAST(submitted_at AS DATE)"""
+
+STREAM_LATE_EVENTS = """
+WITH ev AS (SELECT DISTINCT event_id, course_id, submitted_at, recorded_at FROM grade_events)
+SELECT course_id, count(*) AS n_events,
+       count(*) FILTER (WHERE epoch_us(recorded_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS n_late,
+       max(CAST(epoch_us(recorded_at) - epoch_us(submitted_at) AS DOUBLE) / 3600000000) AS max_delay_hours
+FROM ev GROUP BY course_id"""

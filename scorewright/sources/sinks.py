@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _POINTER = T.StructType([
-    T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("version", T.StringType()),
 ])
 
 
@@ -42,15 +42,15 @@ def publish(df: DataFrame, table_dir: str, fmt: str = "parquet",
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    pointer = spark.createDataFrame([(version, path)], _POINTER)
-    pointer.coalesce(1).write.mode("errorifexists").json(f"{table_dir.rstrip('/')}/_versions/{version}")
+    pointer = spark.createDataFrame([(path,)], "path string")
+    pointer.coalesce(1).write.mode("errorifexists").json(f"{table_dir.rstrip('/')}/versions/version={version}")
     return path
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest published version, or None when nothing was published."""
     try:
-        pointers = spark.read.schema(_POINTER).json(f"{table_dir.rstrip('/')}/_versions")
+        pointers = spark.read.schema(_POINTER).json(f"{table_dir.rstrip('/')}/versions")
     except Exception as exc:  # the pointer folder does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
