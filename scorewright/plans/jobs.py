@@ -357,118 +357,115 @@ def late_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- chart statistics
-
-SCORE_COLUMNS = ["homework_score", "quiz_score", "exam_1_score", "exam_2_score", "exam_3_score", "final_score"]
-
+# Statistics that scan the graded rows several times start from the written
+# graded table; single-pass aggregations stay lazy.
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of final scores in 20 equal-width bins per course."""
-    from scorewright.operators import stats
+    from scorewright.plans import analysis
 
-    return stats.histogram(_graded_table(spark, data_dir), ["course_id"], "final_score", bins=20)
+    return analysis.score_histogram(_graded_table(spark, data_dir))
 
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the final score per course, also scaled to histogram counts."""
-    from scorewright.operators import stats
+    from scorewright.plans import analysis
 
-    kde = stats.kernel_density(_graded_table(spark, data_dir), ["course_id"], "final_score", grid_points=200, cut=0.0)
-    scaled = F.col("density") * F.col("_n") * (F.col("_max") - F.col("_min")) / F.lit(20.0)
-    return kde.select("course_id", "i", "x", "density", scaled.alias("scaled"))
+    return analysis.score_density(_graded_table(spark, data_dir))
 
 
 def item_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of each quiz and homework per course, with the item's maximum."""
-    from scorewright.operators import stats
-
-    graded = _graded_table(spark, data_dir)
-    items = DEFAULT_POLICY.quiz_items() + DEFAULT_POLICY.homework_items()
-    kde = stats.kernel_density(stats.long_points(graded, items), ["course_id", "item"], "points",
-                               grid_points=200, cut=3.0)
-    maxima = stats.item_maxima(graded, DEFAULT_POLICY, items)
-    return kde.join(maxima, ["course_id", "item"]).select("course_id", "item", "i", "x", "density", "max_points")
-
+    from scorewright.plans import analysis
 
-def _graded_with_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _graded_table(spark, data_dir).where(F.col("final_grade").isNotNull() & F.col("final_score").isNotNull())
+    return analysis.item_density(_graded_table(spark, data_dir))
 
 
 def box_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot summary of the final score per course and letter (exact quartiles)."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    return quantiles.box_summary(_graded_with_letter(spark, data_dir), ["course_id", "final_grade"], "final_score")
+    return analysis.box_by_grade(_graded_table(spark, data_dir))
 
 
 def box_by_grade_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students drawn as outliers in the per-letter box plots."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    return quantiles.box_outliers(_graded_with_letter(spark, data_dir), ["course_id", "final_grade"],
-                                  "final_score", ["sid", "final_score"])
-
-
-def _item_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    from scorewright.operators import stats
-
-    graded = _graded_table(spark, data_dir)
-    items = DEFAULT_POLICY.quiz_items() + DEFAULT_POLICY.graded_items()
-    return stats.long_points(graded, items), stats.item_maxima(graded, DEFAULT_POLICY, items)
+    return analysis.box_by_grade_outliers(_graded_table(spark, data_dir))
 
 
 def box_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot summary of every quiz, homework and exam per course, with the item's maximum."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    points, maxima = _item_points(spark, data_dir)
-    return quantiles.box_summary(points, ["course_id", "item"], "points").join(maxima, ["course_id", "item"])
+    return analysis.box_by_item(_graded_table(spark, data_dir))
 
 
 def box_by_item_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-item box summary with approximate quartiles (bounded memory per course)."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    points, maxima = _item_points(spark, data_dir)
-    return quantiles.box_summary(points, ["course_id", "item"], "points", approximate=True) \
-        .join(maxima, ["course_id", "item"])
+    return analysis.box_by_item(_graded_table(spark, data_dir), approximate=True)
 
 
 def box_by_item_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students drawn as outliers in the per-item box plots."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    points, _ = _item_points(spark, data_dir)
-    return quantiles.box_outliers(points, ["course_id", "item"], "points", ["sid", "points"])
+    return analysis.box_by_item_outliers(_graded_table(spark, data_dir))
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles and quartiles of the final score per course."""
-    from scorewright.operators import quantiles
+    from scorewright.plans import analysis
 
-    return quantiles.approx_quantiles(_graded(spark, data_dir), ["course_id"], "final_score",
-                                      [0.1, 0.25, 0.5, 0.75, 0.9], ["p10", "p25", "p50", "p75", "p90"])
+    return analysis.score_quantiles_approx(_graded(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the component and final scores, per course."""
-    from scorewright.operators import stats
+    from scorewright.plans import analysis
 
-    return stats.correlation_matrix(_graded(spark, data_dir), ["course_id"], SCORE_COLUMNS)
+    return analysis.correlation_matrix(_graded(spark, data_dir))
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of final score on quiz score per course."""
-    from scorewright.operators import stats
+    from scorewright.plans import analysis
 
-    return stats.linear_fit(_graded(spark, data_dir), ["course_id"], "quiz_score", "final_score")
+    return analysis.linear_fit(_graded(spark, data_dir))
 
 
 def linear_fit_band(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 11111) -> DataFrame:
     """95% bootstrap band around the line of final score on quiz score, at 100 points per course."""
-    from scorewright.operators import stats
+    from scorewright.plans import analysis
+
+    return analysis.linear_fit_band(_graded_table(spark, data_dir), n_boot=n_boot, seed=seed)
+
+
+def grading_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analysis notebook as one job: grade once, write every chart statistic, list them."""
+    from scorewright.plans import analysis
+
+    out = out_dir or _table_dir(spark, "report", data_dir)
+    return analysis.analysis_report(_graded_table(spark, data_dir), out)
+
+
+def grade_course_resumable(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                           n_units: int = 8, max_units: int | None = None) -> DataFrame:
+    """The grading job in resumable units of courses; returns the stored table.
+
+    Pass the same ``table_dir`` to resume a stopped run; ``max_units`` stops
+    after that many units (a planned stop).
+    """
+    from scorewright.plans.resumable import ResumableGrading
+    from scorewright.session import run_folder
 
-    return stats.bootstrap_fit_band(_graded_table(spark, data_dir), ["course_id"], "quiz_score", "final_score",
-                                    row_key="sid", n_boot=n_boot, seed=seed)
+    job = ResumableGrading(table_dir or run_folder(spark, "grade_course_resumable"), n_units=n_units)
+    job.run(tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
+            tables.read_quiz_grades(spark, data_dir), max_units=max_units)
+    return job.result(spark)
 
 
 # ---------------------------------------------------------------- exports
