@@ -645,3 +645,22 @@ def letter_changes_after_events(spark: SparkSession, data_dir: str) -> DataFrame
     return j.where(~F.col("letter_before").eqNullSafe(F.col("letter_after"))).select(
         "course_id", "sid", F.coalesce("email", "_email_after").alias("email"),
         "letter_before", "letter_after", "final_before", "final_after")
+
+
+# ---------------------------------------------------------------- grading from files
+
+def grade_course_files(spark: SparkSession, roster_path: str, assignments_path: str,
+                       quizzes_path: str) -> DataFrame:
+    """Grade from course files in the source layout (CSV with headers).
+
+    Each path may be one file or a folder of ``course_id=<id>`` folders; quiz
+    files are ``quiz_<n>_grades.csv`` (or ``source_file=quiz_<n>_grades.csv``
+    folders).  Schemas are declared and headers checked, so a file with
+    reordered columns fails instead of being misread.
+    """
+    from scorewright.sources import csv_files
+
+    roster = csv_files.read_roster_csv(spark, roster_path)
+    export = csv_files.read_assignments_csv(spark, assignments_path)
+    quizzes = csv_files.read_quiz_csv(spark, quizzes_path)
+    return grading.grade_course(roster, export, quizzes)
