@@ -9,7 +9,7 @@ lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from scorewright.functions.keys import (
     tolerant_name,
     upper_key,
 )
+from scorewright.operators.columns import fill_numeric_nulls
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
 
@@ -134,12 +135,6 @@ def join_roster_export(students: DataFrame, export: DataFrame) -> DataFrame:
     ).select(export["*"], students.email, students.section)
 
 
-def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
-    """Set null numbers (points, maxima, section, quiz grades) to ``value``; strings stay."""
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    return df.fillna(value, subset=numeric)
-
-
 def combine_students(roster: DataFrame, assignments: DataFrame, quizzes: DataFrame,
                      policy: GradingPolicy = DEFAULT_POLICY, tolerant: bool = False) -> DataFrame:
     """One row per student found in roster, export and quiz files; null numbers set to 0.
@@ -163,15 +158,6 @@ def combine_students(roster: DataFrame, assignments: DataFrame, quizzes: DataFra
     return fill_numeric_nulls(combined.select(*cols))
 
 
-def select_family(df: DataFrame, regex: str, key: str | None = None) -> DataFrame:
-    """The key column and every column whose name matches ``regex`` (case kept)."""
-    import re
-
-    pattern = re.compile(regex)
-    cols = [c for c in df.columns if pattern.search(c)]
-    return df.select(*([key] if key else []), *cols)
-
-
 def normalize_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     """Lower-case the given key columns."""
     return df.withColumns({c: F.lower(c) for c in cols})
@@ -185,7 +171,3 @@ def strip_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 def student_lookup(df: DataFrame, sid: str, key: str = "sid") -> DataFrame:
     """Rows whose key equals ``sid`` exactly (case and spaces matter)."""
     return df.where(F.col(key) == F.lit(sid))
-
-
-def as_column(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
