@@ -9,7 +9,7 @@ lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,9 +110,10 @@ def export_students(assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLI
                     tolerant: bool = False) -> DataFrame:
     """One export row per (course, sid): exact repeats collapse, sid is lower-cased.
 
-    When a student has differing rows, the first in a fixed column order is
-    kept so that reruns agree.  Copies are removed by an aggregation first, so
-    the window only sees genuinely different rows.
+    When a student has differing rows, the first in ascending order of names,
+    then points and maxima (nulls first) is kept, so reruns agree.  This is
+    one aggregation: the minimum of a struct of the row's values, which
+    collapses copies map-side and needs a single shuffle on the student key.
     """
     if tolerant:
         sid = lower_key("sid")
@@ -121,11 +122,9 @@ def export_students(assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLI
         sid, first, last = F.lower("sid"), F.col("first_name"), F.col("last_name")
     values = assignment_columns(policy)
     rows = assignments.select(
-        "course_id", sid.alias("sid"), first.alias("first_name"), last.alias("last_name"), *values
-    ).distinct()
-    order = [F.col(c).asc_nulls_first() for c in ["first_name", "last_name", *values]]
-    w = Window.partitionBy("course_id", "sid").orderBy(*order)
-    return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+        "course_id", sid.alias("sid"), first.alias("first_name"), last.alias("last_name"), *values)
+    picked = rows.groupBy("course_id", "sid").agg(F.min(F.struct("first_name", "last_name", *values)).alias("_r"))
+    return picked.select("course_id", "sid", *[F.col(f"_r.{c}").alias(c) for c in ["first_name", "last_name", *values]])
 
 
 def join_roster_export(students: DataFrame, export: DataFrame) -> DataFrame:

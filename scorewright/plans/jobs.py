@@ -160,12 +160,14 @@ def grade_course_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the graded table
 
 def _table_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    import hashlib
+    """A fresh folder for one run of ``job`` below the checkpoint root.
 
-    from scorewright.session import checkpoint_root
+    Jobs that publish tables take an explicit folder to keep state between
+    runs (upserts, resumes); without one every run starts clean.
+    """
+    from scorewright.session import run_folder
 
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/scorewright/{job}/{tag}"
+    return run_folder(spark, job)
 
 
 def grade_course(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -204,3 +204,12 @@ def test_scoring_adds_no_exchange_or_python(spark, small_dir):
     after = scored._jdf.queryExecution().executedPlan().toString()
     assert after.count("Exchange") == before
     assert "EvalPython" not in after
+
+
+def test_graded_plan_scans_each_source_once(spark, small_dir):
+    from scorewright.plans import jobs
+
+    plan = jobs.graded_students(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+    assert "EvalPython" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
