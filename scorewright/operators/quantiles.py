@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewright.operators.joins import attach_small, checked_small
+
 DEFAULT_BLOCKS = 256
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -46,14 +48,14 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     vc = value_counts(df, keys, value)
-    groups = vc.groupBy(*keys).agg(
-        F.sum("_cnt").alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+    groups, _ = checked_small(vc.groupBy(*keys).agg(
+        F.sum("_cnt").alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")))
     v = F.col(value).cast(T.DoubleType())
     span = F.col("_max").cast(T.DoubleType()) - F.col("_min").cast(T.DoubleType())
     blk = F.when(span > 0, F.least(
         F.floor((v - F.col("_min").cast(T.DoubleType())) / span * F.lit(n_blocks)),
         F.lit(n_blocks - 1))).otherwise(F.lit(0)).cast(T.IntegerType())
-    blocked = vc.join(groups.select(*keys, "_min", "_max"), keys).withColumn("_blk", blk) \
+    blocked = attach_small(vc, groups.select(*keys, "_min", "_max"), keys).withColumn("_blk", blk) \
         .drop("_min", "_max")
     totals = blocked.groupBy(*keys, "_blk").agg(F.sum("_cnt").alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,7 +93,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     located = ranks.join(blocks, keys).where(
         (F.col("_offset") <= F.col("_rank")) & (F.col("_rank") < F.col("_offset") + F.col("_total"))) \
         .select(*keys, "_blk", "_q", "_rank")
-    hits = ranked.join(located, [*keys, "_blk"]) \
+    hits = attach_small(ranked, located, [*keys, "_blk"]) \
         .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end"))) \
         .select(*keys, "_q", "_rank", F.col(value).cast(T.DoubleType()).alias("_v"))
     at = wanted.join(hits.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo"), [*keys, "_q", "_lo"]) \
@@ -128,7 +130,7 @@ def box_from_quartiles(df: DataFrame, keys: Sequence[str], value: str, quartiles
     fenced = _fences(quartiles)
     vc = value_counts(df, keys, value)
     v = F.col(value).cast(T.DoubleType())
-    j = vc.join(fenced.select(*keys, "_lo_f", "_hi_f"), keys)
+    j = attach_small(vc, fenced.select(*keys, "_lo_f", "_hi_f"), keys)
     edges = j.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo_f"), v)).alias("_wlo"),
         F.max(F.when(v <= F.col("_hi_f"), v)).alias("_whi"),
@@ -160,6 +162,6 @@ def box_outliers(df: DataFrame, keys: Sequence[str], value: str, row_cols: Seque
     quartiles = exact_quantiles(df, keys, value, QUARTILES, ["q1", "median", "q3"], n_blocks)
     fenced = _fences(quartiles).select(*keys, "_lo_f", "_hi_f")
     v: Column = F.col(value).cast(T.DoubleType())
-    return (df.where(F.col(value).isNotNull()).join(fenced, keys)
+    return (attach_small(df.where(F.col(value).isNotNull()), fenced, keys)
             .where((v < F.col("_lo_f")) | (v > F.col("_hi_f")))
             .select(*keys, *row_cols))

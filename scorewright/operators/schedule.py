@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from scorewright.functions.keys import lower_key
 from scorewright.functions.timeutil import add_days_utc, add_months_utc
+from scorewright.operators.joins import attach_small
 from scorewright.operators.summary import to_long
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -36,8 +37,8 @@ def attach_item_constants(roster: DataFrame, assignments: DataFrame, offerings:
     """Every roster student with each item's maximum points and due time.
 
     The per-course constants (one row per course) are joined to the students
-    on ``course_id``; adaptive execution broadcasts them when their measured
-    size is small and otherwise splits a large course over several tasks.
+    on ``course_id``, broadcast after a size check, so a large course is not
+    gathered in one task.
     """
     spark = roster.sparkSession
     items = policy.graded_items()
@@ -47,7 +48,7 @@ def attach_item_constants(roster: DataFrame, assignments: DataFrame, offerings:
     fh, fe = F.col("first_homework_at"), F.col("first_exam_at")
     due = offerings.select("course_id", *[due_time(spark, i, fh, fe).alias(f"{i}__due") for i in items])
     consts = maxima.join(due, "course_id", "full")
-    joined = students.join(consts, "course_id", "left")
+    joined = attach_small(students, consts, ["course_id"], "left")
     rows = [{"item": F.lit(i), "max_points": F.col(f"{i}__max").cast(T.IntegerType()),
              "due_at": F.col(f"{i}__due")} for i in items]
     return to_long(joined, ["course_id", "netid"], rows)
@@ -59,8 +60,8 @@ def late_submission_counts(assignments: DataFrame, offerings: DataFrame,
     spark = assignments.sparkSession
     items = policy.graded_items()
     fh, fe = F.col("first_homework_at"), F.col("first_exam_at")
-    rows = assignments.distinct().join(offerings.select("course_id", "first_homework_at", "first_exam_at"),
-                                       "course_id", "inner")
+    rows = attach_small(assignments.distinct(),
+                        offerings.select("course_id", "first_homework_at", "first_exam_at"), ["course_id"])
     aggs = []
     for i in items:
         ts = F.col(f"{i}_submitted_at")

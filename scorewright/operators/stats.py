@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewright.operators.joins import attach_small, checked_small
 from scorewright.operators.quantiles import value_counts
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -63,7 +64,7 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int = 20) ->
              .when((g < bins) & (F.col("_v") >= edge(g + 1)), g + 1)
              .otherwise(g))
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(fixed).cast(T.IntegerType())
-    placed = vals.join(stats, keys).withColumn(
+    placed = attach_small(vals, stats, keys).withColumn(
         "_guess", F.when(F.col("_hi") > F.col("_lo"), guess).cast(T.LongType()))
     counts = placed.select(*keys, b.alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = stats.select(*keys, "_lo", "_hi", F.explode(
@@ -99,23 +100,29 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
     stats = stats.where((F.col("_n") >= 2) & (F.col("_max") > F.col("_min"))) \
         .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast(T.DoubleType()), F.lit(-0.2)))
     stats = stats.withColumn("_g0", F.col("_min") - F.lit(float(cut)) * F.col("_h")) \
-        .withColumn("_g1", F.col("_max") + F.lit(float(cut)) * F.col("_h"))
+        .withColumn("_g1", F.col("_max") + F.lit(float(cut)) * F.col("_h")) \
+        .withColumn("_gid", F.monotonically_increasing_id())
+    # The summary is pinned (so every group keeps its id) and broadcast after a size check.
+    stats, fits = checked_small(stats)
     step = (F.col("_g1") - F.col("_g0")) / F.lit(float(grid_points - 1))
     x = F.when(F.col("i") == grid_points - 1, F.col("_g1")).otherwise(
         F.col("_g0") + F.col("i").cast(T.DoubleType()) * step)
+    # One numeric key per (group, grid point) keeps the partial aggregation cheap.
+    point_key = F.col("_gid") * F.lit(grid_points) + F.col("i")
     vc = value_counts(vals, keys, "_v")
     z = (F.col("x") - F.col("_v")) / F.col("_h")
-    contrib = (vc.join(stats.select(*keys, "_h", "_g0", "_g1"), keys)
-               .select(*keys, "_v", "_cnt", "_h", "_g0", "_g1",
+    summary = stats.select(*keys, "_gid", "_h", "_g0", "_g1")
+    contrib = (vc.join(F.broadcast(summary) if fits else summary, keys)
+               .select("_gid", "_v", "_cnt", "_h", "_g0", "_g1",
                        F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i"))
                .withColumn("x", x)
-               .select(*keys, "i", (F.col("_cnt") * F.exp(-0.5 * z * z)).alias("_k")))
-    sums = contrib.groupBy(*keys, "i").agg(F.sum("_k").alias("_s"))
+               .select(point_key.alias("_pk"), (F.col("_cnt") * F.exp(-0.5 * z * z)).alias("_k")))
+    sums = contrib.groupBy("_pk").agg(F.sum("_k").alias("_s"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
-    grid = stats.select(*keys, "_n", "_min", "_max", "_h", "_g0", "_g1",
+    grid = stats.select(*keys, "_gid", "_n", "_min", "_max", "_h", "_g0", "_g1",
                         F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i")) \
-        .withColumn("x", x)
-    return grid.join(sums, [*keys, "i"]).select(
+        .withColumn("x", x).withColumn("_pk", point_key)
+    return grid.join(sums, "_pk").select(
         *keys, F.col("i").cast(T.IntegerType()).alias("i"), "x", (F.col("_s") / norm).alias("density"),
         "_n", "_min", "_max")
 

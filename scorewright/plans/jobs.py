@@ -34,16 +34,35 @@ def graded_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graded(spark, data_dir)
 
 
+_GRADED_TABLES: dict[tuple, str] = {}
+
+
+def _graded_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Identity of a graded table: session, checkpoint root, data folder and its input files."""
+    from scorewright.session import checkpoint_root
+
+    inputs = tuple(sorted(f for t in ("roster", "assignment_grades", "quiz_grades")
+                          for f in tables.read_table(spark, data_dir, t).inputFiles()))
+    return (spark.sparkContext.applicationId, checkpoint_root(spark), data_dir, inputs)
+
+
 def _graded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded table written once and read back.
 
     Statistics that scan the graded rows several times (ranks, fences,
     densities) start from the written table: the joins and scoring run once,
-    and the plan of each statistic starts at a Parquet scan.
+    and the plan of each statistic starts at a Parquet scan.  Within one
+    session the table is reused while the input files (their listing) and the
+    checkpoint root are unchanged, the way a team grades once and then
+    describes the result many times.
     """
     from scorewright.sources import sinks
 
-    path = sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir))
+    key = _graded_key(spark, data_dir)
+    path = _GRADED_TABLES.get(key)
+    if path is None:
+        path = sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir))
+        _GRADED_TABLES[key] = path
     return spark.read.parquet(path)
 
 
@@ -98,12 +117,12 @@ def quiz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final score, ceiling percentage and letter of every graded student."""
-    return _graded(spark, data_dir).select("course_id", "sid", "final_score", "ceiling_score", "final_grade")
+    return _graded_table(spark, data_dir).select("course_id", "sid", "final_score", "ceiling_score", "final_grade")
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each graded student's five weighted contributions to the final score."""
-    return scoring.score_components(_graded(spark, data_dir))
+    return scoring.score_components(_graded_table(spark, data_dir))
 
 
 def letter_grades_mean_of_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +151,7 @@ def student_lookup(spark: SparkSession, data_dir: str, sid: str | None = None) -
     Without ``sid`` the smallest graded sid is looked up (a scalar subquery),
     which makes a runnable example on any data.
     """
-    graded = _graded(spark, data_dir)
+    graded = _graded_table(spark, data_dir)
     if sid is None:
         return graded.where(F.col("sid") == graded.agg(F.min("sid")).scalar())
     return combine.student_lookup(graded, sid)
@@ -144,7 +163,7 @@ def grades_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     ``orderBy(...).limit(n)`` plans as a top-k: each task keeps its best ``n``
     rows and only those are merged, never the whole table.
     """
-    return _graded(spark, data_dir).orderBy("course_id", "sid").limit(n)
+    return _graded_table(spark, data_dir).orderBy("course_id", "sid").limit(n)
 
 
 def grade_course_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +200,7 @@ def grade_course(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     table_dir = out_dir or _table_dir(spark, "graded", data_dir)
     path = sinks.publish(_graded(spark, data_dir), table_dir)
+    _GRADED_TABLES[_graded_key(spark, data_dir)] = path
     return spark.read.parquet(path)
 
 
@@ -192,7 +212,7 @@ def boundary_noise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from scorewright.functions.scoring import ceiling_percent, letter_grade
 
-    g = _graded(spark, data_dir).where(F.col("final_score").isNotNull())
+    g = _graded_table(spark, data_dir).where(F.col("final_score").isNotNull())
     out = g.select(
         "course_id", "sid", "final_score",
         F.col("ceiling_score").alias("c_raw"),
@@ -212,7 +232,7 @@ def dropped_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return quality.dropped_students(
         tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
-        _graded(spark, data_dir))
+        _graded_table(spark, data_dir))
 
 
 def unmatched_quiz_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,42 +285,42 @@ def course_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per course: graded students, mean final score, letters."""
     from scorewright.operators import summary
 
-    return summary.course_grade_summary(_graded(spark, data_dir))
+    return summary.course_grade_summary(_graded_table(spark, data_dir))
 
 
 def mean_by_grade_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final score by course, letter and section."""
     from scorewright.operators import summary
 
-    return summary.mean_by_grade_section(_graded(spark, data_dir))
+    return summary.mean_by_grade_section(_graded_table(spark, data_dir))
 
 
 def count_by_grade_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students by course, letter and section."""
     from scorewright.operators import summary
 
-    return summary.count_by_grade_section(_graded(spark, data_dir))
+    return summary.count_by_grade_section(_graded_table(spark, data_dir))
 
 
 def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sections among each course's graded students."""
     from scorewright.operators import summary
 
-    return summary.distinct_sections(_graded(spark, data_dir))
+    return summary.distinct_sections(_graded_table(spark, data_dir))
 
 
 def quiz_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean points of each quiz per course beside its maximum."""
     from scorewright.operators import summary
 
-    return summary.quiz_means(_graded(spark, data_dir))
+    return summary.quiz_means(_graded_table(spark, data_dir))
 
 
 def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean points of every homework and exam per course beside its maximum."""
     from scorewright.operators import summary
 
-    return summary.item_means(_graded(spark, data_dir))
+    return summary.item_means(_graded_table(spark, data_dir))
 
 
 def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,21 +442,21 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles and quartiles of the final score per course."""
     from scorewright.plans import analysis
 
-    return analysis.score_quantiles_approx(_graded(spark, data_dir))
+    return analysis.score_quantiles_approx(_graded_table(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the component and final scores, per course."""
     from scorewright.plans import analysis
 
-    return analysis.correlation_matrix(_graded(spark, data_dir))
+    return analysis.correlation_matrix(_graded_table(spark, data_dir))
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of final score on quiz score per course."""
     from scorewright.plans import analysis
 
-    return analysis.linear_fit(_graded(spark, data_dir))
+    return analysis.linear_fit(_graded_table(spark, data_dir))
 
 
 def linear_fit_band(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 11111) -> DataFrame:
