@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorewright.operators.combine import assignment_columns, export_students
+from scorewright.operators.combine import export_students
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
 CELL_KEYS = ["course_id", "sid", "item"]
@@ -99,7 +99,3 @@ def cells_to_export(cells: DataFrame, assignments: DataFrame, policy: GradingPol
                  F.when(has, F.col(f"_c_{i}.max_points")).otherwise(F.col(f"{i}_max_points"))
                  .alias(f"{i}_max_points")]
     return j.select("course_id", "first_name", "last_name", "sid", *cols)
-
-
-__all__ = ["CELL_KEYS", "cell_winners", "export_cells", "merge_cells", "initial_cells", "apply_events",
-           "cells_to_export", "assignment_columns"]

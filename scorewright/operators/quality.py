@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.keys import QUIZ_FILE_PATTERN, quiz_number, strip_whitespace
+from scorewright.functions.keys import quiz_number, strip_whitespace
 from scorewright.operators.combine import export_students, join_roster_export, roster_students
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -107,9 +107,3 @@ def valid_rows(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-__all__ = [
-    "QUIZ_FILE_PATTERN", "dropped_students", "unmatched_quiz_rows", "duplicate_quiz_grades",
-    "quarantine_rules", "invalid_rows", "valid_rows", "quarantine_counts",
-]

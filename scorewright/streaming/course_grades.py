@@ -24,7 +24,7 @@ from scorewright.streaming.grade_events import (
     CELL_KEYS,
     CELL_SCHEMA,
     StreamPaths,
-    _run,
+    run_stream,
     cell_state,
     event_stream,
 )
@@ -55,7 +55,7 @@ def start_course_grades(spark: SparkSession, roster: DataFrame, assignments: Dat
         regraded = grade_course(roster_rows, export, quizzes)
         changelog.append_batch(regraded, grades_log, batch_id)
 
-    return _run(stream, paths, "update", handler, available_now)
+    return run_stream(stream, paths, "update", handler, available_now)
 
 
 def current_grades(spark: SparkSession, paths: StreamPaths) -> DataFrame:

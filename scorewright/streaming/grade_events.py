@@ -57,14 +57,14 @@ def distinct_events(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["event_id"])
 
 
-def _run(query_df: DataFrame, paths: StreamPaths, mode: str, handler, available_now: bool = True) -> StreamingQuery:
+def run_stream(query_df: DataFrame, paths: StreamPaths, mode: str, handler, available_now: bool = True) -> StreamingQuery:
     writer = (query_df.writeStream.outputMode(mode).foreachBatch(handler)
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _finish(q: StreamingQuery) -> None:
+def await_stream(q: StreamingQuery) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming query failed: {q.exception()}")
@@ -80,7 +80,7 @@ def start_ingest(spark: SparkSession, events_path: str, paths: StreamPaths,
     def handler(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, paths.log, batch_id)
 
-    return _run(events, paths, "append", handler, available_now)
+    return run_stream(events, paths, "append", handler, available_now)
 
 
 def ingested_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -117,7 +117,7 @@ def start_grade_cells(spark: SparkSession, events_path: str, paths: StreamPaths,
     def handler(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, paths.log, batch_id)
 
-    return _run(cells, paths, "update", handler, available_now)
+    return run_stream(cells, paths, "update", handler, available_now)
 
 
 def current_cells(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -146,7 +146,7 @@ def start_daily_submissions(spark: SparkSession, events_path: str, paths: Stream
     def handler(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, paths.log, batch_id)
 
-    return _run(per_student, paths, "update", handler, available_now)
+    return run_stream(per_student, paths, "update", handler, available_now)
 
 
 def daily_submissions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -177,7 +177,7 @@ def start_late_events(spark: SparkSession, events_path: str, paths: StreamPaths,
     def handler(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, paths.log, batch_id)
 
-    return _run(per_course, paths, "update", handler, available_now)
+    return run_stream(per_course, paths, "update", handler, available_now)
 
 
 def late_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -30,14 +30,14 @@ def _paths(spark: SparkSession, job: str, state_dir: str | None) -> StreamPaths:
 def ingest_grade_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming ingest: each event stored once across redeliveries and restarts."""
     paths = _paths(spark, "ingest_grade_events", state_dir)
-    grade_events._finish(grade_events.start_ingest(spark, _events_path(data_dir), paths))
+    grade_events.await_stream(grade_events.start_ingest(spark, _events_path(data_dir), paths))
     return grade_events.ingested_events(spark, paths)
 
 
 def stream_grade_cells(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming upsert of the current value of every grade cell."""
     paths = _paths(spark, "stream_grade_cells", state_dir)
-    grade_events._finish(grade_events.start_grade_cells(spark, _events_path(data_dir), paths))
+    grade_events.await_stream(grade_events.start_grade_cells(spark, _events_path(data_dir), paths))
     return grade_events.current_cells(spark, paths).select(
         "course_id", "sid", "item", "points", "max_points", "last_recorded_at", "n_events")
 
@@ -45,14 +45,14 @@ def stream_grade_cells(spark: SparkSession, data_dir: str, state_dir: str | None
 def stream_daily_submissions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Event-time counts of submissions per course, item and UTC day."""
     paths = _paths(spark, "stream_daily_submissions", state_dir)
-    grade_events._finish(grade_events.start_daily_submissions(spark, _events_path(data_dir), paths))
+    grade_events.await_stream(grade_events.start_daily_submissions(spark, _events_path(data_dir), paths))
     return grade_events.daily_submissions(spark, paths)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """How late grade changes reach the records, per course."""
     paths = _paths(spark, "stream_late_events", state_dir)
-    grade_events._finish(grade_events.start_late_events(spark, _events_path(data_dir), paths))
+    grade_events.await_stream(grade_events.start_late_events(spark, _events_path(data_dir), paths))
     return grade_events.late_events(spark, paths)
 
 
@@ -62,5 +62,5 @@ def stream_course_grades(spark: SparkSession, data_dir: str, state_dir: str | No
     q = course_grades.start_course_grades(
         spark, tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
         tables.read_quiz_grades(spark, data_dir), _events_path(data_dir), paths)
-    grade_events._finish(q)
+    grade_events.await_stream(q)
     return course_grades.current_grades(spark, paths)

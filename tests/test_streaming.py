@@ -28,10 +28,6 @@ def _split_feed(spark, small_dir, folder, parts):
     return ev
 
 
-def _files_glob(folder):
-    return os.path.join(folder, "part_*")
-
-
 @pytest.fixture()
 def feed(spark, small_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "feed")
@@ -47,7 +43,7 @@ def test_cells_equal_batch_merge_over_many_batches(spark, feed, scratch_dir):
     folder, ev = feed
     paths = StreamPaths(os.path.join(scratch_dir, "cells"))
     q = ge.start_grade_cells(spark, os.path.join(folder, "*", "*.parquet"), paths, max_files_per_trigger=1)
-    ge._finish(q)
+    ge.await_stream(q)
     got = ge.current_cells(spark, paths).select("course_id", "sid", "item", "points", "max_points",
                                                 "last_recorded_at", "n_events")
     want = cell_ops.cell_winners(ev).select("course_id", "sid", "item", "points", "max_points",
@@ -65,10 +61,10 @@ def test_ingest_restart_keeps_each_event_once(spark, small_dir, scratch_dir):
     half.coalesce(1).write.parquet(os.path.join(folder, "a"))
     paths = StreamPaths(os.path.join(scratch_dir, "ingest"))
     glob = os.path.join(folder, "*", "*.parquet")
-    ge._finish(ge.start_ingest(spark, glob, paths))
+    ge.await_stream(ge.start_ingest(spark, glob, paths))
     # The job stops; more events arrive, including copies of events already stored.
     rest.unionByName(half.limit(5)).coalesce(1).write.parquet(os.path.join(folder, "b"))
-    ge._finish(ge.start_ingest(spark, glob, paths))
+    ge.await_stream(ge.start_ingest(spark, glob, paths))
     got = ge.ingested_events(spark, paths)
     assert got.count() == ev.select("event_id").distinct().count()
     assert _sorted(got) == _sorted(ev.distinct())
@@ -94,6 +90,22 @@ def test_stream_course_grades_equal_full_regrade(spark, small_dir):
     assert _sorted(streamed.select(*cols)) == _sorted(batch.select(*cols))
 
 
+def test_course_grades_over_many_batches(spark, small_dir, feed, scratch_dir):
+    from scorewright.streaming import course_grades
+
+    folder, _ = feed
+    paths = StreamPaths(os.path.join(scratch_dir, "grades"))
+    q = course_grades.start_course_grades(
+        spark, tables.read_roster(spark, small_dir), tables.read_assignment_grades(spark, small_dir),
+        tables.read_quiz_grades(spark, small_dir), os.path.join(folder, "*", "*.parquet"), paths,
+        max_files_per_trigger=1)
+    ge.await_stream(q)
+    streamed = course_grades.current_grades(spark, paths)
+    batch = jobs.regrade_after_events(spark, small_dir)
+    cols = ["course_id", "sid", "final_score", "final_grade"]
+    assert _sorted(streamed.select(*cols)) == _sorted(batch.select(*cols))
+
+
 def test_feed_schema_is_declared(spark, small_dir):
     s = ge.event_stream(spark, tables.table_path(small_dir, "grade_events") + "*")
     assert s.isStreaming
