@@ -5,6 +5,8 @@ three inputs are first staged once, partitioned by unit, so grading a unit
 reads only that unit's folders (partition pruning) instead of rescanning
 every input per unit.  Each unit is then graded and written as one unit:
 
+* the staging write needs no shuffle: every task writes its rows into the
+  unit folders they belong to;
 * rows go to ``units/unit=<u>/attempt=<id>``; a folder without a commit
   record is invisible, so a course's rows appear all together or not at all;
 * a commit record naming the attempt and listing the unit's courses is
@@ -48,6 +50,7 @@ class ResumableGrading:
     table_dir: str
     n_units: int = 8
     policy: GradingPolicy = DEFAULT_POLICY
+    parallel_units: int = 4
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.table_dir.rstrip("/"), *parts])
@@ -74,7 +77,7 @@ class ResumableGrading:
         base = self._p("staged", f"attempt={attempt}")
         for name, df in (("roster", roster), ("assignments", assignments), ("quizzes", quizzes)):
             (df.withColumn("unit", unit_of(F.col("course_id"), self.n_units))
-             .repartition("unit", "course_id").write.mode("errorifexists")
+             .sortWithinPartitions("unit").write.mode("errorifexists")
              .partitionBy("unit").parquet(f"{base}/{name}"))
         spark.createDataFrame([(base,)], "path string").coalesce(1).write.mode("errorifexists") \
             .json(self._p("staged_commits", f"attempt={attempt}"))
@@ -83,7 +86,10 @@ class ResumableGrading:
     # -- units -----------------------------------------------------------
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        """Committed (course, attempt folder) records, one attempt per unit."""
+        """Committed (course, attempt folder) records, one attempt per unit.
+
+        ``course_id`` is null on the record that marks the unit itself.
+        """
         try:
             rows = spark.read.schema(_COMMIT).json(self._p("commits"))
         except Exception as exc:
@@ -106,26 +112,32 @@ class ResumableGrading:
         attempt = uuid.uuid4().hex
         path = self._p("units", f"unit={unit}", f"attempt={attempt}")
         graded.write.mode("errorifexists").parquet(path)
-        finished = spark.read.parquet(path).select("course_id").distinct() \
+        # One record per finished course, plus one for the unit itself (a unit may hold no course).
+        unit_row = spark.createDataFrame([(None,)], "course_id string")
+        finished = spark.read.parquet(path).select("course_id").distinct().unionByName(unit_row) \
             .withColumn("path", F.lit(path)).coalesce(1)
         finished.write.mode("errorifexists").json(self._p("commits", f"unit={unit}", f"attempt={attempt}"))
         return path
 
     def run(self, roster: DataFrame, assignments: DataFrame, quizzes: DataFrame,
             max_units: int | None = None) -> int:
-        """Grade every unfinished unit (at most ``max_units`` this run); returns the number graded."""
+        """Grade every unfinished unit (at most ``max_units`` this run); returns the number graded.
+
+        Up to ``parallel_units`` units are submitted at once (Spark runs jobs
+        from several threads side by side); each unit commits on its own, so
+        a stop leaves every unit either committed or invisible.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
         spark = roster.sparkSession
         staged = self.stage(roster, assignments, quizzes)
         done = self.finished_units(spark)
-        graded = 0
-        for unit in range(self.n_units):
-            if unit in done:
-                continue
-            if max_units is not None and graded >= max_units:
-                break
-            self.grade_unit(spark, staged, unit)
-            graded += 1
-        return graded
+        todo = [u for u in range(self.n_units) if u not in done]
+        if max_units is not None:
+            todo = todo[:max_units]
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_units)) as pool:
+            list(pool.map(lambda u: self.grade_unit(spark, staged, u), todo))
+        return len(todo)
 
     def result(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The stored table: the rows of every committed unit."""

@@ -94,3 +94,12 @@ def test_report_lists_every_statistic(spark, small_dir, scratch_dir):
 def test_letter_changes_only_list_changes(spark, small_dir):
     for r in jobs.letter_changes_after_events(spark, small_dir).collect():
         assert r.letter_before != r.letter_after
+
+
+def test_resumable_units_without_courses_count_as_finished(spark, small_dir, scratch_dir):
+    inputs = (tables.read_roster(spark, small_dir), tables.read_assignment_grades(spark, small_dir),
+              tables.read_quiz_grades(spark, small_dir))
+    job = ResumableGrading(os.path.join(scratch_dir, "many_units"), n_units=32, parallel_units=8)
+    assert job.run(*inputs) == 32
+    assert job.run(*inputs) == 0
+    assert job.result(spark).count() == jobs.graded_students(spark, small_dir).count()
