@@ -133,3 +133,55 @@ def completion_rates(roster: DataFrame, assignments: DataFrame,
     out = [{"item": F.lit(i), "n_enrolled": F.col("n_enrolled"), "n_submitted": F.col(i),
             "rate": F.col(i) / F.col("n_enrolled")} for i in items]
     return to_long(agg, ["course_id"], out)
+
+
+def grade_distribution_by_term(graded: DataFrame, offerings: DataFrame) -> DataFrame:
+    """Letter counts and shares per subject and term (graded students with a letter).
+
+    Students are counted per course first (partial aggregation), then the
+    per-course counts meet the course table, which is broadcast after a size
+    check; shares come from a window over the small per-term table.
+    """
+    from pyspark.sql import Window
+
+    from scorewright.operators.joins import attach_small
+
+    per_course = graded.where(F.col("final_grade").isNotNull()) \
+        .groupBy("course_id", "final_grade").agg(F.count(F.lit(1)).alias("_n"))
+    terms = attach_small(per_course, offerings.select("course_id", "subject", "term"), ["course_id"])
+    counts = terms.groupBy("subject", "term", "final_grade").agg(F.sum("_n").cast(T.LongType()).alias("n_students"))
+    total = Window.partitionBy("subject", "term")
+    return counts.withColumn("share", F.col("n_students") / F.sum("n_students").over(total))
+
+
+def section_gap_report(graded: DataFrame) -> DataFrame:
+    """Per course section: its mean final score against the course's mean and spread.
+
+    ``gap`` is the section mean minus the course mean; ``flagged`` marks
+    sections more than one (sample) standard deviation of the course's
+    student scores away from the course mean.
+    """
+    scored = graded.where(F.col("final_score").isNotNull())
+    sections = scored.groupBy("course_id", "section").agg(
+        F.count(F.lit(1)).alias("n_students"), F.avg("final_score").alias("section_mean"))
+    course = scored.groupBy("course_id").agg(
+        F.avg("final_score").alias("course_mean"), F.stddev_samp("final_score").alias("course_sd"))
+    out = sections.join(course, "course_id")
+    gap = F.col("section_mean") - F.col("course_mean")
+    return out.select("course_id", "section", "n_students", "section_mean", "course_mean", "course_sd",
+                      gap.alias("gap"), F.coalesce(F.abs(gap) > F.col("course_sd"), F.lit(False)).alias("flagged"))
+
+
+def quiz_difficulty(graded: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per course and quiz: share of students at the maximum or above, share below half, mean ratio."""
+    aggs = [F.count(F.lit(1)).alias("n_students")]
+    for n, m in enumerate(policy.quiz_max_points, start=1):
+        q = F.col(f"quiz_{n}")
+        aggs += [F.avg(F.when(q >= m, 1.0).otherwise(0.0)).alias(f"q{n}__full"),
+                 F.avg(F.when(q < F.lit(m / 2.0), 1.0).otherwise(0.0)).alias(f"q{n}__low"),
+                 F.avg(q / F.lit(float(m))).alias(f"q{n}__ratio")]
+    agg = graded.groupBy("course_id").agg(*aggs)
+    rows = [{"quiz_no": F.lit(n), "max_points": F.lit(m), "n_students": F.col("n_students"),
+             "share_full": F.col(f"q{n}__full"), "share_below_half": F.col(f"q{n}__low"),
+             "mean_ratio": F.col(f"q{n}__ratio")} for n, m in enumerate(policy.quiz_max_points, start=1)]
+    return to_long(agg, ["course_id"], rows)

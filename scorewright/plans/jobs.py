@@ -686,3 +686,27 @@ def grade_course_files(spark: SparkSession, roster_path: str, assignments_path:
     export = csv_files.read_assignments_csv(spark, assignments_path)
     quizzes = csv_files.read_quiz_csv(spark, quizzes_path)
     return grading.grade_course(roster, export, quizzes)
+
+
+# ---------------------------------------------------------------- course reviews
+
+def grade_distribution_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter counts and shares per subject and term, to compare offerings over time."""
+    from scorewright.operators import summary
+
+    return summary.grade_distribution_by_term(_graded_table(spark, data_dir),
+                                              tables.read_course_offerings(spark, data_dir))
+
+
+def section_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Section means against the course mean and spread, flagging sections far from it."""
+    from scorewright.operators import summary
+
+    return summary.section_gap_report(_graded_table(spark, data_dir))
+
+
+def quiz_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of students at the maximum and below half of it, per course and quiz."""
+    from scorewright.operators import summary
+
+    return summary.quiz_difficulty(_graded_table(spark, data_dir))

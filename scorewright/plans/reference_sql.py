@@ -598,3 +598,28 @@ SELECT course_id, count(*) AS n_events,
        count(*) FILTER (WHERE epoch_us(recorded_at) - epoch_us(submitted_at) > CAST(172800000000 AS BIGINT)) AS n_late,
        max(CAST(epoch_us(recorded_at) - epoch_us(submitted_at) AS DOUBLE) / 3600000000) AS max_delay_hours
 FROM ev GROUP BY course_id"""
+
+GRADE_DISTRIBUTION_BY_TERM = GRADED_CTES + """
+, c AS (SELECT o.subject, o.term, g.final_grade, count(*) AS n_students
+        FROM graded g JOIN course_offerings o ON g.course_id = o.course_id
+        WHERE g.final_grade IS NOT NULL GROUP BY o.subject, o.term, g.final_grade)
+SELECT subject, term, final_grade, n_students,
+       n_students / sum(n_students) OVER (PARTITION BY subject, term) AS share
+FROM c"""
+
+SECTION_GAP_REPORT = GRADED_CTES + """
+, s AS (SELECT course_id, section, count(*) AS n_students, avg(final_score) AS section_mean
+        FROM graded WHERE final_score IS NOT NULL GROUP BY course_id, section),
+c AS (SELECT course_id, avg(final_score) AS course_mean, stddev_samp(final_score) AS course_sd
+      FROM graded WHERE final_score IS NOT NULL GROUP BY course_id)
+SELECT s.course_id, s.section, s.n_students, s.section_mean, c.course_mean, c.course_sd,
+       s.section_mean - c.course_mean AS gap,
+       coalesce(abs(s.section_mean - c.course_mean) > c.course_sd, false) AS flagged
+FROM s JOIN c ON s.course_id = c.course_id"""
+
+QUIZ_DIFFICULTY = GRADED_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT course_id, {n} AS quiz_no, {m} AS max_points, count(*) AS n_students, "
+    f"avg(CASE WHEN quiz_{n} >= {m} THEN 1.0 ELSE 0.0 END) AS share_full, "
+    f"avg(CASE WHEN quiz_{n} < {m / 2.0} THEN 1.0 ELSE 0.0 END) AS share_below_half, "
+    f"avg(quiz_{n} / CAST({m} AS DOUBLE)) AS mean_ratio FROM graded GROUP BY course_id"
+    for n, m in zip(range(1, 6), QUIZ_MAX))

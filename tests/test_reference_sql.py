@@ -64,6 +64,9 @@ CASES = {
     "shuffled_quiz_export": (jobs.shuffled_quiz_export, sql.SHUFFLED_QUIZ_EXPORT),
     "apply_grade_events": (jobs.apply_grade_events, sql.APPLY_GRADE_EVENTS),
     "grade_course_resumable": (jobs.grade_course_resumable, sql.GRADE_COURSE),
+    "grade_distribution_by_term": (jobs.grade_distribution_by_term, sql.GRADE_DISTRIBUTION_BY_TERM),
+    "section_gap_report": (jobs.section_gap_report, sql.SECTION_GAP_REPORT),
+    "quiz_difficulty": (jobs.quiz_difficulty, sql.QUIZ_DIFFICULTY),
     "ingest_grade_events": (streams.ingest_grade_events, sql.INGEST_GRADE_EVENTS),
     "stream_grade_cells": (streams.stream_grade_cells, sql.STREAM_GRADE_CELLS),
     "stream_daily_submissions": (streams.stream_daily_submissions, sql.STREAM_DAILY_SUBMISSIONS),
