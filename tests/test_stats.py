@@ -24,9 +24,10 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double, sid string")
 
 
-def test_exact_quantiles_match_numpy(values):
+@pytest.mark.parametrize("one_task_values", [0, 5, 50_000])
+def test_exact_quantiles_match_numpy(values, one_task_values):
     got = {r.g: r for r in quantiles.exact_quantiles(values, ["g"], "v", [0.1, 0.25, 0.5, 0.75, 0.9],
-                                                     n_blocks=4).collect()}
+                                                     n_blocks=4, one_task_values=one_task_values).collect()}
     for g, vs in GROUPS.items():
         exp = np.percentile(vs, [10, 25, 50, 75, 90])
         row = got[g]
@@ -35,9 +36,12 @@ def test_exact_quantiles_match_numpy(values):
 
 
 def test_block_count_does_not_change_quantiles(values):
-    a = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=1).collect()}
-    b = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=64).collect()}
-    assert a == b
+    a = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=1,
+                                                          one_task_values=0).collect()}
+    b = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=64,
+                                                          one_task_values=0).collect()}
+    c = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5]).collect()}
+    assert a == b == c
 
 
 def _box_numpy(vs):
@@ -50,7 +54,7 @@ def _box_numpy(vs):
 
 
 def test_box_summary_and_outliers(values):
-    got = {r.g: r for r in quantiles.box_summary(values, ["g"], "v", n_blocks=3).collect()}
+    got = {r.g: r for r in quantiles.box_summary(values, ["g"], "v", n_blocks=3, one_task_values=0).collect()}
     outliers = quantiles.box_outliers(values, ["g"], "v", ["sid", "v"]).collect()
     for g, vs in GROUPS.items():
         q1, med, q3, wlo, whi, n_out = _box_numpy(vs)
