@@ -137,3 +137,28 @@ def test_bootstrap_band_brackets_the_fit(spark):
     assert all(r.lo <= r.fit <= r.hi for r in band)
     again = stats.bootstrap_fit_band(df, ["g"], "x", "y", "sid", n_boot=200, seed=1, points=100).collect()
     assert sorted(tuple(r) for r in band) == sorted(tuple(r) for r in again)
+
+
+def test_approximate_item_boxes_keep_rank_tolerance(spark, small_dir):
+    from collections import defaultdict
+
+    from scorewright.plans import analysis, jobs
+
+    approx = {(r.course_id, r.item): r for r in jobs.box_by_item_approx(spark, small_dir).collect()}
+    exact = {(r.course_id, r.item): r for r in jobs.box_by_item(spark, small_dir).collect()}
+    points, _ = analysis.item_points(jobs.graded_students(spark, small_dir))
+    values = defaultdict(list)
+    for r in points.collect():
+        values[(r.course_id, r.item)].append(r.points)
+    assert set(approx) == set(exact) == set(values)
+    for key, vs in values.items():
+        s = sorted(vs)
+        n = len(s)
+        a = approx[key]
+        assert a.n == exact[key].n == n
+        assert a.max_points == exact[key].max_points
+        for p, q in ((0.25, a.q1), (0.5, a.median), (0.75, a.q3)):
+            target = p * (n - 1)
+            ranks = [i for i, x in enumerate(s) if x == q]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+        assert a.whisker_lo <= a.q1 <= a.median <= a.q3 <= a.whisker_hi
