@@ -7,7 +7,7 @@ one row per input row; nothing is joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +28,53 @@ SCORE_COLUMNS = [
 ]
 
 
-def exam_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+def exam_score_columns(policy: GradingPolicy = DEFAULT_POLICY) -> dict[str, Column]:
     """``exam_n_score`` = points / maximum; null points count 0, a 0 or null maximum gives null."""
-    return df.withColumns({
-        f"{e}_score": ratio(zero_if_null(e), F.col(f"{e}_max_points")) for e in policy.exam_items()
-    })
+    return {f"{e}_score": ratio(zero_if_null(e), F.col(f"{e}_max_points")) for e in policy.exam_items()}
+
+
+def homework_score_columns(policy: GradingPolicy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Expressions of ``total_homework``, ``average_homework`` and ``homework_score``."""
+    items = policy.homework_items()
+    points = [zero_if_null(c).cast(T.DoubleType()) for c in items]
+    maxima = [zero_if_null(f"{c}_max_points") for c in items]
+    pts_sum, max_sum = family_sum(points), family_sum(maxima)
+    total = F.when(max_sum == 0, F.lit(0.0)).otherwise(pts_sum / max_sum)
+    if policy.homework_average == MEAN_OF_RATIOS:
+        ratios = [F.coalesce(ratio(p, m), F.lit(0.0)) for p, m in zip(points, maxima)]
+        average = family_sum(ratios) / F.lit(len(items))
+    else:
+        average = total / F.lit(len(items))
+    return {"total_homework": total, "average_homework": average, "homework_score": F.greatest(total, average)}
+
+
+def quiz_score_columns(policy: GradingPolicy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Expressions of ``total_quizzes``, ``average_quiz_scores`` and ``quiz_score``."""
+    grades = [zero_if_null(q) for q in policy.quiz_items()]
+    total = family_sum(grades).cast(T.DoubleType()) / F.lit(float(policy.quiz_total_max))
+    average = family_sum(
+        [g.cast(T.DoubleType()) / F.lit(float(m)) for g, m in zip(grades, policy.quiz_max_points)]
+    ) / F.lit(float(policy.n_quizzes))
+    return {"total_quizzes": total, "average_quiz_scores": average, "quiz_score": F.greatest(total, average)}
+
+
+def letter_columns(policy: GradingPolicy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Expressions of ``final_score``, ``ceiling_score`` and ``final_grade`` from the component scores."""
+    final = final_score_expr(policy)
+    ceiling = ceiling_percent(final, policy.round_digits)
+    return {"final_score": final, "ceiling_score": ceiling, "final_grade": letter_grade(ceiling, policy)}
+
+
+def _check_quizzes(df: DataFrame, policy: GradingPolicy) -> None:
+    quizzes = policy.quiz_items()
+    present = sorted(c for c in df.columns if c.startswith("quiz_") and c[5:].isdigit())
+    if sorted(quizzes) != present:
+        raise ValueError(f"quiz columns {present} do not match the policy's {quizzes}")
+
+
+def exam_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Add each exam's share of its maximum."""
+    return df.withColumns(exam_score_columns(policy))
 
 
 def homework_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -45,21 +87,7 @@ def homework_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> Da
     ``homework_score`` is the larger of the two.  Null points and maxima count
     as 0; scores are not capped, so extra credit can exceed 1.
     """
-    items = policy.homework_items()
-    points = [zero_if_null(c).cast(T.DoubleType()) for c in items]
-    maxima = [zero_if_null(f"{c}_max_points") for c in items]
-    pts_sum, max_sum = family_sum(points), family_sum(maxima)
-    total = F.when(max_sum == 0, F.lit(0.0)).otherwise(pts_sum / max_sum)
-    if policy.homework_average == MEAN_OF_RATIOS:
-        ratios = [F.coalesce(ratio(p, m), F.lit(0.0)) for p, m in zip(points, maxima)]
-        average = family_sum(ratios) / F.lit(len(items))
-    else:
-        average = F.col("total_homework") / F.lit(len(items))
-    return (
-        df.withColumn("total_homework", total)
-        .withColumn("average_homework", average)
-        .withColumn("homework_score", F.greatest("total_homework", "average_homework"))
-    )
+    return df.withColumns(homework_score_columns(policy))
 
 
 def quiz_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -69,20 +97,8 @@ def quiz_scores(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFr
     ``average_quiz_scores`` = mean over the quizzes of grade / maximum.  Null
     grades count as 0.  The quiz columns must match the policy's quizzes.
     """
-    quizzes = policy.quiz_items()
-    present = sorted(c for c in df.columns if c.startswith("quiz_") and c[5:].isdigit())
-    if sorted(quizzes) != present:
-        raise ValueError(f"quiz columns {present} do not match the policy's {quizzes}")
-    grades = [zero_if_null(q) for q in quizzes]
-    total = family_sum(grades).cast(T.DoubleType()) / F.lit(float(policy.quiz_total_max))
-    average = family_sum(
-        [g.cast(T.DoubleType()) / F.lit(float(m)) for g, m in zip(grades, policy.quiz_max_points)]
-    ) / F.lit(float(policy.n_quizzes))
-    return (
-        df.withColumn("total_quizzes", total)
-        .withColumn("average_quiz_scores", average)
-        .withColumn("quiz_score", F.greatest("total_quizzes", "average_quiz_scores"))
-    )
+    _check_quizzes(df, policy)
+    return df.withColumns(quiz_score_columns(policy))
 
 
 def final_score_expr(policy: GradingPolicy = DEFAULT_POLICY):
@@ -99,16 +115,20 @@ def letter_grades(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> Data
     policy), and the letter comes from the ceiling.  A null term gives a null
     score, a null ceiling and a null letter, never an F.
     """
-    return (
-        df.withColumn("final_score", final_score_expr(policy))
-        .withColumn("ceiling_score", ceiling_percent("final_score", policy.round_digits))
-        .withColumn("final_grade", letter_grade(F.col("ceiling_score"), policy))
-    )
+    return df.withColumns(letter_columns(policy))
 
 
 def score_all(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Exam, homework and quiz scores, then the final score and letter."""
-    return letter_grades(quiz_scores(homework_scores(exam_scores(df, policy), policy), policy), policy)
+    """Exam, homework and quiz scores, then the final score and letter.
+
+    Two projections: the component scores (independent of each other), then
+    the weighted total, ceiling and letter.  Each expression repeats its
+    inputs instead of reading a column added in the same step, so the plan is
+    built with two analyses; the operations, and so the doubles, are the same.
+    """
+    _check_quizzes(df, policy)
+    parts = {**exam_score_columns(policy), **homework_score_columns(policy), **quiz_score_columns(policy)}
+    return df.withColumns(parts).withColumns(letter_columns(policy))
 
 
 def score_components(df: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
