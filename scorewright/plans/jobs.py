@@ -60,9 +60,13 @@ def _graded_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     key = _graded_key(spark, data_dir)
     path = _GRADED_TABLES.get(key)
-    if path is None:
-        path = sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir))
-        _GRADED_TABLES[key] = path
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _GRADED_TABLES.pop(key, None)
+    path = sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir))
+    _GRADED_TABLES[key] = path
     return spark.read.parquet(path)
 
 

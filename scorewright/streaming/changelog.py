@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def append_batch(df: DataFrame, log_dir: str, batch_id: int) -> str:
-    """Append one micro-batch's rows to the log; returns the folder written."""
+def append_batch(df: DataFrame, log_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
+    """Append one micro-batch's rows to the log; returns the folder written.
+
+    ``partition_by`` splits the batch into sub-folders (e.g. a key bucket) so
+    that readers interested in a few keys can prune the rest.
+    """
     path = f"{log_dir.rstrip('/')}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -2,7 +2,8 @@
 
 The job starts from a graded baseline.  Each micro-batch receives the cells
 whose winning event changed (a streaming aggregation in update mode), stores
-them in the cell log, and regrades only the students owning those cells:
+them in the cell log partitioned by a hash bucket of the student, and regrades
+only the students owning those cells, reading back only their buckets:
 their rows are picked from roster, export and quiz tables by a semi-join on
 the small set of affected keys, merged with their current cells and scored.
 The regraded rows go to the grade log; the current grades are the newest row
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewright.functions.keys import lower_key
@@ -30,6 +32,17 @@ from scorewright.streaming.grade_events import (
 )
 
 
+# Students are spread over this many buckets of the cell log; a micro-batch
+# reads back only the buckets of the students it changed.
+CELL_BUCKETS = 64
+BUCKETED_CELLS = T.StructType(list(CELL_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
+def student_bucket(course_id, sid):
+    """Bucket of a student's cells: a stable hash of (course, sid)."""
+    return F.pmod(F.xxhash64(course_id, sid), F.lit(CELL_BUCKETS)).cast(T.IntegerType())
+
+
 def start_course_grades(spark: SparkSession, roster: DataFrame, assignments: DataFrame, quizzes: DataFrame,
                         events_path: str, paths: StreamPaths, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -41,9 +54,16 @@ def start_course_grades(spark: SparkSession, roster: DataFrame, assignments: Dat
     stream = cell_state(event_stream(spark, events_path, max_files_per_trigger))
 
     def handler(changed: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(changed, cells_log, batch_id)
-        affected = changed.select("course_id", "sid").distinct()
-        log = changelog.read_log(spark, cells_log, CELL_SCHEMA)
+        bucketed = changed.withColumn("bucket", student_bucket(F.col("course_id"), F.col("sid")))
+        written = changelog.append_batch(bucketed, cells_log, batch_id, partition_by=["bucket"])
+        # The batch is read back from what was written, so the stateful
+        # aggregation behind it runs once.
+        this_batch = spark.read.schema(BUCKETED_CELLS).parquet(written)
+        buckets = [r["bucket"] for r in this_batch.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        affected = this_batch.select("course_id", "sid").distinct()
+        log = changelog.read_log(spark, cells_log, BUCKETED_CELLS).where(F.col("bucket").isin(buckets))
         cells = changelog.latest_per_key(log.join(affected, ["course_id", "sid"], "left_semi"), CELL_KEYS)
         mine = assignments.join(affected, (assignments.course_id == affected.course_id)
                                 & (F.lower(assignments.sid) == affected.sid), "left_semi")
