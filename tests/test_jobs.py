@@ -103,3 +103,19 @@ def test_resumable_units_without_courses_count_as_finished(spark, small_dir, scr
     assert job.run(*inputs) == 32
     assert job.run(*inputs) == 0
     assert job.result(spark).count() == jobs.graded_students(spark, small_dir).count()
+
+
+def test_statistics_do_not_depend_on_adaptive_execution(spark, small_dir):
+    from oracle import compare, duck
+
+    from scorewright.plans import reference_sql as sql
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        con = duck(small_dir)
+        for job, query in ((jobs.box_by_grade, sql.BOX_BY_GRADE), (jobs.item_density, sql.ITEM_DENSITY),
+                           (jobs.sorted_assignment_export, sql.SORTED_ASSIGNMENT_EXPORT)):
+            assert not compare(job(spark, small_dir), con, query)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
