@@ -17,12 +17,12 @@ from scorewright.llm.quality import with_labels
 from scorewright.llm.shingles import BASE, BYTE_VALUES, INVERSE, _mixed, _powers
 
 # Toxic documents that the model is fitted on, at most about, and how many others for each.
-TRAINING_DOCUMENTS = 3_000
-OTHERS = 3
+TRAINING_DOCUMENTS = 2_000
+OTHERS = 6
 
 # Texts of each kind among them that the features are chosen from.
-FEATURE_DOCUMENTS = 1_500
-FEATURES = 1_500
+FEATURE_DOCUMENTS = 2_000
+FEATURES = 1_000
 GRADES = 3  # besides 0, not toxic
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 
@@ -82,12 +82,12 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, n_grades: int, steps: int
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.concatenate((gaps[:1], np.exp(gaps[1:]))))
         bounds = np.concatenate(([-np.inf], thresholds, [np.inf]))
-        sums = rows @ weights
+        sums = (rows @ weights.astype(rows.dtype)).astype(np.float64)
         low, high = (1 / (1 + np.exp(np.clip(sums - bounds[grades + k], -40, 40))) for k in (0, 1))
         low, high = np.where(grades == 0, 0, low), np.where(grades == n_grades, 1, high)
         chance = np.maximum(high - low, 1e-9)
         by_high, by_low = high * (1 - high) / chance, low * (1 - low) / chance
-        to_weights = rows.T @ (by_low - by_high) / len(rows) - penalty * weights
+        to_weights = (by_low - by_high).astype(rows.dtype) @ rows / len(rows) - penalty * weights
         to_threshold = np.array([by_high[grades == k].sum() - by_low[grades == k + 1].sum() for k in range(n_grades)]) / len(rows)
         to_gaps = np.cumsum(to_threshold[::-1])[::-1] * np.concatenate(([1.0], np.exp(gaps[1:])))
         slope = np.concatenate((to_weights, to_gaps))
