@@ -39,7 +39,7 @@ def lower_key(c: str | Column) -> Column:
 def quiz_number(source_file: str | Column) -> Column:
     """Quiz number from a ``quiz_<n>_grades.csv`` file name, null when it does not fit."""
     digits = F.regexp_extract(_col(source_file), QUIZ_FILE_PATTERN, 1)
-    return F.when(digits != "", digits.cast(T.IntegerType()))
+    return F.when(digits != "", digits.try_cast(T.IntegerType()))
 
 
 def checked_quiz_number(source_file: str | Column, n_quizzes: int) -> Column:

@@ -34,40 +34,16 @@ def graded_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graded(spark, data_dir)
 
 
-_GRADED_TABLES: dict[tuple, str] = {}
-
-
-def _graded_key(spark: SparkSession, data_dir: str) -> tuple:
-    """Identity of a graded table: session, checkpoint root, data folder and its input files."""
-    from scorewright.session import checkpoint_root
-
-    inputs = tuple(sorted(f for t in ("roster", "assignment_grades", "quiz_grades")
-                          for f in tables.read_table(spark, data_dir, t).inputFiles()))
-    return (spark.sparkContext.applicationId, checkpoint_root(spark), data_dir, inputs)
-
-
 def _graded_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graded table written once and read back.
+    """The inputs as they are now, graded, written once and read back.
 
     Statistics that scan the graded rows several times (ranks, fences,
     densities) start from the written table: the joins and scoring run once,
-    and the plan of each statistic starts at a Parquet scan.  Within one
-    session the table is reused while the input files (their listing) and the
-    checkpoint root are unchanged, the way a team grades once and then
-    describes the result many times.
+    and the plan of each statistic starts at a Parquet scan.
     """
     from scorewright.sources import sinks
 
-    key = _graded_key(spark, data_dir)
-    path = _GRADED_TABLES.get(key)
-    if path is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            _GRADED_TABLES.pop(key, None)
-    path = sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir))
-    _GRADED_TABLES[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir)))
 
 
 # ---------------------------------------------------------------- loading
@@ -204,7 +180,6 @@ def grade_course(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     table_dir = out_dir or _table_dir(spark, "graded", data_dir)
     path = sinks.publish(_graded(spark, data_dir), table_dir)
-    _GRADED_TABLES[_graded_key(spark, data_dir)] = path
     return spark.read.parquet(path)
 
 
@@ -270,7 +245,10 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     bad = parts[0]
     for p in parts[1:]:
         bad = bad.unionByName(p)
-    path = sinks.publish(bad, out_dir or _table_dir(spark, "quarantine", data_dir))
+    out_dir = out_dir or _table_dir(spark, "quarantine", data_dir)
+    path = sinks.publish(bad, out_dir)
+    for name, valid in valid_inputs(spark, data_dir).items():
+        sinks.publish(valid, f"{out_dir.rstrip('/')}/valid_{name}")
     return quality.quarantine_counts(spark.read.parquet(path))
 
 

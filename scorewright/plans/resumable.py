@@ -35,7 +35,7 @@ _COMMIT = T.StructType([
     T.StructField("unit", T.IntegerType()),
     T.StructField("attempt", T.StringType()),
 ])
-_STAGE_DONE = T.StructType([T.StructField("path", T.StringType()), T.StructField("attempt", T.StringType())])
+_STAGE_DONE = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_units", T.IntegerType()), T.StructField("attempt", T.StringType())])
 
 
 def unit_of(course_id, n_units: int):
@@ -57,20 +57,25 @@ class ResumableGrading:
 
     # -- staging ---------------------------------------------------------
 
-    def _staged_path(self, spark: SparkSession) -> str | None:
+    def _staged(self, spark: SparkSession) -> tuple[str, int] | None:
+        """Folder and number of units of the staged inputs, once they are complete."""
         try:
             done = spark.read.schema(_STAGE_DONE).json(self._p("staged_commits"))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        row = done.agg(F.min(F.struct("attempt", "path")).alias("s")).first()
-        return row["s"]["path"] if row and row["s"] else None
+        row = done.agg(F.min(F.struct("attempt", "path", "n_units")).alias("s")).first()
+        return (row["s"]["path"], row["s"]["n_units"]) if row and row["s"] else None
 
-    def stage(self, roster: DataFrame, assignments: DataFrame, quizzes: DataFrame) -> str:
-        """Write the inputs once, partitioned by unit (skipped when already staged)."""
+    def stage(self, roster: DataFrame, assignments: DataFrame, quizzes: DataFrame) -> tuple[str, int]:
+        """Write the inputs once, partitioned by unit; returns their folder and number of units.
+
+        Inputs staged by an earlier run keep the number of units they were
+        staged with, whatever this run was asked for.
+        """
         spark = roster.sparkSession
-        done = self._staged_path(spark)
+        done = self._staged(spark)
         if done:
             return done
         attempt = uuid.uuid4().hex
@@ -79,9 +84,9 @@ class ResumableGrading:
             (df.withColumn("unit", unit_of(F.col("course_id"), self.n_units))
              .sortWithinPartitions("unit").write.mode("errorifexists")
              .partitionBy("unit").parquet(f"{base}/{name}"))
-        spark.createDataFrame([(base,)], "path string").coalesce(1).write.mode("errorifexists") \
+        spark.createDataFrame([(base, self.n_units)], "path string, n_units int").coalesce(1).write.mode("errorifexists") \
             .json(self._p("staged_commits", f"attempt={attempt}"))
-        return base
+        return base, self.n_units
 
     # -- units -----------------------------------------------------------
 
@@ -130,9 +135,9 @@ class ResumableGrading:
         from concurrent.futures import ThreadPoolExecutor
 
         spark = roster.sparkSession
-        staged = self.stage(roster, assignments, quizzes)
+        staged, n_units = self.stage(roster, assignments, quizzes)
         done = self.finished_units(spark)
-        todo = [u for u in range(self.n_units) if u not in done]
+        todo = [u for u in range(n_units) if u not in done]
         if max_units is not None:
             todo = todo[:max_units]
         with ThreadPoolExecutor(max_workers=max(1, self.parallel_units)) as pool:

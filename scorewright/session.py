@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Taken from ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  When neither is set, one is set below ``spark.sql.warehouse.dir``
-    so that stateful jobs still have a durable home.
+    context).  In local mode one is set below ``spark.sql.warehouse.dir`` when
+    neither is; on a cluster that might be a folder of one machine, so there
+    the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         conf_dir = os.path.join(warehouse.replace("file:", ""), "_checkpoints")
     sc.setCheckpointDir(conf_dir)

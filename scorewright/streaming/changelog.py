@@ -2,8 +2,9 @@
 
 Each micro-batch appends the rows it changed under ``batch=<id>/attempt=<uuid>``.
 A batch that is replayed after a failure (same id, same input, same state)
-writes a second attempt instead of touching the first, and readers keep one
-attempt per batch, so every batch counts exactly once.  Readers resolve the
+writes a second attempt instead of touching the first.  A commit record is
+written after an attempt's last row; readers keep one committed attempt per
+batch, so every batch counts exactly once and unfinished attempts never.  Readers resolve the
 current table by keeping, per key, the row of the highest batch (an upsert
 applied at read time).  Nothing is ever deleted or overwritten.
 """
@@ -18,17 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_COMMIT = "batch long, attempt string"
+
+
+def _commits_dir(log_dir: str) -> str:
+    return f"{log_dir.rstrip('/')}-commits"
+
+
 def append_batch(df: DataFrame, log_dir: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     """Append one micro-batch's rows to the log; returns the folder written.
 
     ``partition_by`` splits the batch into sub-folders (e.g. a key bucket) so
     that readers interested in a few keys can prune the rest.
     """
-    path = f"{log_dir.rstrip('/')}/batch={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    path = f"{log_dir.rstrip('/')}/batch={int(batch_id):012d}/attempt={attempt}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    df.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT).coalesce(1).write.mode("errorifexists").json(
+        f"{_commits_dir(log_dir)}/{attempt}")
     return path
 
 
@@ -41,12 +52,13 @@ def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFra
                                                T.StructField("attempt", T.StringType())])
     try:
         rows = spark.read.schema(full).parquet(log_dir)
+        commits = spark.read.schema(_COMMIT).option("recursiveFileLookup", "true").json(_commits_dir(log_dir))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return spark.createDataFrame([], T.StructType(list(schema.fields) + [full["batch"]]))
         raise
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("attempt")
+    chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"]).drop("attempt")
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,10 +12,9 @@ from scorewright.sources import csv_files
 
 
 def test_apply_transforms_is_sequential(spark):
-    df = spark.createDataFrame([("John", 25), ("Jane", 30)], "Name string, Age long")
-    out = columns.apply_transforms(df, {"Name": F.upper("Name"), "Age": F.col("Age") + 5,
-                                        "Older": F.col("Age") + 1})
-    assert sorted(map(tuple, out.collect())) == [("JANE", 35, 36), ("JOHN", 30, 31)]
+    df = spark.createDataFrame([("homework_1", 40.0, 4.0)], "item string, points double, bonus double")
+    out = columns.apply_transforms(df, {"points": F.col("points") + F.col("bonus"), "share": F.col("points") / 80})
+    assert [tuple(r) for r in out.collect()] == [("homework_1", 44.0, 4.0, 0.55)]
 
 
 def test_headers_family_and_drop(spark):
