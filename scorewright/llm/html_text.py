@@ -26,6 +26,9 @@ from scorewright.llm.storage import stored
 RECURRING_PAGES = 5
 RECURRING_SHARE = 0.1
 
+# Parts that the pages of each host are dealt into, so that a large host is not one task's work.
+HOST_PARTS = 32
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 ROLES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -202,11 +205,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     there is none, as for a null page) and ``n_chars`` (its code points).
     """
     # A host has as many recurring subtrees as its templates have elements, whatever its number of pages.
-    templates = recurring_subtrees(pages).groupBy("host").agg(F.collect_set("subtree").alias("template")).withColumnRenamed("host", "template_host")
+    templates = recurring_subtrees(pages).groupBy("host").agg(F.collect_set("subtree").alias("template")).select(
+        F.col("host").alias("template_host"), "template", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("template_part"))
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(h, frozenset(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
-    joined = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(templates, F.col("host") == F.col("template_host"), "left")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int").alias("part")
+    joined = pages.select("page_id", "url", "html", host_of("url").alias("host"), part).join(
+        templates, (F.col("host") == F.col("template_host")) & (F.col("part") == F.col("template_part")), "left")
     return joined.select("page_id", "url", text_of("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
