@@ -19,7 +19,7 @@ from scorewright.llm.storage import stored
 
 TRAINING_VECTORS = 20_000
 CENTROIDS = 32  # per half
-VISITED = 12_000  # vectors that a query is compared with, at least
+VISITED = 32_000  # vectors that a query is compared with, at least
 
 # Vectors that one task compares with its queries at a time.
 BLOCK_VECTORS = 20_000
