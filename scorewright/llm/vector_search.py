@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from scorewright.llm.storage import stored
 
 TRAINING_VECTORS = 20_000
-CENTROIDS = 32  # per half
-VISITED = 32_000  # vectors that a query is compared with, at least
+CENTROIDS = 64  # per half
 
-# Vectors that one task compares with its queries at a time.
+# Vectors that a query is compared with: so many, and this share of all.  Where vectors spread evenly in
+# all directions, recall depends on the share visited, so a fixed number alone would lose recall as a table grows.
+VISITED = 10_000
+VISITED_SHARE = 0.45
+
+# Vectors that one task compares with its queries, and queries compared at a time.
 BLOCK_VECTORS = 20_000
+BLOCK_QUERIES = 200
 
 
 def _centroids(vectors: np.ndarray, n: int, rounds: int = 12, seed: int = 1) -> np.ndarray:
@@ -42,7 +47,7 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> Iterator[tuple[int, int]]:
+def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> Iterator[tuple[int, int]]:
     """Cells by falling sum of nearness to their two centroids, until they hold ``wanted`` vectors.
 
     A heap holds the front between visited cells and the rest, so only few of
@@ -69,23 +74,33 @@ def _best(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
         entries = entries.sort_values("vec_id", ignore_index=True)
         ids, cells = entries["vec_id"].to_numpy(), entries["second"].to_numpy()
         vectors = np.stack(entries["vector"].to_numpy()).astype(np.float64)
-        for query_id, vector, visits in zip(queries["query_id"], queries["vector"], queries["seconds"]):
-            rows = np.flatnonzero(np.isin(cells, visits) & (ids != query_id))
-            # Summed alike for every row, so that equal vectors tie exactly.
-            scores = np.einsum("nd,d->n", vectors[rows], np.asarray(vector, np.float64))
-            best = np.argsort(-scores, kind="stable")[:k]
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += ids[rows[best]].tolist()
-            found["score"] += scores[best].tolist()
+        longest = np.linalg.norm(vectors, axis=1).max()
+        for begin in range(0, len(queries), BLOCK_QUERIES):
+            some = queries.iloc[begin : begin + BLOCK_QUERIES]
+            asked = np.stack(some["vector"].to_numpy()).astype(np.float64)
+            products = asked @ vectors.T
+            for query_id, vector, visits, near in zip(some["query_id"], asked, some["seconds"], products):
+                near[~np.isin(cells, visits) | (ids == query_id)] = -np.inf
+                least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
+                # A matrix product may round equal vectors differently; those near the last place are summed again, all alike.
+                rows = np.flatnonzero((near > -np.inf) & (near >= least - 1e-12 * longest * np.linalg.norm(vector)))
+                scores = np.einsum("nd,d->n", vectors[rows], vector)
+                best = np.argsort(-scores, kind="stable")[:k]
+                found["query_id"] += [query_id] * len(best)
+                found["vec_id"] += ids[rows[best]].tolist()
+                found["score"] += scores[best].tolist()
     return pd.DataFrame(found)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = CENTROIDS, visited: int = VISITED) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = CENTROIDS,
+                    visited: int = VISITED, visited_share: float = VISITED_SHARE) -> DataFrame:
     """The ``k`` nearest vectors of every query vector, by inner product.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the
     queries among its rows.  The centroids are fitted on about
-    ``TRAINING_VECTORS`` of them; every vector is indexed.
+    ``TRAINING_VECTORS`` of them; every vector is indexed.  A query is compared
+    with at least ``visited`` vectors and ``visited_share`` of all, those in the
+    nearest cells.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest
     first and ties by smaller vec_id.  A query has all others where there are
@@ -118,6 +133,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
     for row in index.groupBy("first", "second").count().collect():  # one row per cell, at most centroids squared
         sizes[row["first"], row["second"]] = row["count"]
     # A query can take no more than k vectors from a cell, so a crowded cell counts as few.
+    wanted = visited + visited_share * sizes.sum()
     useful = np.minimum(sizes, np.maximum(5 * k, int(np.median(sizes[sizes > 0])) * 4))
 
     @F.pandas_udf("array<struct<first:int,seconds:array<int>>>")
@@ -125,7 +141,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
         routes = []
         for row in vector:
             visits: dict[int, list[int]] = {}
-            for a, b in visited_cells(centres[0] @ row[:half], centres[1] @ row[half:], useful, visited):
+            for a, b in visited_cells(centres[0] @ row[:half], centres[1] @ row[half:], useful, wanted):
                 visits.setdefault(a, []).append(b)
             routes.append([{"first": a, "seconds": b} for a, b in visits.items()])
         return pd.Series(routes)
