@@ -20,8 +20,8 @@ from scorewright.llm.storage import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
-# Documents that one group rounds.
-GROUP_DOCUMENTS = 20_000
+# Documents that one group rounds; each further level of groups meets one of so many.
+GROUP_DOCUMENTS = 1_000
 
 ITEMS = "doc_id long, text_hash long, source string, size long, source_size long, target double, source_docs long, " \
         "draw double, copies double"
