@@ -23,7 +23,7 @@ from scorewright.llm.token_ids import tokenizer_path
 from scorewright.llm.toxicity import grade_toxicity
 from scorewright.llm.vector_search import nearest_vectors
 
-PACKING_TOKENIZER = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 FILES_TOKENIZER = "word_bpe_49k.json"
 
 

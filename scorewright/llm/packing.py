@@ -65,14 +65,14 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int,
     return slots
 
 
-def _pieces(docs: DataFrame, ranks_path: str, capacity: int) -> DataFrame:
-    from scorewright.llm.token_ids import END_BYTES, byte_encoder
+def _pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
+    from scorewright.llm.token_ids import END_BYTES, encoder
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        encode = byte_encoder(ranks_path).encode
+        encode = encoder(tokenizer_file).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -90,10 +90,10 @@ def _pieces(docs: DataFrame, ranks_path: str, capacity: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Where every piece of every document lies in sequences of at most ``capacity`` tokens.
 
-    ``ranks_path`` is the tokenizer's file.  A document's tokens are its ids and
+    A document's tokens are its ids and
     an end id, so that a null or empty text has one.  Returns one row per piece:
     ``doc_id``, ``start`` (the document's tokens before it), ``length``,
     ``ids_crc32`` (of the piece's little-endian unsigned 32-bit ids),
@@ -102,7 +102,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
     sequences.
     """
     spark = docs.sparkSession
-    pieces = stored(_pieces(docs, ranks_path, capacity), "packing")
+    pieces = stored(_pieces(docs, tokenizer_file, capacity), "packing")
     # At most one count per length reaches the driver.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().toLocalIterator()}
     slots = spark.createDataFrame(_slots(pack_histogram(counts, capacity)), SLOTS)

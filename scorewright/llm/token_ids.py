@@ -6,17 +6,11 @@ bytes, so the ids of a text are the ids of its words put together.  A corpus
 repeats its words, and looking a word up is several times cheaper than merging
 its bytes again.  A text whose white space or special tokens make the split
 depend on more than single words goes to the tokenizer whole.
-
-``ByteEncoder`` reads the vocabulary of a byte-level tokenizer as ranks and
-merges bytes several times faster; its ids are those of the tokenizer file
-with the same vocabulary.
 """
 
 from __future__ import annotations
 
-import base64
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -93,34 +87,3 @@ class TokenEncoder:
 def encoder(path: str) -> TokenEncoder:
     """One encoder per worker and tokenizer file, so that its word tables last across tasks."""
     return TokenEncoder(path)
-
-
-# How the byte-level tokenizer splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-END_OF_TEXT = "<|endoftext|>"
-
-
-class ByteEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids from a file of ranked byte strings."""
-
-    def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                          special_tokens={END_OF_TEXT: len(ranks)})
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; a null text has none."""
-        if not text:
-            return b""
-        if END_OF_TEXT in text:
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-
-@lru_cache(maxsize=2)
-def byte_encoder(path: str) -> ByteEncoder:
-    """One encoder per worker and file."""
-    return ByteEncoder(path)

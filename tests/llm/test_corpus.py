@@ -19,7 +19,7 @@ from scorewright.llm.near_duplicates import keep_one_of_each_group, near_duplica
 from scorewright.llm.packing import pack_documents, pack_histogram
 from scorewright.llm.quality import keep_good, score_quality
 from scorewright.llm.token_files import read_document, read_token_files, write_token_files
-from scorewright.llm.token_ids import TokenEncoder, byte_encoder, tokenizer_path
+from scorewright.llm.token_ids import TokenEncoder, encoder, tokenizer_path
 from scorewright.llm.toxicity import keep_civil
 from scorewright.llm.vector_search import nearest_vectors
 
@@ -69,7 +69,7 @@ def test_empty_tables(spark, docs):
     assert near_duplicates(none).count() == 0
     assert copies_to_take(none).count() == 0
     assert fingerprints(none).count() == 0
-    assert pack_documents(none, tokenizer_path("byte_bpe_50k.tiktoken")).count() == 0
+    assert pack_documents(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
 def test_components_of_a_long_path(spark):
@@ -92,9 +92,9 @@ def test_mix_takes_whole_copies_near_the_targets(spark):
 
 
 def test_packing_covers_every_token_once(docs):
-    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    path = tokenizer_path("byte_bpe_50k.json")
     pieces = pack_documents(docs, path).toPandas()
-    assert pieces["length"].sum() == sum(len(byte_encoder(path).encode(r["text"])) // 4 + 1 for r in docs.collect())
+    assert pieces["length"].sum() == sum(len(encoder(path).encode(r["text"])) // 4 + 1 for r in docs.collect())
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum().shift(fill_value=0)).all() and sequence["length"].sum() <= 2048
 
@@ -108,12 +108,11 @@ def test_histogram_packing_places_all_lengths():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_give_the_ids_of_the_tokenizer_file(docs, name):
-    encoder = TokenEncoder(tokenizer_path(name))
-    for text in [r["text"] for r in docs.collect() if r["text"]]:
-        expected = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        assert encoder.encode(text) == expected
-        if name.startswith("byte"):
-            assert byte_encoder(tokenizer_path("byte_bpe_50k.tiktoken")).encode(text) == expected
+    words = TokenEncoder(tokenizer_path(name))
+    odd = ["it's they'll  'tis", " leading", "trailing ", "a\u00a0b", "a\u2028b\u200bc", "a\rb\r\nc", "x\x85y", "e\u0301 A\u0300B", "one\n two", "12ab_3 ...!?", "\n", " "]
+    for text in [*odd, *(r["text"] for r in docs.collect() if r["text"])]:
+        expected = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert words.encode(text) == expected, text[:50]
 
 
 def test_token_files_round_trip(spark, docs, scratch_dir):
@@ -172,6 +171,19 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert found[found["query_id"] == query].sort_values("rank")["vec_id"].tolist() == expected
 
 
+def test_vector_search_finds_most_neighbours_when_it_visits_a_part(spark):
+    vectors = np.random.default_rng(2).normal(size=(4000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(rows, F.col("vec_id") % 100 == 0, visited=0).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        scores = np.einsum("nd,d->n", vectors, vectors[query])
+        assert near["score"].tolist() == scores[near["vec_id"]].tolist()
+        scores[query] = -np.inf
+        hits += len(set(near["vec_id"]) & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.9 * 20 * 40
+
+
 def test_page_text(spark):
     page = ("<html><body class='menu-open'><nav>Home</nav><article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree<p>x &lt; y"
             "<div class='reader-comments'>bad</div><script>var t='</p>';</script></article><footer>f</footer></body></html>")
