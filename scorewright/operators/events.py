@@ -75,6 +75,19 @@ def initial_cells(assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY
         F.lit(None).cast(T.LongType()).alias("last_event_id"))
 
 
+def follow_export(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """Stored cells brought up to the current export: an event's value stays, others follow the export.
+
+    Both have the columns of ``initial_cells``.  New cells are added; a cell
+    that the export no longer holds keeps its last value.
+    """
+    values = ["points", "max_points", "source", "last_recorded_at", "last_event_id"]
+    both = stored.select(*CELL_KEYS, F.struct(*values).alias("_stored")).join(
+        exported.select(*CELL_KEYS, F.struct(*values).alias("_exported")), CELL_KEYS, "full")
+    cell = F.when(F.col("_stored.source") == "event", F.col("_stored")).otherwise(F.coalesce("_exported", "_stored"))
+    return both.select(*CELL_KEYS, cell.alias("_cell")).select(*CELL_KEYS, "_cell.*")
+
+
 def apply_events(assignments: DataFrame, events: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Current value of every cell: the export's cells with the event winners applied."""
     return merge_cells(initial_cells(assignments, policy), cell_winners(events))

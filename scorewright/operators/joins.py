@@ -1,13 +1,10 @@
-"""Joining small per-group summaries back onto large tables.
+"""Joining per-group summaries back onto large tables.
 
 Statistics often compute one row per group (a course, a course and item)
-and join it back onto the values.  Broadcasting the summary keeps the values
-where they are, so the work after the join stays spread over every task even
-when one course holds a large share of the rows.  The broadcast is used only
-after the summary's size has been checked: the summary is first written by a
-reliable checkpoint (computed once, lineage cut) and counted; above the row
-limit the join falls back to a shuffle join, where adaptive execution splits
-skewed partitions.
+and join it back onto the values.  The summary is first written as Parquet, so
+it is computed once and Spark knows its size in bytes: a small one is broadcast,
+so that the values stay where they are, and a larger one is joined by a shuffle,
+where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,24 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from scorewright.session import checkpoint_root
+from scorewright.session import run_folder
 
-# Largest summary (rows) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared folder and read back: computed once, its size known."""
+    path = run_folder(frame.sparkSession, "summaries")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-def checked_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``small`` pinned by a reliable checkpoint, and whether it may be broadcast."""
-    checkpoint_root(small.sparkSession)
-    pinned = small.checkpoint(eager=True)
-    return pinned, pinned.count() <= max_rows
 
-
-def attach_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a per-group summary onto a large table, broadcasting it only when its size allows."""
-    pinned, fits = checked_small(small, max_rows)
-    side = F.broadcast(pinned) if fits else pinned
-    return big.join(side, on if isinstance(on, Column) else list(on), how)
+def attach_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join a per-group summary onto a large table; its size in bytes decides how."""
+    return big.join(written(small), on if isinstance(on, Column) else list(on), how)

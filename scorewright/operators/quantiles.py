@@ -2,18 +2,17 @@
 
 Exact quantiles need order statistics.  Collecting a group's values into one
 task (what ``percentile`` does) fails when one course holds a large share of
-all rows, so ranks are computed in blocks instead:
+all rows, so ranks are computed in blocks instead, for groups of every size:
 
 1. values are counted per (group, value), which collapses repeats map-side;
-2. a group with few distinct values (bounded work) is ranked by one running
-   count; a larger group's value range is cut into ``n_blocks`` equal-width
-   blocks, so it is spread over many tasks;
+2. the counts are range-partitioned by group and value; each partition is a
+   block of about as many values as the others, however they are spread;
 3. block totals (a small table) give each block's rank offset;
 4. a running sum inside each block gives every distinct value its rank range;
 5. only the few values holding a wanted rank are kept and interpolated.
 
-All steps are deterministic DataFrame operations, so reruns and retried tasks
-agree.  Approximate quantiles use ``percentile_approx`` (a mergeable sketch).
+The blocks are written once, so reruns and retried tasks agree on them.
+Approximate quantiles use ``percentile_approx`` (a mergeable sketch).
 """
 
 from __future__ import annotations
@@ -24,11 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorewright.operators.joins import attach_small, checked_small
+from scorewright.operators.joins import attach_small, written
 
-DEFAULT_BLOCKS = 256
-# Groups with at most this many distinct values are ranked within one task.
-ONE_TASK_VALUES = 50_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -39,59 +35,28 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
-                  n_blocks: int = DEFAULT_BLOCKS,
-                  one_task_values: int = ONE_TASK_VALUES) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  n_blocks: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rank range of every distinct value within its group.
 
     Returns ``(ranked, groups, blocks)``: ``ranked`` has keys, value,
     ``_cnt``, ``_blk`` and the 0-based rank range ``[_start, _end)`` of the
-    value; ``groups`` has keys, ``n``, ``_d`` (distinct values), ``_min`` and
-    ``_max``; ``blocks`` has keys, ``_blk``, ``_offset`` and ``_total`` (a
-    small table).  Groups with at most ``one_task_values`` distinct values are
-    ranked by one running count each (bounded work per task); larger groups
-    are ranked in value blocks spread over many tasks.
+    value; ``groups`` has keys and ``n``; ``blocks`` has keys, ``_blk``,
+    ``_offset`` and ``_total`` (a small table).  ``n_blocks`` is the number of
+    range partitions, by default the session's number of shuffle partitions.
     """
     keys = list(keys)
-    vc = value_counts(df, keys, value)
-    groups, _ = checked_small(vc.groupBy(*keys).agg(
-        F.sum("_cnt").alias("n"), F.count(F.lit(1)).alias("_d"),
-        F.min(value).alias("_min"), F.max(value).alias("_max")))
-    large = groups.where(F.col("_d") > one_task_values)
-    whole = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def rank_whole(vals: DataFrame) -> DataFrame:
-        return (vals.withColumn("_end", F.sum("_cnt").over(whole))
-                .withColumn("_start", F.col("_end") - F.col("_cnt"))
-                .withColumn("_blk", F.lit(0)))
-
-    whole_blocks = groups.where(F.col("_d") <= one_task_values).select(
-        *keys, F.lit(0).alias("_blk"), F.lit(0).cast(T.LongType()).alias("_offset"),
-        F.col("n").alias("_total"))
-    if large.count() == 0:
-        return rank_whole(vc), groups, whole_blocks
-    small_vc = attach_small(vc, groups.where(F.col("_d") <= one_task_values).select(*keys), keys, "left_semi")
-    large_vc = attach_small(vc, large.select(*keys, "_min", "_max"), keys)
-    v = F.col(value).cast(T.DoubleType())
-    span = F.col("_max").cast(T.DoubleType()) - F.col("_min").cast(T.DoubleType())
-    blk = F.when(span > 0, F.least(
-        F.floor((v - F.col("_min").cast(T.DoubleType())) / span * F.lit(n_blocks)),
-        F.lit(n_blocks - 1))).otherwise(F.lit(0)).cast(T.IntegerType())
-    blocked = large_vc.withColumn("_blk", blk).drop("_min", "_max")
-    totals = blocked.groupBy(*keys, "_blk").agg(F.sum("_cnt").alias("_total"))
+    by_range = [*([n_blocks] if n_blocks else []), *keys, value]
+    counts = written(value_counts(df, keys, value).repartitionByRange(*by_range).withColumn("_blk", F.spark_partition_id()))
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0)))
-    offsets = blocks.select(*keys, "_blk", "_offset")
-    inside = Window.partitionBy(*keys, "_blk").orderBy(value) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (blocked.withColumn("_local_end", F.sum("_cnt").over(inside))
-              .join(offsets, [*keys, "_blk"])
+    blocks = written(counts.groupBy(*keys, "_blk").agg(F.sum("_cnt").alias("_total"))
+                     .withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))))
+    groups = blocks.groupBy(*keys).agg(F.sum("_total").alias("n"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_local_end", F.sum("_cnt").over(inside))
+              .join(blocks.drop("_total"), [*keys, "_blk"])
               .withColumn("_end", F.col("_offset") + F.col("_local_end"))
-              .withColumn("_start", F.col("_end") - F.col("_cnt"))
-              .drop("_local_end", "_offset"))
-    cols = [*keys, value, "_cnt", "_blk", "_start", "_end"]
-    block_cols = [*keys, "_blk", "_offset", "_total"]
-    return (rank_whole(small_vc).select(*cols).unionByName(ranked.select(*cols)), groups,
-            whole_blocks.select(*block_cols).unionByName(blocks.select(*block_cols)))
+              .withColumn("_start", F.col("_end") - F.col("_cnt")))
+    return ranked.select(*keys, value, "_cnt", "_blk", "_start", "_end"), groups, blocks
 
 
 def _prob_name(p: float) -> str:
@@ -99,12 +64,11 @@ def _prob_name(p: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, n_blocks: int = DEFAULT_BLOCKS,
-                    one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+                    names: Sequence[str] | None = None, n_blocks: int | None = None) -> DataFrame:
     """Per group: ``n`` and each quantile, interpolating linearly at position p*(n-1)."""
     keys = list(keys)
     names = list(names or [_prob_name(p) for p in probs])
-    ranked, groups, blocks = ranked_values(df, keys, value, n_blocks, one_task_values)
+    ranked, groups, blocks = ranked_values(df, keys, value, n_blocks)
     targets = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1).cast(T.DoubleType())
@@ -169,21 +133,21 @@ def box_from_quartiles(df: DataFrame, keys: Sequence[str], value: str, quartiles
 
 
 def box_summary(df: DataFrame, keys: Sequence[str], value: str, approximate: bool = False,
-                n_blocks: int = DEFAULT_BLOCKS, one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+                n_blocks: int | None = None) -> DataFrame:
     """Box-plot summary per group: n, q1, median, q3, whiskers and number of outliers."""
     names = ["q1", "median", "q3"]
     if approximate:
         quartiles = approx_quantiles(df, keys, value, QUARTILES, names)
     else:
-        quartiles = exact_quantiles(df, keys, value, QUARTILES, names, n_blocks, one_task_values)
+        quartiles = exact_quantiles(df, keys, value, QUARTILES, names, n_blocks)
     return box_from_quartiles(df, keys, value, quartiles)
 
 
 def box_outliers(df: DataFrame, keys: Sequence[str], value: str, row_cols: Sequence[str],
-                 n_blocks: int = DEFAULT_BLOCKS, one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+                 n_blocks: int | None = None) -> DataFrame:
     """Rows whose value lies outside their group's whiskers (exact quartiles)."""
     keys = list(keys)
-    quartiles = exact_quantiles(df, keys, value, QUARTILES, ["q1", "median", "q3"], n_blocks, one_task_values)
+    quartiles = exact_quantiles(df, keys, value, QUARTILES, ["q1", "median", "q3"], n_blocks)
     fenced = _fences(quartiles).select(*keys, "_lo_f", "_hi_f")
     v: Column = F.col(value).cast(T.DoubleType())
     return (attach_small(df.where(F.col(value).isNotNull()), fenced, keys)

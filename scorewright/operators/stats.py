@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorewright.operators.joins import attach_small, checked_small
+from scorewright.operators.joins import attach_small, written
 from scorewright.operators.quantiles import value_counts
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -102,8 +102,8 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
     stats = stats.withColumn("_g0", F.col("_min") - F.lit(float(cut)) * F.col("_h")) \
         .withColumn("_g1", F.col("_max") + F.lit(float(cut)) * F.col("_h")) \
         .withColumn("_gid", F.monotonically_increasing_id())
-    # The summary is pinned (so every group keeps its id) and broadcast after a size check.
-    stats, fits = checked_small(stats)
+    # Written once, so that every group keeps its id.
+    stats = written(stats)
     step = (F.col("_g1") - F.col("_g0")) / F.lit(float(grid_points - 1))
     x = F.when(F.col("i") == grid_points - 1, F.col("_g1")).otherwise(
         F.col("_g0") + F.col("i").cast(T.DoubleType()) * step)
@@ -112,7 +112,7 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
     vc = value_counts(vals, keys, "_v")
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     summary = stats.select(*keys, "_gid", "_h", "_g0", "_g1")
-    contrib = (vc.join(F.broadcast(summary) if fits else summary, keys)
+    contrib = (vc.join(summary, keys)
                .select("_gid", "_v", "_cnt", "_h", "_g0", "_g1",
                        F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i"))
                .withColumn("x", x)

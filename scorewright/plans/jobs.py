@@ -603,18 +603,17 @@ def apply_grade_events(spark: SparkSession, data_dir: str, table_dir: str | None
     """Merge the change feed into the stored cell table; return the current value of every cell.
 
     The stored table (default: below the checkpoint root) starts as the
-    export's cells; each run upserts the event winners into it and publishes
-    a new version.  An event only replaces a cell decided by an older event,
+    export's cells; each run brings it up to the current export, upserts the
+    event winners into it and publishes a new version.  An event only replaces a cell decided by an older event,
     so running again with the same events changes nothing.
     """
     from scorewright.operators import events
     from scorewright.sources import sinks
 
     table_dir = table_dir or _table_dir(spark, "cells", data_dir)
-    if sinks.current_version(spark, table_dir) is None:
-        current = events.initial_cells(tables.read_assignment_grades(spark, data_dir))
-    else:
-        current = sinks.read_current(spark, table_dir)
+    current = events.initial_cells(tables.read_assignment_grades(spark, data_dir))
+    if sinks.current_version(spark, table_dir) is not None:
+        current = events.follow_export(sinks.read_current(spark, table_dir), current)
     merged = events.merge_cells(current, events.cell_winners(tables.read_grade_events(spark, data_dir)))
     path = sinks.publish(merged, table_dir)
     return spark.read.parquet(path).select(*CELL_COLUMNS)

@@ -53,3 +53,15 @@ def test_valid_rows_are_published_beside_the_quarantine(spark, small_dir, scratc
     jobs.quarantine_invalid_rows(spark, small_dir, out_dir=out)
     for name, valid in jobs.valid_inputs(spark, small_dir).items():
         assert sinks.read_current(spark, f"{out}/valid_{name}").count() == valid.count() > 0
+
+
+def test_kept_cells_follow_a_grown_export(spark, small_dir, scratch_dir):
+    early = os.path.join(scratch_dir, "early")
+    tables.read_assignment_grades(spark, small_dir).where("sid < 'h'").write.parquet(f"{early}/assignment_grades.parquet")
+    tables.read_grade_events(spark, small_dir).where("event_id % 2 = 0").write.parquet(f"{early}/grade_events.parquet")
+    kept = os.path.join(scratch_dir, "kept")
+    before = jobs.apply_grade_events(spark, early, table_dir=kept).count()
+    grown = jobs.apply_grade_events(spark, small_dir, table_dir=kept)
+    fresh = jobs.apply_grade_events(spark, small_dir, table_dir=os.path.join(scratch_dir, "fresh"))
+    assert before < grown.count() == fresh.count()
+    assert grown.exceptAll(fresh).count() == 0

@@ -24,10 +24,10 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double, sid string")
 
 
-@pytest.mark.parametrize("one_task_values", [0, 5, 50_000])
-def test_exact_quantiles_match_numpy(values, one_task_values):
+@pytest.mark.parametrize("n_blocks", [1, 4, 64])
+def test_exact_quantiles_match_numpy(values, n_blocks):
     got = {r.g: r for r in quantiles.exact_quantiles(values, ["g"], "v", [0.1, 0.25, 0.5, 0.75, 0.9],
-                                                     n_blocks=4, one_task_values=one_task_values).collect()}
+                                                     n_blocks=n_blocks).collect()}
     for g, vs in GROUPS.items():
         exp = np.percentile(vs, [10, 25, 50, 75, 90])
         row = got[g]
@@ -36,14 +36,20 @@ def test_exact_quantiles_match_numpy(values, one_task_values):
 
 
 def test_block_count_does_not_change_quantiles(values):
-    a = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=1,
-                                                          one_task_values=0).collect()}
-    b = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=64,
-                                                          one_task_values=0).collect()}
+    a = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=1).collect()}
+    b = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5], n_blocks=64).collect()}
     c = {r.g: tuple(r) for r in quantiles.exact_quantiles(values, ["g"], "v", [0.25, 0.5]).collect()}
     assert a == b == c
 
 
+def test_an_extreme_value_leaves_the_blocks_even(spark):
+    rows = spark.range(4000).selectExpr("'g' g", "if(id = 0, 1e12, id / 7.0) v")
+    ranked, _, blocks = quantiles.ranked_values(rows, ["g"], "v", n_blocks=8)
+    assert ranked.count() == 4000 and blocks.count() >= 7 and max(r["_total"] for r in blocks.collect()) < 1000
+    vs = [1e12] + [i / 7 for i in range(1, 4000)]
+    assert quantiles.exact_quantiles(rows, ["g"], "v", [0.5], ["q"]).first().q == pytest.approx(np.percentile(vs, 50))
+
+
 def _box_numpy(vs):
     q1, med, q3 = np.percentile(vs, [25, 50, 75])
     lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
@@ -54,7 +60,7 @@ def _box_numpy(vs):
 
 
 def test_box_summary_and_outliers(values):
-    got = {r.g: r for r in quantiles.box_summary(values, ["g"], "v", n_blocks=3, one_task_values=0).collect()}
+    got = {r.g: r for r in quantiles.box_summary(values, ["g"], "v", n_blocks=3).collect()}
     outliers = quantiles.box_outliers(values, ["g"], "v", ["sid", "v"]).collect()
     for g, vs in GROUPS.items():
         q1, med, q3, wlo, whi, n_out = _box_numpy(vs)
