@@ -72,12 +72,11 @@ class TokenEncoder:
         words = text.split()
         if not self.line_end:
             return b"".join(map(self.words.__getitem__, words))
-        lines = text.split("\n")
-        # More separators than words means runs of white space, fewer means others than these two.
-        if text.count(" ") + len(lines) != len(words):
+        # Runs of white space, and white space of other kinds, are tokens of their own.
+        if text.replace("\n", " ").split(" ") != words:
             return self._whole(text)
         encoded = []
-        for line in lines:
+        for line in text.split("\n"):
             first, *rest = line.split(" ")
             encoded.append(self.words[first] + b"".join(map(self.words_after_blank.__getitem__, rest)))
         return self.line_end.join(encoded)
