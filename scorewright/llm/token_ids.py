@@ -34,16 +34,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordTable(dict):
-    """Ids of words as bytes, each encoded when it is first looked up."""
+    """Ids of words as bytes, each encoded when it is first looked up.
+
+    Both tokenizers merge letters apart from signs, so a word with a sign at
+    its end is put together from the two and takes no room of its own.
+    """
 
     def __init__(self, tokenizer, before: str = ""):
         self.tokenizer, self.before = tokenizer, before
+        self.signs = {sign: self._ids(sign) for sign in ".,;:!?"}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
+        sign = self.signs.get(word[-1:])
+        if sign and word[:-1].isalpha():
+            return self[word[:-1]] + sign
         if len(self) >= TABLE_WORDS:
             self.clear()
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        found = self[word] = self._ids(self.before + word)
         return found
 
 
