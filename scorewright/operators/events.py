@@ -9,7 +9,7 @@ course is collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,24 @@ def apply_events(assignments: DataFrame, events: DataFrame, policy: GradingPolic
     return merge_cells(initial_cells(assignments, policy), cell_winners(events))
 
 
+def cell_history(assignments: DataFrame, events: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every value that a cell has had, with the time from which and until which it stood.
+
+    A cell starts with the export's value, if it has one, since ever; of events
+    recorded at the same time only the one with the largest id stands.  The
+    value that still stands has no end.
+    """
+    standing = event_cells(events).groupBy(*CELL_KEYS, "recorded_at").agg(
+        F.max(F.struct("event_id", "points", "max_points")).alias("_e")).select(
+        *CELL_KEYS, "_e.*", F.col("recorded_at").alias("valid_from"))
+    exported = initial_cells(assignments, policy).select(
+        *CELL_KEYS, F.col("last_event_id").alias("event_id"), "points", "max_points",
+        F.col("last_recorded_at").alias("valid_from"))
+    by_time = Window.partitionBy(*CELL_KEYS).orderBy(F.col("event_id").isNotNull(), "valid_from")
+    return exported.unionByName(standing).withColumn("valid_to", F.lead("valid_from").over(by_time)).select(
+        *CELL_KEYS, "event_id", "points", "max_points", "valid_from", "valid_to")
+
+
 def cells_to_export(cells: DataFrame, assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Export rows with their points and maxima replaced by the current cells.
 

@@ -691,3 +691,40 @@ def quiz_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewright.operators import summary
 
     return summary.quiz_difficulty(_graded_table(spark, data_dir))
+
+
+def instructor_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter shares and mean final score per instructor and term, to compare how instructors grade."""
+    from scorewright.operators import reviews
+
+    return reviews.instructor_grade_summary(_graded_table(spark, data_dir), tables.read_course_offerings(spark, data_dir))
+
+
+def advising_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose exam scores fall far below their homework score, for advising."""
+    from scorewright.operators import reviews
+
+    return reviews.advising_gaps(_graded_table(spark, data_dir))
+
+
+def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's grade point average per term and so far, over all courses."""
+    from scorewright.operators import reviews
+
+    return reviews.student_transcripts(_graded_table(spark, data_dir), tables.read_course_offerings(spark, data_dir))
+
+
+def grade_by_policy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grade every course by its own weights and quiz maxima, and publish the result like ``grade_course`` does."""
+    from scorewright.operators import reviews
+    from scorewright.sources import sinks
+
+    graded = reviews.grade_by_policy(_graded_table(spark, data_dir), tables.read_grading_policies(spark, data_dir))
+    return spark.read.parquet(sinks.publish(graded, out_dir or _table_dir(spark, "graded_by_policy", data_dir)))
+
+
+def grade_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each homework and exam grade has had, and when it stood, so that an appeal can look it up."""
+    from scorewright.operators import events
+
+    return events.cell_history(tables.read_assignment_grades(spark, data_dir), tables.read_grade_events(spark, data_dir))

@@ -623,3 +623,57 @@ QUIZ_DIFFICULTY = GRADED_CTES + "\n" + "\nUNION ALL\n".join(
     f"avg(CASE WHEN quiz_{n} < {m / 2.0} THEN 1.0 ELSE 0.0 END) AS share_below_half, "
     f"avg(quiz_{n} / CAST({m} AS DOUBLE)) AS mean_ratio FROM graded GROUP BY course_id"
     for n, m in zip(range(1, 6), QUIZ_MAX))
+
+INSTRUCTOR_GRADE_SUMMARY = GRADED_CTES + """
+SELECT o.instructor, o.term, count(DISTINCT g.course_id) AS n_courses, count(*) AS n_students, avg(g.final_score) AS mean_final,
+       """ + ", ".join(f"count(*) FILTER (WHERE final_grade = '{x}') / nullif(count(final_grade), 0) AS share_{x.lower()}" for x in "ABCDF") + """
+FROM graded g JOIN (SELECT DISTINCT course_id, instructor, term FROM course_offerings) o ON g.course_id = o.course_id
+GROUP BY o.instructor, o.term"""
+
+ADVISING_GAPS = GRADED_CTES + """
+, m AS (SELECT *, list_avg(list_filter([exam_1_score, exam_2_score, exam_3_score], lambda x: x IS NOT NULL)) AS exam_mean FROM graded)
+SELECT course_id, sid, first_name, last_name, email, section, homework_score, exam_mean,
+       round(homework_score - exam_mean, 6) AS gap
+FROM m WHERE round(homework_score - exam_mean, 6) >= 0.2"""
+
+STUDENT_TRANSCRIPTS = GRADED_CTES + """
+, t AS (SELECT term, min(first_homework_at) AS starts FROM course_offerings GROUP BY term),
+p AS (SELECT g.sid, t.term, t.starts, 4 - (instr('ABCDF', g.final_grade) - 1) AS points
+      FROM graded g JOIN (SELECT DISTINCT course_id, term FROM course_offerings) o ON g.course_id = o.course_id
+      JOIN t ON o.term = t.term WHERE g.final_grade IS NOT NULL),
+s AS (SELECT DISTINCT sid, term, starts FROM p),
+g AS (SELECT s.*, (SELECT count(*) FROM p WHERE p.sid = s.sid AND p.term = s.term) AS n_courses,
+             (SELECT avg(points) FROM p WHERE p.sid = s.sid AND p.term = s.term) AS term_gpa FROM s),
+e AS (SELECT s.sid, s.term, count(*) AS total_courses, avg(p.points) AS total_gpa
+      FROM s JOIN p ON p.sid = s.sid AND (p.starts < s.starts OR p.starts = s.starts AND p.term <= s.term) GROUP BY s.sid, s.term)
+SELECT g.sid, g.term, n_courses, term_gpa, total_courses, total_gpa,
+       term_gpa - lag(term_gpa) OVER (PARTITION BY g.sid ORDER BY g.starts, g.term) AS gpa_change
+FROM g JOIN e ON g.sid = e.sid AND g.term = e.term"""
+
+_OWN_QUIZZES = "list_filter([" + ", ".join(
+    f"{{'g': CAST(quiz_{n} AS DOUBLE), 'm': CAST(quiz_{n}_max_points AS DOUBLE)}}" for n in range(1, 6)) + "], lambda q: q.m > 0)"
+GRADE_BY_POLICY = GRADED_CTES + f"""
+, r AS (SELECT g.*, p.* EXCLUDE (course_id), p.course_id IS NOT NULL AS has_policy, {_OWN_QUIZZES} AS own
+        FROM graded g LEFT JOIN (SELECT DISTINCT * FROM grading_policies) p ON g.course_id = p.course_id),
+q AS (SELECT * REPLACE (CASE WHEN has_policy THEN greatest(
+          list_sum(list_transform(own, lambda x: x.g)) / list_sum(list_transform(own, lambda x: x.m)),
+          list_sum(list_transform(own, lambda x: x.g / x.m)) / len(own)) ELSE quiz_score END AS quiz_score) FROM r),
+f AS (SELECT course_id, sid, has_policy, quiz_score, CASE WHEN has_policy THEN
+        """ + " + ".join(f"CASE WHEN {w} = 0 THEN 0 ELSE {w} * {s} END" for w, s in [
+            *((f"exam_{n}_weight", f"exam_{n}_score") for n in range(1, 4)), ("quiz_weight", "quiz_score"),
+            ("homework_weight", "homework_score")]) + """
+        ELSE final_score END AS final_score FROM q)
+SELECT *, CAST(ceil(final_score * 100) AS BIGINT) AS ceiling_score, """ + _LETTER.format(c="ceil(final_score * 100)") + """ AS final_grade
+FROM f"""
+
+GRADE_CELL_HISTORY = "WITH " + STUDENT_CTES.strip() + f""",
+ec AS ({_EXPORT_CELLS}),
+ev AS (SELECT course_id, lower(sid) AS sid, item, recorded_at, max(event_id) AS event_id
+       FROM grade_events GROUP BY course_id, lower(sid), item, recorded_at),
+h AS (SELECT course_id, sid, item, NULL AS event_id, points, max_points, NULL AS valid_from FROM ec
+      UNION ALL
+      SELECT ev.course_id, ev.sid, ev.item, ev.event_id, e.points, e.max_points, ev.recorded_at
+      FROM ev JOIN (SELECT DISTINCT event_id, points, max_points FROM grade_events) e ON ev.event_id = e.event_id)
+SELECT *, (SELECT min(l.recorded_at) FROM ev l WHERE l.course_id = h.course_id AND l.sid = h.sid AND l.item = h.item
+           AND (h.valid_from IS NULL OR l.recorded_at > h.valid_from)) AS valid_to
+FROM h"""

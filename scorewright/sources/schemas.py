@@ -46,10 +46,16 @@ GRADE_EVENTS = _fields(
     ("max_points", I), ("submitted_at", TS), ("recorded_at", TS),
 )
 
+GRADING_POLICIES = _fields(
+    ("course_id", S), ("exam_1_weight", D), ("exam_2_weight", D), ("exam_3_weight", D), ("quiz_weight", D),
+    ("homework_weight", D), *((f"quiz_{n}_max_points", I) for n in range(1, 6)),
+)
+
 TABLES = {
     "course_offerings": COURSE_OFFERINGS,
     "roster": ROSTER,
     "assignment_grades": ASSIGNMENT_GRADES,
     "quiz_grades": QUIZ_GRADES,
     "grade_events": GRADE_EVENTS,
+    "grading_policies": GRADING_POLICIES,
 }

@@ -43,3 +43,7 @@ def read_grade_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_course_offerings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "course_offerings")
+
+
+def read_grading_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "grading_policies")

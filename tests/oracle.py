@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["course_offerings", "roster", "assignment_grades", "quiz_grades", "grade_events"]
+TABLES = ["course_offerings", "roster", "assignment_grades", "quiz_grades", "grade_events", "grading_policies"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

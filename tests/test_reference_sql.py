@@ -67,6 +67,11 @@ CASES = {
     "grade_distribution_by_term": (jobs.grade_distribution_by_term, sql.GRADE_DISTRIBUTION_BY_TERM),
     "section_gap_report": (jobs.section_gap_report, sql.SECTION_GAP_REPORT),
     "quiz_difficulty": (jobs.quiz_difficulty, sql.QUIZ_DIFFICULTY),
+    "instructor_grade_summary": (jobs.instructor_grade_summary, sql.INSTRUCTOR_GRADE_SUMMARY),
+    "advising_gaps": (jobs.advising_gaps, sql.ADVISING_GAPS),
+    "student_transcripts": (jobs.student_transcripts, sql.STUDENT_TRANSCRIPTS),
+    "grade_by_policy": (jobs.grade_by_policy, sql.GRADE_BY_POLICY),
+    "grade_cell_history": (jobs.grade_cell_history, sql.GRADE_CELL_HISTORY),
     "ingest_grade_events": (streams.ingest_grade_events, sql.INGEST_GRADE_EVENTS),
     "stream_grade_cells": (streams.stream_grade_cells, sql.STREAM_GRADE_CELLS),
     "stream_daily_submissions": (streams.stream_daily_submissions, sql.STREAM_DAILY_SUBMISSIONS),
@@ -78,7 +83,8 @@ ODD_CASES = [
     "combine_students", "grade_course", "letter_grades_stripped_keys", "dropped_students",
     "unmatched_quiz_rows", "duplicate_quiz_grades", "quarantine_invalid_rows", "box_by_grade",
     "box_by_item", "score_histogram", "export_quizzes", "export_assignments", "apply_grade_events",
-    "stream_grade_cells", "completion_rates", "attach_item_constants",
+    "stream_grade_cells", "completion_rates", "attach_item_constants", "instructor_grade_summary",
+    "advising_gaps", "student_transcripts", "grade_by_policy", "grade_cell_history",
 ]
 
 
