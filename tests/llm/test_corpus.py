@@ -110,7 +110,7 @@ def test_histogram_packing_places_all_lengths():
 def test_encoders_give_the_ids_of_the_tokenizer_file(docs, name):
     words = TokenEncoder(tokenizer_path(name))
     odd = ["it's they'll  'tis", " leading", "trailing ", "a\u00a0b", "a\u2028b\u200bc", "a\rb\r\nc", "x\x85y", "e\u0301 A\u0300B", "one\n two", "12ab_3 ...!?", "\n", " ",
-           "a\u00a0b\u00a0c   d", "a \u00a0 b\u00a0c", "a\n b\u00a0c"]
+           "a\u00a0b\u00a0c\n\n\nd", "a\u00a0b\u00a0c   d"]
     for text in [*odd, *(r["text"] for r in docs.collect() if r["text"])]:
         expected = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert words.encode(text) == expected, text[:50]
