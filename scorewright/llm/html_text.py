@@ -3,7 +3,7 @@
 Menus, notices and other site templates recur on many pages of a host.  Every
 element outside a page's article is hashed with all it contains; hashes are
 counted per host over pages with different articles, and elements that recur
-on many of them are removed.  Parts that mark themselves as something else
+on several of them are removed.  Parts that mark themselves as something else
 than the article (navigation, forms, adverts, comments and the like) are
 removed wherever they stand.
 """
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.storage import stored
 
-# An element is template when it recurs on so many pages of its host, and on this share of them.
+# An element is template when it recurs on so many different pages of its host, however many pages that has.
 RECURRING_PAGES = 5
-RECURRING_SHARE = 0.1
 
 # Parts that the pages of each host are dealt into, so that a large host is not one task's work.
 HOST_PARTS = 32
@@ -171,8 +170,8 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
 
 
-def recurring_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES, share: float = RECURRING_SHARE) -> DataFrame:
-    """``host`` and ``subtree`` (hash) of the elements that recur on many of a host's pages.
+def recurring_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -> DataFrame:
+    """``host`` and ``subtree`` (hash) of the elements that recur on different pages of a host.
 
     Pages with the same article count once, so that copies of a page make
     nothing a template.  Pages without a host have no templates.
@@ -183,7 +182,7 @@ def recurring_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES,
             hosts, articles, hashes = [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 article, outer = outer_subtrees(html)
-                for subtree in (None, *outer):  # the row without a subtree counts the page
+                for subtree in outer:
                     hosts.append(host)
                     articles.append(article)
                     hashes.append(subtree)
@@ -192,10 +191,7 @@ def recurring_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES,
 
     found = pages.select(host_of("url").alias("host"), "html").where("host <> ''").mapInArrow(
         subtrees, "host string, article long, subtree long").distinct()
-    counts = stored(found.groupBy("host", "subtree").count(), "html_text")
-    of_host = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    return (counts.where(F.col("subtree").isNotNull() & (F.col("count") >= pages_at_least)).join(of_host, "host")
-            .where(F.col("count") >= share * F.col("pages")).select("host", "subtree"))
+    return stored(found.groupBy("host", "subtree").count().where(F.col("count") >= pages_at_least).select("host", "subtree"), "html_text")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

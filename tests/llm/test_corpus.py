@@ -194,6 +194,12 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in found} == {**{i: f"Story number {i}" for i in range(8)}, 9: "", 10: ""}
 
 
+def test_page_text_drops_the_template_of_a_small_section_of_a_large_host(spark):
+    rows = [(i, f"http://h.example/{i}", f"<div>{'Menu of the section' if i < 6 else f'Own line {i}'}</div><div>Story number {i}</div>") for i in range(80)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story number {i}" if i < 6 else f"Own line {i}\nStory number {i}" for i in range(80)}
+
+
 def test_licences(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT License."), (2, "The driver lost his license in the rain."), (3, None), (4, "")]
     found = {r["doc_id"]: r["licences"] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
