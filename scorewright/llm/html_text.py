@@ -1,10 +1,12 @@
 """The main text of web pages.
 
 Menus, notices and other site templates recur on many pages of a host.  Every
-element outside a page's article is hashed with all it contains; hashes are
-counted per host over pages with different articles, and elements that recur
-on several of them are removed.  Parts that mark themselves as something else
-than the article (navigation, forms, adverts, comments and the like) are
+block element, in a page's article as well as outside, is hashed with all it
+contains; hashes are counted per host over pages with different articles, and
+elements that recur on several of them are removed.  Near copies of an article
+share most of their paragraphs, which makes those no template: the pages must
+differ in the rest of their articles.  Parts that mark themselves as something
+else than the article (navigation, forms, adverts, comments and the like) are
 removed wherever they stand.
 """
 
@@ -12,10 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,12 @@ from scorewright.llm.storage import stored
 
 # An element is template when it recurs on so many different pages of its host, however many pages that has.
 RECURRING_PAGES = 5
-
-# Parts that the pages of each host are dealt into, so that a large host is not one task's work.
-HOST_PARTS = 32
+# Pages on which an element recurs are copies of each other if they share so much of their other sentences, by number and by length.
+COPIES_SHARE = 0.5
+SKETCH_BITS = 16
+# Shorter texts (in bytes) recur by chance in the articles of a large host: answers, headings, cells of tables.
+CHANCE_BYTES = 12
+CHANCE_BYTES_OF_ITEMS = 60
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 ROLES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -39,6 +45,7 @@ LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "button", "selec
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2",
           "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
           "tfoot", "th", "thead", "tr", "ul"} | LEFT_OUT
+ITEMS = {"dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "summary", "td", "th", "tr"}
 # Words in a class, id or role that name a part other than the article.
 OTHER_PARTS = {
     "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -54,8 +61,9 @@ class Element:
     in_article: bool
     parent: int
     begin: int
+    first: int  # of the page's pieces
     end: int = -1
-    children: list = field(default_factory=list)
+    last: int = -1
 
 
 def _names_other_part(attributes: str) -> bool:
@@ -72,14 +80,14 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     Tags left open end with their parent, at the next paragraph or item of
     their kind, or with the page.
     """
-    elements = [Element("", False, False, -1, 0)]
+    elements = [Element("", False, False, -1, 0, 0)]
     pieces: list[tuple[int, str]] = []
     open_ = [0]
     at = 0
 
     def close(index: int, where: int) -> None:
         for i in open_[index:]:
-            elements[i].end = where
+            elements[i].end, elements[i].last = where, len(pieces)
         del open_[index:]
 
     while found := MARKUP.search(html, at):
@@ -110,7 +118,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 break
         parent = elements[open_[-1]]
         left_out = parent.left_out or tag in LEFT_OUT or bool(attributes) and tag not in ("html", "body") and _names_other_part(attributes)
-        elements.append(Element(tag, left_out, parent.in_article or tag in ("article", "main"), open_[-1], found.start()))
+        elements.append(Element(tag, left_out, parent.in_article or tag in ("article", "main"), open_[-1], found.start(), len(pieces)))
         open_.append(len(elements) - 1)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
@@ -126,26 +134,52 @@ def _hash(content: str) -> int:
     return int.from_bytes(blake2b(content.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def outer_subtrees(html: str | None) -> tuple[int, dict[int, int]]:
-    """A hash of the page's article (of the whole page where none is marked), and of each block element outside it.
+def _sketches(texts: list[str], elements: list[Element]) -> list[int]:
+    """For each element, one bit of each of 32 MinHashes of the sentences that stand outside it.
 
-    The second part maps hashes to the elements' numbers; parts that are left
-    out anyway need no hash.
+    In the first 16 all sentences weigh the same, in the others by their length.
+    """
+    sentences, starts, places = [], [], []
+    for i, text in enumerate(texts):
+        if text.strip():
+            places.append(i + 1)
+            starts.append(len(sentences))
+            sentences += text.replace("! ", ". ").replace("? ", ". ").split(". ")
+    least = np.full((len(texts) + 1, 2 * SKETCH_BITS), np.inf)
+    if sentences:
+        digests = b"".join(blake2b(x.strip().encode(), digest_size=4 * SKETCH_BITS).digest() for x in sentences)
+        draws = -np.log((np.frombuffer(digests, "<u4").reshape(-1, SKETCH_BITS) + 1.0) / 2**32)
+        weights = np.array([len(x) + 1 for x in sentences])[:, None]
+        least[places] = np.minimum.reduceat(np.hstack([draws, draws / weights]), starts)
+    before = np.minimum.accumulate(least)
+    after = np.minimum.accumulate(np.roll(least, -1, axis=0)[::-1])[::-1]
+    outside = np.minimum(before[[e.first for e in elements]], after[[e.last for e in elements]])
+    # A middle bit of the fraction: the last ones may differ between processors.
+    return ((outside.view(np.int64) >> 20 & 1) @ (1 << np.arange(2 * SKETCH_BITS))).tolist()
+
+
+def subtrees(html: str | None) -> tuple[int, dict[int, int]]:
+    """A hash of the page's article (of the whole page where none is marked), and the hashes of its block elements.
+
+    Each element's hash comes with a sketch of the rest of the article.  Parts
+    that are left out anyway need no hash, nor do texts in the article that are
+    so short that they recur by chance.
     """
     html = html or ""
     elements, pieces = parse(html)
     marked = any(e.in_article for e in elements)
-    article = "".join(text for i, text in pieces if elements[i].in_article or not marked and not elements[i].left_out)
-    outer = {_hash(html[e.begin : e.end]): i for i, e in enumerate(elements)
-             if i and e.tag in BLOCKS and e.tag not in ("html", "body") and not e.left_out and not e.in_article}
-    return _hash(article), outer
+    texts = [text if elements[i].in_article or not marked and not elements[i].left_out else "" for i, text in pieces]
+    sizes = np.cumsum([0, *(len(text.strip().encode()) for text in texts)])
+    found = [e for e in elements[1:] if e.tag in BLOCKS and e.tag not in ("html", "body") and not e.left_out and (
+        marked and not e.in_article or sizes[e.last] - sizes[e.first] >= (CHANCE_BYTES_OF_ITEMS if e.tag in ITEMS else CHANCE_BYTES))]
+    return _hash("".join(texts)), dict(zip((_hash(html[e.begin : e.end]) for e in found), _sketches(texts, found))) if found else {}
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The article's text: one line per block, white space in it as single blanks, character references decoded.
 
-    Where the page marks an article, only that counts; else all but ``template``
-    (hashes of subtrees) and the parts that are left out everywhere.
+    Where the page marks an article, only that counts; ``template`` (hashes of
+    subtrees) and the parts that are left out everywhere are removed from it.
     """
     html = html or ""
     elements, pieces = parse(html)
@@ -155,7 +189,7 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
         wanted = "main" if any(e.tag == "main" and not e.left_out for e in elements) else ""
     kept = [not wanted] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        removed = e.left_out or bool(template) and not e.in_article and e.tag in BLOCKS and _hash(html[e.begin : e.end]) in template
+        removed = e.left_out or bool(template) and e.tag in BLOCKS and _hash(html[e.begin : e.end]) in template
         kept[i] = not removed and (kept[e.parent] or e.tag == wanted)
         if removed:
             e.left_out = True
@@ -170,28 +204,35 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
 
 
-def recurring_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -> DataFrame:
-    """``host`` and ``subtree`` (hash) of the elements that recur on different pages of a host.
+def template_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -> DataFrame:
+    """``page`` and ``template``: the hashes of the elements on it that recur on different pages of its host.
 
-    Pages with the same article count once, so that copies of a page make
-    nothing a template.  Pages without a host have no templates.
+    ``pages`` has ``page`` (a key), ``url`` and ``html``.  Pages with the same
+    article count once, so that copies of a page make nothing a template.
+    Pages without a host have no templates.
     """
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, articles, hashes = [], [], []
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                article, outer = outer_subtrees(html)
-                for subtree in outer:
-                    hosts.append(host)
-                    articles.append(article)
-                    hashes.append(subtree)
-            yield pa.record_batch({"host": pa.array(hosts, pa.string()), "article": pa.array(articles, pa.int64()),
-                                   "subtree": pa.array(hashes, pa.int64())})
-
-    found = pages.select(host_of("url").alias("host"), "html").where("host <> ''").mapInArrow(
-        subtrees, "host string, article long, subtree long").distinct()
-    return stored(found.groupBy("host", "subtree").count().where(F.col("count") >= pages_at_least).select("host", "subtree"), "html_text")
+            rows = []
+            for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+                article, found = subtrees(html)
+                rows += [(page, _hash(f"{host} {subtree}"), article, subtree, sketch) for subtree, sketch in found.items()]
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["page", "element", "article", "subtree", "sketch"])
+
+    found = stored(pages.select("page", host_of("url").alias("host"), "html").where("host <> ''").mapInArrow(
+        found_in, "page long, element long, article long, subtree long, sketch long"), "html_text")
+    # An element of a host has one key, whatever page it is on.
+    recurring = found.select("element", "article").distinct().groupBy("element").count().where(F.col("count") >= pages_at_least)
+    hits = stored(found.join(recurring.select("element"), "element"), "html_text")
+    # Two copies agree in nearly all bits, two other pages in half of them: a sum over all pairs of n pages gives their mean likeness.
+    n = F.count("*")
+    balances = [F.sum(F.when(F.col("sketch").bitwiseAND(1 << i) == 0, -1).otherwise(1)) for i in range(2 * SKETCH_BITS)]
+    by_number, by_length = ((sum(b * b for b in half) / SKETCH_BITS - n) / (n * (n - 1)) for half in (balances[:SKETCH_BITS], balances[SKETCH_BITS:]))
+    templates = hits.select("element", "article", "sketch").dropDuplicates(["element", "article"]).groupBy("element").agg(
+        F.least(by_number, by_length).alias("alike")).where(F.col("alike") < COPIES_SHARE).select("element")
+    return hits.join(templates, "element").groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -200,15 +241,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Returns one row per input row: ``page_id``, ``url``, ``text`` (empty where
     there is none, as for a null page) and ``n_chars`` (its code points).
     """
-    # A host has as many recurring subtrees as its templates have elements, whatever its number of pages.
-    templates = recurring_subtrees(pages).groupBy("host").agg(F.collect_set("subtree").alias("template")).select(
-        F.col("host").alias("template_host"), "template", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("template_part"))
+    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(h, frozenset(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int").alias("part")
-    joined = pages.select("page_id", "url", "html", host_of("url").alias("host"), part).join(
-        templates, (F.col("host") == F.col("template_host")) & (F.col("part") == F.col("template_part")), "left")
+    joined = keyed.join(template_subtrees(keyed), "page", "left")
     return joined.select("page_id", "url", text_of("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -200,6 +200,16 @@ def test_page_text_drops_the_template_of_a_small_section_of_a_large_host(spark):
     assert found == {i: f"Story number {i}" if i < 6 else f"Own line {i}\nStory number {i}" for i in range(80)}
 
 
+def test_page_text_drops_notices_in_articles_but_keeps_near_copies(spark):
+    notice = "<div class='x7'><p>Join our club today.</p><p>It is free for a month.</p></div>"
+    stories = [(i, f"http://h.example/{i}", f"<article><h1>Story {i}</h1><p>It began in year {i}.</p>{notice}<p>Yes.</p></article>") for i in range(8)]
+    lines = [f"Line {k} of a report that was sent out again and again." for k in range(12)]
+    reports = [[f"Corrected line {i}." if k == i else line for k, line in enumerate(lines)] for i in range(8)]
+    copies = [(10 + i, f"http://copies.example/{i}", f"<article>{''.join(f'<p>{x}</p>' for x in r)}</article>") for i, r in enumerate(reports)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(stories + copies, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}\nIt began in year {i}.\nYes." for i in range(8)} | {10 + i: "\n".join(r) for i, r in enumerate(reports)}
+
+
 def test_licences(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT License."), (2, "The driver lost his license in the rain."), (3, None), (4, "")]
     found = {r["doc_id"]: r["licences"] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
