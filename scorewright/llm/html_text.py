@@ -7,7 +7,7 @@ elements that recur on several of them are removed.  Near copies of an article
 share most of their paragraphs, which makes those no template: the pages must
 differ in the rest of their articles.  Parts that mark themselves as something
 else than the article (navigation, forms, adverts, comments and the like) are
-removed wherever they stand.
+removed wherever they stand, but never an element that holds the article.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ CHANCE_BYTES = 12
 CHANCE_BYTES_OF_ITEMS = 60
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-ROLES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ROLES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -52,26 +53,64 @@ OTHER_PARTS = {
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Those that name such a part also as the last word of a longer name ("reader-comments", but not "has-comments").
+LAST_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "breadcrumbs", "comments", "navbar", "replies"}
+STATES = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 
 
 @dataclass
 class Element:
     tag: str
-    left_out: bool
+    named: int  # see _naming
     in_article: bool
     parent: int
     begin: int
     first: int  # of the page's pieces
     end: int = -1
     last: int = -1
+    left_out: bool = False
 
 
-def _names_other_part(attributes: str) -> bool:
+def _naming(attributes: str, in_article: bool) -> int:
+    """2 if an element's name is that of a part other than the article, 1 if it only has such a word in it, else 0.
+
+    In an article, ids and labels say what a section is about ("search"), so they are no such names.
+    """
+    naming = 0
     for found in ROLES.finditer(attributes):
-        value = re.sub(r"([a-z])([A-Z])", r"\1-\2", next(filter(None, found.groups()), ""))
-        if OTHER_PARTS & set(re.split(r"[^a-z]+", value.lower())):
-            return True
-    return False
+        value = re.sub(r"([a-z])([A-Z])", r"\1-\2", next(filter(None, found.groups()[1:]), "")).lower()
+        if not OTHER_PARTS & set(re.split(r"[^a-z]+", value)):
+            continue
+        naming = 1
+        if found[1].lower() in (("class", "role") if in_article else ("class", "role", "id")):
+            for name in value.split():
+                words = re.findall("[a-z]+", name)
+                if name in OTHER_PARTS or words and words[-1] in LAST_WORDS and words[0] not in STATES:
+                    return 2
+    return naming
+
+
+def _leave_out(elements: list[Element], pieces: list[tuple[int, str]]) -> None:
+    """Mark the elements that are other parts than the article, with all they contain.
+
+    A page without a marked article may have all its text in a form or in an
+    element like "has-sidebar", so one that holds most of the text stays.
+    """
+    other = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        other[i] = other[e.parent] or e.named == 2 or e.tag in LEFT_OUT and e.tag != "form"
+    sizes = [0, *accumulate(0 if other[i] else len(text.strip()) for i, text in pieces)]
+    articles = [i for i, e in enumerate(elements) if e.tag == "article"] or [i for i, e in enumerate(elements) if e.tag == "main"]
+    holding = {0}
+    at = max(articles, key=lambda i: sizes[elements[i].last] - sizes[elements[i].first], default=0)
+    while at:
+        holding.add(at)
+        at = elements[at].parent
+    for i, e in enumerate(elements):
+        if i not in holding:
+            most = not articles and 2 * (sizes[e.last] - sizes[e.first]) > sizes[-1]
+            e.left_out = (elements[e.parent].left_out or e.named == 2 or e.tag in LEFT_OUT and not (e.tag == "form" and most)
+                          or e.named == 1 and not articles and not most)
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -80,7 +119,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     Tags left open end with their parent, at the next paragraph or item of
     their kind, or with the page.
     """
-    elements = [Element("", False, False, -1, 0, 0)]
+    elements = [Element("", 0, False, -1, 0, 0)]
     pieces: list[tuple[int, str]] = []
     open_ = [0]
     at = 0
@@ -117,8 +156,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             if above in BLOCKS and above != "p":
                 break
         parent = elements[open_[-1]]
-        left_out = parent.left_out or tag in LEFT_OUT or bool(attributes) and tag not in ("html", "body") and _names_other_part(attributes)
-        elements.append(Element(tag, left_out, parent.in_article or tag in ("article", "main"), open_[-1], found.start(), len(pieces)))
+        named = _naming(attributes, parent.in_article) if attributes and tag not in ("html", "body") else 0
+        elements.append(Element(tag, named, parent.in_article or tag in ("article", "main"), open_[-1], found.start(), len(pieces)))
         open_.append(len(elements) - 1)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
@@ -127,6 +166,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     if at < len(html):
         pieces.append((open_[-1], html[at:]))
     close(0, len(html))
+    _leave_out(elements, pieces)
     return elements, pieces
 
 
@@ -163,7 +203,7 @@ def subtrees(html: str | None) -> tuple[int, dict[int, int]]:
 
     Each element's hash comes with a sketch of the rest of the article.  Parts
     that are left out anyway need no hash, nor do texts in the article that are
-    so short that they recur by chance.
+    so short that they recur by chance, unless a name marks them as another part.
     """
     html = html or ""
     elements, pieces = parse(html)
@@ -171,7 +211,7 @@ def subtrees(html: str | None) -> tuple[int, dict[int, int]]:
     texts = [text if elements[i].in_article or not marked and not elements[i].left_out else "" for i, text in pieces]
     sizes = np.cumsum([0, *(len(text.strip().encode()) for text in texts)])
     found = [e for e in elements[1:] if e.tag in BLOCKS and e.tag not in ("html", "body") and not e.left_out and (
-        marked and not e.in_article or sizes[e.last] - sizes[e.first] >= (CHANCE_BYTES_OF_ITEMS if e.tag in ITEMS else CHANCE_BYTES))]
+        marked and not e.in_article or sizes[e.last] - sizes[e.first] >= (1 if e.named else CHANCE_BYTES_OF_ITEMS if e.tag in ITEMS else CHANCE_BYTES))]
     return _hash("".join(texts)), dict(zip((_hash(html[e.begin : e.end]) for e in found), _sketches(texts, found))) if found else {}
 
 

@@ -210,6 +210,14 @@ def test_page_text_drops_notices_in_articles_but_keeps_near_copies(spark):
     assert found == {i: f"Story {i}\nIt began in year {i}.\nYes." for i in range(8)} | {10 + i: "\n".join(r) for i, r in enumerate(reports)}
 
 
+def test_page_text_keeps_what_only_has_a_word_of_other_parts_in_its_name():
+    sections = "<section id='related-work'><p>Others</p></section><section id='search-methods' class='wide'><p>Ways</p></section>"
+    other = "<div class='ad'>Buy</div>"
+    assert main_text(f"<div class='layout has-sidebar'><article class='no-comments'><p>Text</p>{sections}{other}</article></div>") == "Text\nOthers\nWays"
+    assert main_text(f"<form><article><p>Text</p></article></form><div id='comments'><article>{'long ' * 9}</article></div>") == "Text"
+    assert main_text(f"<div class='layout has-sidebar'><p>A longer text</p>{other}<div class='site-menu'>Home</div></div>") == "A longer text"
+
+
 def test_licences(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT License."), (2, "The driver lost his license in the rain."), (3, None), (4, "")]
     found = {r["doc_id"]: r["licences"] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
