@@ -157,9 +157,11 @@ def find_licences(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataF
     each) and ``licence`` (the likeliest, or "unknown").
     """
     every = max(1, docs.count() // documents)
-    sample = docs.where(F.pmod(F.xxhash64(F.lit(6), "doc_id", "text"), F.lit(every)) == 0).select("text").limit(2 * documents)
-    ordinary = [p for r in sample.toLocalIterator() for p in (r["text"] or "").split("\n")[:8]]
-    model = fit_licence_model(sorted(ordinary)[: 4 * documents])
+    sample = docs.where(F.pmod(F.xxhash64(F.lit(6), "doc_id", "text"), F.lit(every)) == 0)
+    # By hash, so that paragraphs of every script, first letter and place in a document are among them.
+    paragraphs = sample.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) <> ''").distinct()
+    chosen = paragraphs.orderBy(F.xxhash64("paragraph"), "paragraph").limit(4 * documents)
+    model = fit_licence_model([r["paragraph"] for r in chosen.collect()])
 
     @F.arrow_udf("array<struct<family:string,chance:double>>")
     def scan(texts: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.llm import licences
 from scorewright.llm.boosted_trees import fit_trees
 from scorewright.llm.components import connected_components
 from scorewright.llm.fingerprints import edited, fingerprint, fingerprints, likeness
@@ -222,3 +223,12 @@ def test_licences(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT License."), (2, "The driver lost his license in the rain."), (3, None), (4, "")]
     found = {r["doc_id"]: r["licences"] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: ["mit"], 2: [], 3: [], 4: []}
+
+
+def test_licences_learn_from_paragraphs_of_every_letter_and_place(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(licences, "fit_licence_model", lambda ordinary, fit=licences.fit_licence_model: learned.extend(ordinary) or fit(ordinary))
+    rows = [(i, "\n".join(f"{letter}{i} place {k}" for k, letter in enumerate("ABCDEFGHIJklmnopqrstяж"))) for i in range(10)]
+    find_licences(spark.createDataFrame(rows, "doc_id long, text string"), documents=10)
+    assert len(learned) == 40
+    assert any(p[0] in "яжrst" for p in learned) and any(int(p.split()[-1]) < 8 for p in learned)
