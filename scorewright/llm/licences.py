@@ -85,6 +85,9 @@ def _matrix(paragraphs: list[np.ndarray], known: np.ndarray) -> np.ndarray:
 TEMPLATE_NGRAMS = {family: [ngrams(t) for t in templates] for family, templates in TEMPLATES.items()}
 TEMPLATE_WORDS = {w.lower().strip(".,;:()\"'") for templates in TEMPLATES.values() for t in templates for w in t.replace("-", " ").split()}
 
+PLAIN_WORDS = {"a", "all", "and", "any", "are", "as", "at", "be", "by", "can", "form", "has", "in", "is", "it", "may", "no", "not", "of", "or", "part", "that", "the",
+               "this", "to", "under", "with", "without", "you"}
+
 
 def _closest(grams: np.ndarray, family: str) -> float:
     """The largest share of common n-grams with a template of the family."""
@@ -129,10 +132,10 @@ def fit_licence_model(ordinary: list[str], seed: int = 1) -> LicenceModel:
 
 def licences_in(text: str | None, model: LicenceModel) -> list[tuple[str, float]]:
     """The licence families that a text's paragraphs announce, with the highest chance of each."""
-    paragraphs = [p for p in (text or "").split("\n") if p.strip()]
-    # A long paragraph is also read in its sentences, as a notice may stand among prose.
-    pieces = {s for p in paragraphs for s in ([p] if len(p) < 400 else [p, *(x + "." for x in p.split(". "))])}
-    likely = [ngrams(p) for p in pieces if _may_be_notice(p)]
+    paragraphs = {p for p in (text or "").split("\n") if _may_be_notice(p)}
+    # A paragraph is also read in its sentences, as a notice may stand among prose.
+    sentences = {x.rstrip(".") + "." for p in paragraphs if ". " in p for x in p.split(". ") if _may_be_notice(x)}
+    likely = [ngrams(p) for p in paragraphs | sentences]
     found: dict[str, float] = {}
     if likely:
         for grams, chances in zip(likely, model.chances(likely)):
@@ -143,9 +146,9 @@ def licences_in(text: str | None, model: LicenceModel) -> list[tuple[str, float]
 
 
 def _may_be_notice(paragraph: str) -> bool:
-    """Whether a paragraph has two words of the templates; with fewer no template could confirm it."""
-    words = {w.strip(".,;:()\"'") for w in paragraph.lower().replace("-", " ").split()}
-    return len(words & TEMPLATE_WORDS) >= 2
+    """Whether a text has two words of the templates, one of them more than a plain word; else it is no notice."""
+    words = {w.strip(".,;:()\"'") for w in paragraph.lower().replace("-", " ").split()} & TEMPLATE_WORDS
+    return len(words) >= 2 and not words <= PLAIN_WORDS
 
 
 def find_licences(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:

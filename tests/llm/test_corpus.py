@@ -232,3 +232,10 @@ def test_licences_learn_from_paragraphs_of_every_letter_and_place(spark, monkeyp
     find_licences(spark.createDataFrame(rows, "doc_id long, text string"), documents=10)
     assert len(learned) == 40
     assert any(p[0] in "яжrst" for p in learned) and any(int(p.split()[-1]) < 8 for p in learned)
+
+
+def test_licence_notice_is_found_among_the_prose_of_a_short_paragraph():
+    prose = "The old harbour was rebuilt by fishermen after a stormy winter. Their boats still lie there in summer"
+    model = licences.fit_licence_model([prose] * 20)
+    text = f"{prose}. Released under the MIT License. All rights reserved. {prose}."
+    assert len(text) < 400 and [family for family, _ in licences.licences_in(text, model)] == ["mit", "proprietary"]
