@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.session import checkpoint_root
 
 
 def _towards_smallest(edges: DataFrame, only_larger: bool) -> DataFrame:
-    """Link each neighbour of a node to the node's smallest neighbour."""
-    smallest = F.least(F.min("b").over(Window.partitionBy("a")), F.col("a"))
-    linked = edges.select("a", "b", smallest.alias("m"))
+    """Link each neighbour of a node to the node's smallest neighbour.
+
+    The smallest is found by an aggregation and joined back, so that the
+    neighbours of a node with very many of them need not meet in one task.
+    """
+    smallest = edges.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))
+    linked = edges.join(smallest, "a").select("a", "b", "m")
     if only_larger:
         return linked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
     both = F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b"))))

@@ -18,10 +18,12 @@ from scorewright.llm.mixing import copies_to_take
 from scorewright.llm.near_duplicates import near_duplicates
 from scorewright.llm.packing import pack_documents
 from scorewright.llm.quality import score_quality
+from scorewright.llm.signature_join import linked_documents
 from scorewright.llm.token_files import tokenized_documents
 from scorewright.llm.token_ids import tokenizer_path
 from scorewright.llm.toxicity import grade_toxicity
 from scorewright.llm.vector_search import nearest_vectors
+from scorewright.llm.whitening import leading_components
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 FILES_TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +81,13 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, size and checksum in the token files that this job writes and reads back."""
     return tokenized_documents(table(spark, data_dir, "documents"), tokenizer_path(FILES_TOKENIZER))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of every embedding on the four whitened components of largest spread."""
+    return leading_components(table(spark, data_dir, "embeddings"), 4)
+
+
+def linked_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document (three-word shingles, Jaccard 0.85), found by their signatures."""
+    return linked_documents(table(spark, data_dir, "documents"))

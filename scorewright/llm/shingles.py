@@ -13,7 +13,7 @@ BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 BYTE_VALUES[list(WHITE_SPACE)] = 0
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of ``x`` over the whole word."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -26,21 +26,25 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in order; words are lower-cased runs without ASCII white space."""
-    codes = np.frombuffer((text or "").lower().encode(), np.uint8)
+def word_hashes(text: str | None, ascii_case: bool = False) -> np.ndarray:
+    """One 64-bit hash per word, in order; words are lower-cased runs without ASCII white space.
+
+    With ``ascii_case`` only A to Z are lower-cased.
+    """
+    text = text or ""
+    codes = np.frombuffer(text.encode().lower() if ascii_case else text.lower().encode(), np.uint8)
     values = BYTE_VALUES[codes]
     in_word = values != 0
     starts = np.flatnonzero(in_word & ~np.concatenate(([False], in_word[:-1])))
     if not len(starts):
         return np.empty(0, np.uint64)
     sums = np.add.reduceat(values * _powers(BASE, len(values)), starts)
-    return _mixed(sums * _powers(INVERSE, len(values))[starts])
+    return mixed(sums * _powers(INVERSE, len(values))[starts])
 
 
-def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
+def shingle_set(text: str | None, words: int = 5, ascii_case: bool = False) -> np.ndarray:
     """Sorted distinct hashes of the text's word n-grams; a shorter text is one n-gram, an empty one has none."""
-    hashes = word_hashes(text)
+    hashes = word_hashes(text, ascii_case)
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
@@ -48,12 +52,12 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     combined = np.zeros(n, np.uint64)
     for i, power in enumerate(_powers(BASE, width)):
         combined += hashes[i : i + n] * power
-    return np.unique(_mixed(combined + np.uint64(width)))
+    return np.unique(mixed(combined + np.uint64(width)))
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
     """128 bits that two texts share when their n-gram sets are equal."""
-    return np.array([shingles.sum(dtype=np.uint64), _mixed(shingles * BASE).sum(dtype=np.uint64)], "<u8").tobytes()
+    return np.array([shingles.sum(dtype=np.uint64), mixed(shingles * BASE).sum(dtype=np.uint64)], "<u8").tobytes()
 
 
 class MinHash:
@@ -67,13 +71,17 @@ class MinHash:
         self.masks = draw.integers(0, 2**32, (n, 1), dtype=np.uint32)
         self.weights = _powers(BASE, rows)
 
-    def band_hashes(self, shingles: np.ndarray) -> np.ndarray:
+    def minima(self, shingles: np.ndarray) -> np.ndarray:
         low = (shingles >> np.uint64(32)).astype(np.uint32)
         minima = np.full(self.bands * self.rows, 2**32 - 1, np.uint32)
         for i in range(0, len(low), 2048):
             minima = np.minimum(minima, ((low[i : i + 2048] ^ self.masks) * self.factors).min(axis=1))
+        return minima
+
+    def band_hashes(self, shingles: np.ndarray) -> np.ndarray:
+        minima = self.minima(shingles)
         sums = (minima.reshape(self.bands, self.rows) * self.weights).sum(axis=1, dtype=np.uint64)
-        return _mixed(sums + np.arange(self.bands, dtype=np.uint64) * BASE).view(np.int64)
+        return mixed(sums + np.arange(self.bands, dtype=np.uint64) * BASE).view(np.int64)
 
 
 def bands_for(similarity: float, recall: float, rows: int = 8) -> int:
