@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.components import connected_components
-from scorewright.llm.shingles import BASE, MinHash, mixed, set_digest, shingle_set
+from scorewright.llm.shingles import BASE, MinHash, _mixed, set_digest, shingle_set
 from scorewright.llm.storage import stored
 
 MINIMA = 64
@@ -55,7 +55,7 @@ class SignatureIndex:
         # With one error more than allowed in every chunk, a pair would be too far apart.
         chunks = min(self.distance // (CHUNK_ERRORS + 1) + 1, MINIMA // (CHUNK_ERRORS + 1))
         kept = [np.setdiff1d(chunk, gone) for chunk in np.array_split(np.arange(MINIMA), chunks) for gone in combinations(chunk, CHUNK_ERRORS)]
-        factors = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64) * BASE) | np.uint64(1)
+        factors = _mixed(np.arange(1, MINIMA + 1, dtype=np.uint64) * BASE) | np.uint64(1)
         self.weights = np.zeros((MINIMA, len(kept)), np.uint64)
         for key, places in enumerate(kept):
             self.weights[places, key] = factors[places]
@@ -66,7 +66,7 @@ class SignatureIndex:
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """One row of keys per signature; keys of different chunks or places never agree by design."""
         own = np.arange(self.weights.shape[1], dtype=np.uint64) * BASE
-        return mixed(signatures.astype(np.uint64) @ self.weights + own).view(np.int64)
+        return _mixed(signatures.astype(np.uint64) @ self.weights + own).view(np.int64)
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
