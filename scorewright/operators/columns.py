@@ -46,8 +46,8 @@ def paired_items(df: DataFrame, kind: str = "homework") -> list[tuple[str, str]]
     ``homework_1``'s; a points column without its maximum (or the reverse)
     is an error.
     """
-    points = {int(m.group(1)): c for c in df.columns if (m := re.fullmatch(rf"{kind}_(\d+)", c))}
-    maxima = {int(m.group(1)): c for c in df.columns if (m := re.fullmatch(rf"{kind}_(\d+)_max_points", c))}
+    points, maxima = ({int(c.split("_")[1]): c for c in select_column_family(df, rf"{kind}_\d+{end}").columns}
+                      for end in ("", "_max_points"))
     if set(points) != set(maxima):
         raise ValueError(f"{kind} points {sorted(points)} and maxima {sorted(maxima)} do not pair up")
     if not points:
@@ -55,26 +55,7 @@ def paired_items(df: DataFrame, kind: str = "homework") -> list[tuple[str, str]]
     return [(points[n], maxima[n]) for n in sorted(points)]
 
 
-def rename_project(df: DataFrame, mapping: Mapping[str, str], keep_others: bool = False) -> DataFrame:
-    """Rename columns by ``mapping``; other columns are kept only with ``keep_others``."""
-    cols = [F.col(f"`{old}`").alias(new) for old, new in mapping.items()]
-    if keep_others:
-        cols += [F.col(f"`{c}`") for c in df.columns if c not in mapping]
-    return df.select(*cols)
-
-
-def zero_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Set null to 0 in the given columns only (the filled values stay in the output)."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in cols})
-
-
 def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     """Set null (and NaN) to ``value`` in every numeric column; strings are untouched."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     return df.fillna(value, subset=numeric)
-
-
-def total_max_points(catalog: DataFrame, kind: str = "quiz") -> DataFrame:
-    """Sum of the maxima of one item kind per course, as a table (no value reaches the driver)."""
-    return catalog.where(F.col("kind") == kind).groupBy("course_id") \
-        .agg(F.sum("max_points").cast(T.LongType()).alias("total_max_points"))

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from scorewright.functions.keys import (
     checked_quiz_number,
     lower_key,
-    strip_whitespace,
     tolerant_name,
     upper_key,
 )
@@ -107,13 +106,14 @@ def roster_students(roster: DataFrame) -> DataFrame:
 
 
 def export_students(assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
-                    tolerant: bool = False) -> DataFrame:
+                    tolerant: bool = False, latest: tuple[str, ...] = ()) -> DataFrame:
     """One export row per (course, sid): exact repeats collapse, sid is lower-cased.
 
     When a student has differing rows, the first in ascending order of names,
     then points and maxima (nulls first) is kept, so reruns agree.  This is
     one aggregation: the minimum of a struct of the row's values, which
     collapses copies map-side and needs a single shuffle on the student key.
+    ``latest`` names further columns, of which the largest value is kept.
     """
     if tolerant:
         sid = lower_key("sid")
@@ -122,9 +122,10 @@ def export_students(assignments: DataFrame, policy: GradingPolicy = DEFAULT_POLI
         sid, first, last = F.lower("sid"), F.col("first_name"), F.col("last_name")
     values = assignment_columns(policy)
     rows = assignments.select(
-        "course_id", sid.alias("sid"), first.alias("first_name"), last.alias("last_name"), *values)
-    picked = rows.groupBy("course_id", "sid").agg(F.min(F.struct("first_name", "last_name", *values)).alias("_r"))
-    return picked.select("course_id", "sid", *[F.col(f"_r.{c}").alias(c) for c in ["first_name", "last_name", *values]])
+        "course_id", sid.alias("sid"), first.alias("first_name"), last.alias("last_name"), *values, *latest)
+    picked = rows.groupBy("course_id", "sid").agg(
+        F.min(F.struct("first_name", "last_name", *values)).alias("_r"), *(F.max(c).alias(c) for c in latest))
+    return picked.select("course_id", "sid", *[F.col(f"_r.{c}").alias(c) for c in ["first_name", "last_name", *values]], *latest)
 
 
 def join_roster_export(students: DataFrame, export: DataFrame) -> DataFrame:
@@ -157,16 +158,6 @@ def combine_students(roster: DataFrame, assignments: DataFrame, quizzes: DataFra
     return fill_numeric_nulls(combined.select(*cols))
 
 
-def normalize_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Lower-case the given key columns."""
-    return df.withColumns({c: F.lower(c) for c in cols})
-
-
-def strip_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove all white space from the given key columns."""
-    return df.withColumns({c: strip_whitespace(c) for c in cols})
-
-
 def student_lookup(df: DataFrame, sid: str, key: str = "sid") -> DataFrame:
     """Rows whose key equals ``sid`` exactly (case and spaces matter)."""
     return df.where(F.col(key) == F.lit(sid))

@@ -20,7 +20,6 @@ from scorewright.operators.combine import (
     quiz_rows,
     roster_students,
 )
-from scorewright.functions.keys import lower_key
 from scorewright.operators.scoring import score_all
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -89,8 +88,3 @@ def stage_counts(stages: list[Stage]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def normalized_roster_keys(roster: DataFrame) -> DataFrame:
-    """Roster login per row in join form (white space removed, lower case)."""
-    return roster.select("course_id", lower_key("netid").alias("netid"))

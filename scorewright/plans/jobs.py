@@ -486,41 +486,38 @@ def _export_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
 
 
 def export_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a clean roster file per course; return what was written, read back."""
+    """Write a clean ``roster.csv`` per course; return what was written, read back."""
     from scorewright.operators import export
     from scorewright.sources import csv_files
 
     clean = export.clean_roster(tables.read_roster(spark, data_dir))
-    path = csv_files.write_course_csv(clean, f"{_export_dir(spark, data_dir, out_dir)}/roster",
-                                      export.ROSTER_HEADERS, sort_cols=["id"])
-    back = csv_files.read_roster_csv(spark, path)
-    return back.select("course_id", "id", "name", "netid", "email_address", "section")
+    folder = csv_files.write_course_csv(clean, _export_dir(spark, data_dir, out_dir), export.ROSTER_HEADERS,
+                                        csv_files.ROSTER_FILE, sort_cols=["id"])
+    return csv_files.read_roster_csv(spark, f"{folder}/*/{csv_files.ROSTER_FILE}")
 
 
 def export_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the homework/exam export per course, rows by first name; return rows with positions."""
+    """Write ``hw_exam_grades.csv`` per course, rows by first name; return rows with positions."""
     from scorewright.operators import export
     from scorewright.sources import csv_files
 
     rows = export.sorted_export(tables.read_assignment_grades(spark, data_dir))
-    csv_files.write_course_csv(rows, f"{_export_dir(spark, data_dir, out_dir)}/assignments",
-                               export.assignment_headers(), sort_cols=["position"])
+    csv_files.write_course_csv(rows, _export_dir(spark, data_dir, out_dir), export.assignment_headers(),
+                               csv_files.EXPORT_FILE, sort_cols=["position"])
     return rows
 
 
 def export_quizzes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one quiz_<n>_grades.csv per course and quiz; return the rows written, read back."""
+    """Write one ``quiz_<n>_grades.csv`` per course and quiz; return the rows written, read back."""
     from scorewright.functions.keys import quiz_number
     from scorewright.operators import export
     from scorewright.sources import csv_files
 
-    rows = export.quiz_export_rows(tables.read_quiz_grades(spark, data_dir)) \
-        .withColumn("source_file", csv_files.quiz_file_name(F.col("quiz_no")))
-    path = csv_files.write_course_csv(rows, f"{_export_dir(spark, data_dir, out_dir)}/quizzes",
-                                      export.QUIZ_HEADERS, extra_keys=["source_file"])
-    back = csv_files.read_quiz_csv(spark, path)
-    return back.select("course_id", quiz_number("source_file").alias("quiz_no"),
-                       "last_name", "first_name", "email", "grade")
+    rows = export.quiz_export_rows(tables.read_quiz_grades(spark, data_dir))
+    folder = csv_files.write_course_csv(rows, _export_dir(spark, data_dir, out_dir), export.QUIZ_HEADERS,
+                                        csv_files.quiz_file_name(F.col("quiz_no")))
+    return csv_files.read_quiz_csv(spark, f"{folder}/*/quiz_*_grades.csv").select(
+        "course_id", quiz_number("source_file").alias("quiz_no"), "last_name", "first_name", "email", "grade")
 
 
 def override_cells(spark: SparkSession, data_dir: str, course_id: str | None = None,
@@ -560,38 +557,31 @@ def shuffled_quiz_export(spark: SparkSession, data_dir: str, seed: int = 11111)
 
 
 def export_course_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write roster, homework/exam and quiz files for every course; count the rows in each file.
+    """Write every course's folder (roster, homework/exam export and quiz files); count the rows in each file.
 
     The files are read back through the same CSV readers a grading run uses,
     so the counts also prove the written layout loads again.
     """
-    from scorewright.functions.keys import quiz_number
     from scorewright.operators import export
     from scorewright.sources import csv_files
-
-    base = _export_dir(spark, data_dir, out_dir)
-    roster_path = csv_files.write_course_csv(
-        export.clean_roster(tables.read_roster(spark, data_dir)), f"{base}/roster",
-        export.ROSTER_HEADERS, sort_cols=["id"])
-    rows = export.sorted_export(tables.read_assignment_grades(spark, data_dir))
-    hw_path = csv_files.write_course_csv(rows, f"{base}/assignments", export.assignment_headers(),
-                                         sort_cols=["position"])
-    quiz = export.shuffled_quiz_rows(tables.read_quiz_grades(spark, data_dir)) \
-        .withColumn("source_file", csv_files.quiz_file_name(F.col("quiz_no")))
-    quiz_path = csv_files.write_course_csv(quiz, f"{base}/quizzes", export.QUIZ_HEADERS,
-                                           extra_keys=["source_file"], sort_cols=["position"])
-    counts = [
-        csv_files.read_roster_csv(spark, roster_path).groupBy("course_id")
-        .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("file", F.lit("roster.csv")),
-        csv_files.read_assignments_csv(spark, hw_path).groupBy("course_id")
-        .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("file", F.lit("hw_exam_grades.csv")),
-        csv_files.read_quiz_csv(spark, quiz_path).where(quiz_number("source_file").isNotNull())
-        .groupBy("course_id", F.col("source_file").alias("file")).agg(F.count(F.lit(1)).alias("n_rows")),
+    from scorewright.sources.sinks import new_version_name
+
+    folder = f"{_export_dir(spark, data_dir, out_dir).rstrip('/')}/{new_version_name()}"
+    quizzes = export.shuffled_quiz_rows(tables.read_quiz_grades(spark, data_dir))
+    csv_files.write_course_files(export.clean_roster(tables.read_roster(spark, data_dir)), folder,
+                                 export.ROSTER_HEADERS, csv_files.ROSTER_FILE, sort_cols=["id"])
+    csv_files.write_course_files(export.sorted_export(tables.read_assignment_grades(spark, data_dir)), folder,
+                                 export.assignment_headers(), csv_files.EXPORT_FILE, sort_cols=["position"])
+    csv_files.write_course_files(quizzes, folder, export.QUIZ_HEADERS, csv_files.quiz_file_name(F.col("quiz_no")),
+                                 sort_cols=["position"])
+    back = [
+        csv_files.read_roster_csv(spark, f"{folder}/*/{csv_files.ROSTER_FILE}")
+        .select("course_id", F.lit(csv_files.ROSTER_FILE).alias("file")),
+        csv_files.read_assignments_csv(spark, f"{folder}/*/{csv_files.EXPORT_FILE}")
+        .select("course_id", F.lit(csv_files.EXPORT_FILE).alias("file")),
+        csv_files.read_quiz_csv(spark, f"{folder}/*/quiz_*_grades.csv").select("course_id", F.col("source_file").alias("file")),
     ]
-    out = counts[0].select("course_id", "file", "n_rows")
-    for c in counts[1:]:
-        out = out.unionByName(c.select("course_id", "file", "n_rows"))
-    return out
+    return back[0].union(back[1]).union(back[2]).groupBy("course_id", "file").agg(F.count("*").alias("n_rows"))
 
 
 # ---------------------------------------------------------------- change feed (batch)
@@ -652,21 +642,27 @@ def letter_changes_after_events(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- grading from files
 
-def grade_course_files(spark: SparkSession, roster_path: str, assignments_path: str,
-                       quizzes_path: str) -> DataFrame:
-    """Grade from course files in the source layout (CSV with headers).
+def grade_course_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade course folders that all have the policy's items, keeping every column of the graded table.
 
-    Each path may be one file or a folder of ``course_id=<id>`` folders; quiz
-    files are ``quiz_<n>_grades.csv`` (or ``source_file=quiz_<n>_grades.csv``
-    folders).  Schemas are declared and headers checked, so a file with
-    reordered columns fails instead of being misread.
+    ``folder`` holds one folder per course (see ``scorewright.sources.csv_files``).
+    Schemas are declared and headers checked, so a file with reordered columns
+    fails instead of being misread.
     """
     from scorewright.sources import csv_files
 
-    roster = csv_files.read_roster_csv(spark, roster_path)
-    export = csv_files.read_assignments_csv(spark, assignments_path)
-    quizzes = csv_files.read_quiz_csv(spark, quizzes_path)
-    return grading.grade_course(roster, export, quizzes)
+    return grading.grade_course(csv_files.read_roster_csv(spark, f"{folder}/*/{csv_files.ROSTER_FILE}"),
+                                csv_files.read_assignments_csv(spark, f"{folder}/*/{csv_files.EXPORT_FILE}"),
+                                csv_files.read_quiz_csv(spark, f"{folder}/*/quiz_*_grades.csv"))
+
+
+def grade_plain_folders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Grade course folders as they come from a grading system, with any number of homeworks; publish the graded table."""
+    from scorewright.plans.course_folders import grade_folders
+    from scorewright.sources import sinks
+
+    path = sinks.publish(grade_folders(spark, folder.rstrip("/")), out_dir or _table_dir(spark, "graded_folders", folder))
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- course reviews

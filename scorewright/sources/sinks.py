@@ -68,19 +68,3 @@ def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def write_csv_per_course(df: DataFrame, out_dir: str, header_names: dict[str, str],
-                         extra_partition: list[str] | None = None) -> str:
-    """Write one CSV part per course (and per extra key) with the given header names.
-
-    Rows are hash-partitioned by the partition keys first, so each course's
-    rows land in one writer task and one file; every course is written in
-    parallel with the others.  Returns the folder written.
-    """
-    keys = ["course_id", *(extra_partition or [])]
-    renamed = df.select(*keys, *[F.col(c).alias(h) for c, h in header_names.items()])
-    path = f"{out_dir.rstrip('/')}/{new_version_name()}"
-    (renamed.repartition(*keys).write.mode("errorifexists")
-     .partitionBy(*keys).option("header", "true").csv(path))
-    return path

@@ -41,15 +41,6 @@ def test_fills(spark):
     df = spark.createDataFrame([(None, None, "x", float("nan"))], "a int, b double, s string, c double")
     filled = columns.fill_numeric_nulls(df).first()
     assert (filled.a, filled.b, filled.s, filled.c) == (0, 0.0, "x", 0.0)
-    only_a = columns.zero_missing(df, ["a"]).first()
-    assert only_a.a == 0 and only_a.b is None
-
-
-def test_total_max_points(spark, small_dir):
-    from scorewright.plans import jobs
-
-    totals = columns.total_max_points(jobs.item_catalog(spark, small_dir)).collect()
-    assert totals and all(r.total_max_points == 69 for r in totals)
 
 
 def test_csv_sink_and_read_back(spark, scratch_dir):

@@ -47,14 +47,12 @@ def test_derive_identity_rules(spark):
 
 def test_assignment_csv_round_trip(spark, small_dir, scratch_dir):
     rows = tables.read_assignment_grades(spark, small_dir)
-    path = csv_files.write_course_csv(rows, scratch_dir, export.assignment_headers())
-    back = csv_files.read_assignments_csv(spark, path)
+    path = csv_files.write_course_csv(rows, scratch_dir, export.assignment_headers(), "hw_exam_grades.csv")
+    back = csv_files.read_assignments_csv(spark, f"{path}/*/hw_exam_grades.csv")
     cols = ["course_id", *export.assignment_export_columns()]
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, rows.select(*cols).collect()), key=repr)
-    one_course = [d for d in os.listdir(path) if d.startswith("course_id=")][0]
-    files = [f for f in os.listdir(os.path.join(path, one_course)) if f.endswith(".csv")]
-    assert len(files) == 1
+    assert set(os.listdir(path)) == {r.course_id for r in rows.select("course_id").distinct().collect()}
 
 
 def test_points_written_as_decimals_are_kept(spark, scratch_dir):
@@ -82,7 +80,30 @@ def test_quiz_file_with_reordered_columns_fails(spark, scratch_dir):
 def test_quiz_files_round_trip(spark, small_dir, scratch_dir):
     out = jobs.export_quizzes(spark, small_dir, out_dir=scratch_dir)
     direct = export.quiz_export_rows(tables.read_quiz_grades(spark, small_dir))
-    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+    rows = sorted(map(tuple, direct.collect()), key=repr)
+    assert sorted(map(tuple, out.collect()), key=repr) == rows
+    version = os.path.join(scratch_dir, os.listdir(scratch_dir)[0])
+    files = {(course, f) for course in os.listdir(version) for f in os.listdir(os.path.join(version, course)) if not f.startswith(".")}
+    assert files == {(r[0], f"quiz_{r[1]}_grades.csv") for r in rows}
+
+
+def test_exported_course_folders_hold_files_of_their_own_names(spark, small_dir, scratch_dir):
+    counts = jobs.export_course_files(spark, small_dir, out_dir=scratch_dir).collect()
+    version = os.path.join(scratch_dir, os.listdir(scratch_dir)[0])
+    for r in counts:
+        assert os.path.isfile(os.path.join(version, r.course_id, r.file)) and r.n_rows > 0
+    assert {r.file for r in counts} == {"roster.csv", "hw_exam_grades.csv", *(f"quiz_{n}_grades.csv" for n in range(1, 6))}
+
+
+def test_odd_course_names_survive_the_file_system(spark, scratch_dir):
+    rows = spark.createDataFrame([("A:B 1+1=2%", "x"), ("Ünï", "y")], "course_id string, first_name string") \
+        .selectExpr("course_id", "first_name last_name", "first_name", "'e' email", "1 grade")
+    path = csv_files.write_course_csv(rows, scratch_dir, export.QUIZ_HEADERS, "quiz_1_grades.csv")
+    back = csv_files.read_quiz_csv(spark, f"{path}/*/quiz_1_grades.csv")
+    assert {(r.course_id, r.last_name, r.source_file) for r in back.collect()} == {
+        ("A:B 1+1=2%", "x", "quiz_1_grades.csv"), ("Ünï", "y", "quiz_1_grades.csv")}
+    with pytest.raises(FileExistsError):
+        csv_files.write_course_files(rows, path, export.QUIZ_HEADERS, "quiz_1_grades.csv")
 
 
 def test_override_cells_changes_only_one_student(spark, small_dir):
