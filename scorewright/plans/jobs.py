@@ -724,3 +724,26 @@ def grade_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorewright.operators import events
 
     return events.cell_history(tables.read_assignment_grades(spark, data_dir), tables.read_grade_events(spark, data_dir))
+
+
+def early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final score and letter to expect for each student of the current term, as known at the first exam."""
+    from scorewright.plans import early_warning as warning
+
+    return warning.early_warning(tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
+                                 tables.read_quiz_grades(spark, data_dir), tables.read_course_offerings(spark, data_dir))
+
+
+def repair_quiz_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Students whose quiz rows carry another name than the export; publish the quiz table with those rows corrected.
+
+    The corrected table is the current version of ``<out_dir>/quiz_grades``.
+    """
+    from scorewright.operators import quiz_names
+    from scorewright.sources import sinks
+
+    quizzes = tables.read_quiz_grades(spark, data_dir)
+    students = quiz_names.known_students(tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir))
+    out = out_dir or _table_dir(spark, "repaired", data_dir)
+    sinks.publish(quiz_names.corrected_quizzes(students, quizzes), f"{out.rstrip('/')}/quiz_grades")
+    return quiz_names.misnamed_students(students, quizzes)
