@@ -9,8 +9,10 @@ partial aggregation, so a large course never lands whole in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,15 +80,44 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int = 20) ->
         .select(*keys, "bin", "bin_lo", "bin_hi", F.coalesce("n", F.lit(0)).cast(T.LongType()).alias("n"))
 
 
+# Rows whose vectors are held at once.
+VECTOR_ROWS = 2048
+
+
+def sums_by_group(rows: DataFrame, spread_by: str, vectors: Callable[[pa.RecordBatch], np.ndarray], names: Sequence[str],
+                  size: int) -> DataFrame:
+    """Sums of long vectors per group ``_gid``: one row per group and place ``i``, with a column per name.
+
+    ``vectors`` turns rows into an array (row, name, place).  Groups lie
+    together in range partitions, so that a task adds up almost all of a
+    small group's vectors at once and returns one vector for it; large groups are
+    spread over many tasks by ``spread_by``.
+    """
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, VECTOR_ROWS) for k in range(0, batch.num_rows, VECTOR_ROWS)):
+                groups = part.column("_gid").to_numpy()
+                starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+                sums = np.add.reduceat(vectors(part), starts, axis=0)
+                offsets = np.arange(len(starts) + 1, dtype=np.int32) * size
+                yield pa.record_batch({"_gid": groups[starts], **{
+                    name: pa.ListArray.from_arrays(offsets, np.ascontiguousarray(sums[:, k]).ravel()) for k, name in enumerate(names)}})
+
+    schema = ", ".join(["_gid long", *(f"{name} array<double>" for name in names)])
+    parts = rows.repartitionByRange("_gid", spread_by).sortWithinPartitions("_gid").mapInArrow(added, schema)
+    places = parts.select("_gid", F.posexplode(F.arrays_zip(*names)).alias("i", "at"))
+    return places.groupBy("_gid", "i").agg(*(F.sum(f"at.{name}").alias(name) for name in names))
+
+
 def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points: int = 200,
                    cut: float = 0.0) -> DataFrame:
     """Gaussian kernel density per group on an even grid (Scott's bandwidth).
 
     ``h = stddev_samp * n^(-1/5)``; the grid runs from ``min - cut*h`` to
     ``max + cut*h``.  Groups with fewer than two values or a single distinct
-    value give no rows.  The cost is (distinct values) x (grid points): every
-    distinct value contributes to each grid point with its multiplicity, and
-    the sums are partially aggregated before the shuffle.
+    value give no rows.  Every distinct value adds a vector of kernels over the
+    grid, times its multiplicity (see ``sums_by_group``).
 
     Returns keys, ``i``, ``x``, ``density`` and the group's ``_n``, ``_min``,
     ``_max`` (for callers that rescale).
@@ -104,26 +135,21 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
         .withColumn("_gid", F.monotonically_increasing_id())
     # Written once, so that every group keeps its id.
     stats = written(stats)
+
+    def kernels(rows: pa.RecordBatch) -> np.ndarray:
+        v, n, h, g0, g1 = (rows.column(c).to_numpy()[:, None] for c in ("_v", "_cnt", "_h", "_g0", "_g1"))
+        x = g0 + np.arange(grid_points) * ((g1 - g0) / (grid_points - 1))
+        x[:, -1:] = g1
+        return (n * np.exp(-0.5 * ((x - v) / h) ** 2))[:, None, :]
+
+    counted = value_counts(vals, keys, "_v").join(stats.select(*keys, "_gid", "_h", "_g0", "_g1"), keys).drop(*keys)
+    sums = sums_by_group(counted, "_v", kernels, ["_s"], grid_points)
     step = (F.col("_g1") - F.col("_g0")) / F.lit(float(grid_points - 1))
     x = F.when(F.col("i") == grid_points - 1, F.col("_g1")).otherwise(
         F.col("_g0") + F.col("i").cast(T.DoubleType()) * step)
-    # One numeric key per (group, grid point) keeps the partial aggregation cheap.
-    point_key = F.col("_gid") * F.lit(grid_points) + F.col("i")
-    vc = value_counts(vals, keys, "_v")
-    z = (F.col("x") - F.col("_v")) / F.col("_h")
-    summary = stats.select(*keys, "_gid", "_h", "_g0", "_g1")
-    contrib = (vc.join(summary, keys)
-               .select("_gid", "_v", "_cnt", "_h", "_g0", "_g1",
-                       F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i"))
-               .withColumn("x", x)
-               .select(point_key.alias("_pk"), (F.col("_cnt") * F.exp(-0.5 * z * z)).alias("_k")))
-    sums = contrib.groupBy("_pk").agg(F.sum("_k").alias("_s"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
-    grid = stats.select(*keys, "_gid", "_n", "_min", "_max", "_h", "_g0", "_g1",
-                        F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i")) \
-        .withColumn("x", x).withColumn("_pk", point_key)
-    return grid.join(sums, "_pk").select(
-        *keys, F.col("i").cast(T.IntegerType()).alias("i"), "x", (F.col("_s") / norm).alias("density"),
+    return sums.join(stats, "_gid").select(
+        *keys, F.col("i").cast(T.IntegerType()).alias("i"), x.alias("x"), (F.col("_s") / norm).alias("density"),
         "_n", "_min", "_max")
 
 
@@ -173,18 +199,18 @@ def _poisson1_cdf(k_max: int = 16) -> list[float]:
     return out
 
 
-def poisson1_weight(seed: int, replicate, key) -> "F.Column":
-    """Poisson(1) resampling weight drawn from a hash of seed, replicate and row key.
+def poisson1_weights(row_hashes: np.ndarray, replicates: int) -> np.ndarray:
+    """Poisson(1) resampling weights (row, replicate), drawn from a hash of each row and the replicate's number.
 
     Independent across rows and replicates, and the same on every rerun, so
     the bootstrap is reproducible and needs no shuffle of the rows.
     """
-    h = F.xxhash64(F.lit(seed), replicate, key)
-    u = (F.pmod(h, F.lit(1 << 53)).cast(T.DoubleType()) + F.lit(0.5)) / F.lit(float(1 << 53))
-    w = F.lit(0)
-    for c in _poisson1_cdf():
-        w = w + F.when(u > F.lit(c), 1).otherwise(0)
-    return w
+    step = np.uint64(0x9E3779B97F4A7C15)
+    mixed = row_hashes.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * step
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    uniform = ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+    return np.searchsorted(_poisson1_cdf(), uniform).astype(np.float64)
 
 
 def bootstrap_fit_band(df: DataFrame, keys: Sequence[str], x: str, y: str, row_key: str,
@@ -193,40 +219,49 @@ def bootstrap_fit_band(df: DataFrame, keys: Sequence[str], x: str, y: str, row_k
     """Bootstrap confidence band of the least-squares line at ``points`` x values per group.
 
     Each replicate reweights rows with Poisson(1) weights (the Poisson
-    bootstrap), so replicates are computed from weighted sums in one
-    aggregation: rows x replicates are generated inside the task and
-    partially aggregated at once.  The band is the ``(1-level)/2`` and
-    ``(1+level)/2`` percentiles of the replicate lines at each x, beside
-    the fitted line itself.
+    bootstrap).  A row adds its weighted moments to vectors over all replicates
+    (see ``sums_by_group``), so that every replicate's line comes from five
+    sums.  The band is the ``(1-level)/2`` and ``(1+level)/2`` percentiles of
+    the replicate lines at each x, beside the fitted line itself.
     """
     keys = list(keys)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
         .select(*keys, F.col(x).cast(T.DoubleType()).alias("_x"), F.col(y).cast(T.DoubleType()).alias("_y"),
-                F.col(row_key).cast(T.StringType()).alias("_key"))
-    reps = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_rep")) \
-        .withColumn("_w", poisson1_weight(seed, F.col("_rep"), F.col("_key")).cast(T.DoubleType()))
-    sums = reps.groupBy(*keys, "_rep").agg(
-        F.sum("_w").alias("_sw"), F.sum(F.col("_w") * F.col("_x")).alias("_swx"),
-        F.sum(F.col("_w") * F.col("_y")).alias("_swy"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("_swxx"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("_swxy"))
-    sxx = F.col("_swxx") - F.col("_swx") * F.col("_swx") / F.col("_sw")
-    sxy = F.col("_swxy") - F.col("_swx") * F.col("_swy") / F.col("_sw")
-    fits = sums.where(F.col("_sw") > 0).withColumn("_sxx", sxx).where(F.col("_sxx") > 0) \
-        .withColumn("_b", sxy / F.col("_sxx")) \
-        .withColumn("_a", (F.col("_swy") - F.col("_b") * F.col("_swx")) / F.col("_sw"))
-    line = linear_fit(rows, keys, "_x", "_y")
-    rng = rows.groupBy(*keys).agg(F.min("_x").alias("_x0"), F.max("_x").alias("_x1"))
-    step = (F.col("_x1") - F.col("_x0")) / F.lit(float(points - 1))
-    grid = rng.select(*keys, "_x0", "_x1", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")) \
-        .withColumn("x", F.when(F.col("i") == points - 1, F.col("_x1"))
-                    .otherwise(F.col("_x0") + F.col("i").cast(T.DoubleType()) * step))
-    at = grid.join(fits, keys).withColumn("_fy", F.col("_a") + F.col("_b") * F.col("x"))
-    lo_p, hi_p = (1.0 - level) / 2.0, (1.0 + level) / 2.0
-    band = at.groupBy(*keys, "i", "x").agg(
-        F.percentile("_fy", F.array(F.lit(lo_p), F.lit(hi_p))).alias("_band"),
-        F.count(F.lit(1)).alias("n_replicates"))
-    return band.join(line, keys).select(
-        *keys, F.col("i").cast(T.IntegerType()).alias("i"), "x",
-        (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
-        F.col("_band")[0].alias("lo"), F.col("_band")[1].alias("hi"), "n_replicates")
+                F.xxhash64(F.lit(seed), F.col(row_key).cast(T.StringType())).alias("_hash"))
+    ranges = rows.groupBy(*keys).agg(F.min("_x").alias("_x0"), F.max("_x").alias("_x1"))
+    lines = written(ranges.join(linear_fit(rows, keys, "_x", "_y"), keys).where("slope IS NOT NULL")
+                    .withColumn("_gid", F.monotonically_increasing_id()))
+
+    def moments(part: pa.RecordBatch) -> np.ndarray:
+        # Centred on the group's range, so that little is lost when sums are subtracted.
+        x, y = part.column("_x").to_numpy() - part.column("_x0").to_numpy(), part.column("_y").to_numpy()
+        weights = poisson1_weights(part.column("_hash").to_numpy(), n_boot)
+        return np.stack([np.ones(len(x)), x, y, x * x, x * y], axis=1)[:, :, None] * weights[:, None, :]
+
+    placed = rows.join(lines.select(*keys, "_gid", "_x0"), keys).drop(*keys)
+    sums = sums_by_group(placed, "_hash", moments, ["w", "wx", "wy", "wxx", "wxy"], n_boot)
+    per_group = sums.groupBy("_gid").agg(*(F.collect_list(c).alias(c) for c in ("w", "wx", "wy", "wxx", "wxy")))
+    percents = [50 * (1 - level), 50 * (1 + level)]
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.to_pylist():
+                w, wx, wy, wxx, wxy = (np.array(group[c]) for c in ("w", "wx", "wy", "wxx", "wxy"))
+                # Replicates without any row, or with rows at one x only, have no line.
+                spread = np.where(w > 0, w * wxx - wx * wx, 0)
+                usable = spread > 1e-12 * w * wxx
+                w, wx, wy, wxy, spread = (c[usable] for c in (w, wx, wy, wxy, spread))
+                slope = (w * wxy - wx * wy) / spread
+                if not len(slope):
+                    continue
+                at = np.linspace(0, group["_x1"] - group["_x0"], points)
+                low, high = np.percentile(((wy - slope * wx) / w)[:, None] + slope[:, None] * at, percents, axis=0)
+                yield pa.record_batch({"_gid": pa.array([group["_gid"]] * points, pa.int64()), "i": np.arange(points, dtype=np.int32),
+                                       "lo": low, "hi": high, "n_replicates": pa.array([len(slope)] * points, pa.int64())})
+
+    band = per_group.join(lines.select("_gid", "_x0", "_x1"), "_gid").mapInArrow(
+        bands, "_gid long, i int, lo double, hi double, n_replicates long")
+    at = F.when(F.col("i") == points - 1, F.col("_x1")).otherwise(
+        F.col("_x0") + F.col("i").cast(T.DoubleType()) * ((F.col("_x1") - F.col("_x0")) / F.lit(float(points - 1))))
+    return band.join(lines, "_gid").withColumn("x", at).select(
+        *keys, "i", "x", (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"), "lo", "hi", "n_replicates")

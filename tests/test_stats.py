@@ -145,6 +145,23 @@ def test_bootstrap_band_brackets_the_fit(spark):
     assert sorted(tuple(r) for r in band) == sorted(tuple(r) for r in again)
 
 
+def test_bootstrap_band_equals_replicates_in_numpy(spark):
+    draw = np.random.default_rng(3)
+    x = draw.uniform(0.5, 1, 3000)
+    y = 0.4 * x + draw.normal(0, 0.1, 3000)
+    rows = [("c", float(a), float(b), f"s{i}") for i, (a, b) in enumerate(zip(x, y))] + [("one", 1.0, 2.0, "s0"), ("flat", 1.0, 2.0, "s1"), ("flat", 1.0, 3.0, "s2")]
+    df = spark.createDataFrame(rows, "g string, x double, y double, sid string").repartition(4)
+    band = stats.bootstrap_fit_band(df, ["g"], "x", "y", "sid", n_boot=300, seed=5, points=11).orderBy("i").collect()
+    assert [(r.g, r.n_replicates) for r in band] == [("c", 300)] * 11
+    hashes = df.where("g = 'c'").selectExpr("x", "y", "xxhash64(5, sid) h").toPandas()
+    weights = stats.poisson1_weights(hashes["h"].to_numpy(), 300)
+    assert abs(weights.mean() - 1) < 0.01 and abs(weights.var() - 1) < 0.02
+    lines = [np.polyfit(hashes["x"], hashes["y"], 1, w=np.sqrt(w)) for w in weights.T]
+    at = np.linspace(x.min(), x.max(), 11)
+    low, high = np.percentile([np.polyval(line, at) for line in lines], [2.5, 97.5], axis=0)
+    assert [r.lo for r in band] == pytest.approx(low.tolist()) and [r.hi for r in band] == pytest.approx(high.tolist())
+
+
 def test_approximate_item_boxes_keep_rank_tolerance(spark, small_dir):
     from collections import defaultdict
 
