@@ -19,6 +19,15 @@ from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 CELL_KEYS = ["course_id", "sid", "item"]
 
 
+# Buckets of students that a stored cell table is kept in.
+CELL_BUCKETS = 64
+
+
+def in_buckets(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``bucket``, the same for all cells of a student."""
+    return cells.withColumn("bucket", F.pmod(F.xxhash64("course_id", "sid"), F.lit(CELL_BUCKETS)).cast("int"))
+
+
 def event_cells(events: DataFrame) -> DataFrame:
     """Events keyed by cell: lower-cased sid; everything else unchanged."""
     return events.withColumn("sid", F.lower("sid"))

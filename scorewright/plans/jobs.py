@@ -593,20 +593,29 @@ def apply_grade_events(spark: SparkSession, data_dir: str, table_dir: str | None
     """Merge the change feed into the stored cell table; return the current value of every cell.
 
     The stored table (default: below the checkpoint root) starts as the
-    export's cells; each run brings it up to the current export, upserts the
-    event winners into it and publishes a new version.  An event only replaces a cell decided by an older event,
-    so running again with the same events changes nothing.
+    export's cells; each run brings it up to the current export and upserts the
+    event winners.  An event only replaces a cell decided by an older event,
+    so running again with the same events changes nothing.  The table is
+    kept in buckets of students, and only those with a changed cell are written.
     """
     from scorewright.operators import events
     from scorewright.sources import sinks
 
     table_dir = table_dir or _table_dir(spark, "cells", data_dir)
-    current = events.initial_cells(tables.read_assignment_grades(spark, data_dir))
-    if sinks.current_version(spark, table_dir) is not None:
-        current = events.follow_export(sinks.read_current(spark, table_dir), current)
-    merged = events.merge_cells(current, events.cell_winners(tables.read_grade_events(spark, data_dir)))
-    path = sinks.publish(merged, table_dir)
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    exported = events.initial_cells(tables.read_assignment_grades(spark, data_dir))
+    winners = events.cell_winners(tables.read_grade_events(spark, data_dir))
+    places = sinks.current_buckets(spark, table_dir)
+    if places:
+        stored = spark.read.schema(exported.schema).parquet(*places.values())
+        merged = events.in_buckets(events.merge_cells(events.follow_export(stored, exported), winners))
+        changed = merged.exceptAll(events.in_buckets(stored)).select("bucket").distinct()
+        merged = merged.where(F.col("bucket").isin([r["bucket"] for r in changed.collect()]))
+    else:
+        merged = events.in_buckets(events.merge_cells(exported, winners))
+    places = sinks.publish_buckets(merged, table_dir)
+    if not places:
+        return merged.select(*CELL_COLUMNS)
+    return spark.read.schema(exported.schema).parquet(*places.values()).select(*CELL_COLUMNS)
 
 
 def _regraded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewright.sources import folders
+
 _POINTER = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("version", T.StringType()),
 ])
 
 
+# Which folder holds each bucket of a table.
+_PLACES = "bucket int, path string"
+
+
 def new_version_name() -> str:
     """Sortable, unique version name: milliseconds since the epoch and a random suffix."""
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -68,3 +74,27 @@ def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def publish_buckets(df: DataFrame, table_dir: str, bucket: str = "bucket") -> dict[int, str]:
+    """Replace the buckets of a stored table that ``df`` has rows of, and keep the files of all others.
+
+    A list of where each bucket lies is written last and makes the new version
+    current; returns that list.
+    """
+    spark = df.sparkSession
+    version = new_version_name()
+    path = f"{table_dir.rstrip('/')}/{version}"
+    df.hint("rebalance", bucket).write.mode("errorifexists").partitionBy(bucket).parquet(path)
+    new = {int(name.partition("=")[2]): f"{path}/{name}" for name in folders.names(spark, path) if name.startswith(f"{bucket}=")}
+    places = {**current_buckets(spark, table_dir), **new}
+    spark.createDataFrame(sorted(places.items()), _PLACES).coalesce(1).write.mode("errorifexists").json(
+        f"{table_dir.rstrip('/')}/places/{version}")
+    return places
+
+
+def current_buckets(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Where each bucket of a stored table lies; empty when nothing was published."""
+    folder = f"{table_dir.rstrip('/')}/places"
+    complete = [v for v in folders.names(spark, folder) if "_SUCCESS" in folders.names(spark, f"{folder}/{v}")]
+    return {r["bucket"]: r["path"] for r in spark.read.schema(_PLACES).json(f"{folder}/{complete[-1]}").collect()} if complete else {}

@@ -55,7 +55,7 @@ def start_course_grades(spark: SparkSession, roster: DataFrame, assignments: Dat
 
     def handler(changed: DataFrame, batch_id: int) -> None:
         bucketed = changed.withColumn("bucket", student_bucket(F.col("course_id"), F.col("sid")))
-        written = changelog.append_batch(bucketed, cells_log, batch_id, partition_by=["bucket"])
+        written = changelog.append_batch(bucketed, cells_log, batch_id, partition_by=["bucket"], fold_by=CELL_KEYS)
         # The batch is read back from what was written, so the stateful
         # aggregation behind it runs once.
         this_batch = spark.read.schema(BUCKETED_CELLS).parquet(written)
@@ -72,8 +72,11 @@ def start_course_grades(spark: SparkSession, roster: DataFrame, assignments: Dat
         roster_rows = keyed_roster.join(
             affected, (keyed_roster.course_id == affected.course_id) & (keyed_roster._netid == affected.sid),
             "left_semi").drop("_netid")
-        regraded = grade_course(roster_rows, export, quizzes)
-        changelog.append_batch(regraded, grades_log, batch_id)
+        # Quiz rows are matched by e-mail, so only those of affected students are merged.
+        emails = roster_rows.select(F.col("course_id").alias("_course"), lower_key("email_address").alias("_email")).distinct()
+        quiz_rows = quizzes.join(emails, (F.col("course_id") == F.col("_course")) & (F.lower("email") == F.col("_email")), "left_semi")
+        regraded = grade_course(roster_rows, export, quiz_rows)
+        changelog.append_batch(regraded, grades_log, batch_id, fold_by=["course_id", "sid"])
 
     return run_stream(stream, paths, "update", handler, available_now)
 

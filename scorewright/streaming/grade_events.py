@@ -115,7 +115,7 @@ def start_grade_cells(spark: SparkSession, events_path: str, paths: StreamPaths,
     cells = cell_state(event_stream(spark, events_path, max_files_per_trigger))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(batch, paths.log, batch_id)
+        changelog.append_batch(batch, paths.log, batch_id, fold_by=CELL_KEYS)
 
     return run_stream(cells, paths, "update", handler, available_now)
 
@@ -144,7 +144,7 @@ def start_daily_submissions(spark: SparkSession, events_path: str, paths: Stream
         .groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("n_events"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(batch, paths.log, batch_id)
+        changelog.append_batch(batch, paths.log, batch_id, fold_by=DAILY_KEYS)
 
     return run_stream(per_student, paths, "update", handler, available_now)
 
@@ -175,7 +175,7 @@ def start_late_events(spark: SparkSession, events_path: str, paths: StreamPaths,
         F.max(delay.cast(T.DoubleType()) / F.lit(float(MICROS_PER_HOUR))).alias("max_delay_hours"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(batch, paths.log, batch_id)
+        changelog.append_batch(batch, paths.log, batch_id, fold_by=["course_id"])
 
     return run_stream(per_course, paths, "update", handler, available_now)
 

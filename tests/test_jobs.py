@@ -22,7 +22,7 @@ def test_resumable_grading_after_stops(spark, small_dir, scratch_dir):
     job = ResumableGrading(table_dir, n_units=4)
     assert job.run(*inputs, max_units=1) == 1
     # A unit interrupted after writing rows but before its commit record.
-    staged = job.stage(*inputs)
+    staged, _ = job.stage(*inputs)
     unfinished = [u for u in range(4) if u not in job.finished_units(spark)][0]
     from scorewright.plans.grading import grade_course
 
@@ -92,7 +92,9 @@ def test_report_lists_every_statistic(spark, small_dir, scratch_dir):
 
 
 def test_letter_changes_only_list_changes(spark, small_dir):
-    for r in jobs.letter_changes_after_events(spark, small_dir).collect():
+    changes = jobs.letter_changes_after_events(spark, small_dir).collect()
+    assert changes
+    for r in changes:
         assert r.letter_before != r.letter_after
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 from scorewright.functions.keys import quiz_number
 from scorewright.plans import jobs
@@ -14,11 +13,10 @@ from scorewright.streaming import changelog
 
 def test_grades_follow_a_roster_replaced_in_place(spark, small_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "inputs")
-    shutil.copytree(small_dir, folder)
+    for name in ("roster", "assignment_grades", "quiz_grades"):
+        tables.read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
     before = jobs.letter_grades(spark, folder).count()
-    roster = spark.read.parquet(f"{small_dir}/roster.parquet")
-    few = roster.where("section = 1").toPandas()
-    few.to_parquet(f"{folder}/roster.parquet")
+    tables.read_roster(spark, small_dir).where("section = 1").write.mode("overwrite").parquet(f"{folder}/roster.parquet")
     assert 0 < jobs.letter_grades(spark, folder).count() < before
 
 
@@ -41,6 +39,47 @@ def test_an_unfinished_attempt_is_never_read(spark, scratch_dir):
     assert changelog.read_log(spark, log, complete.schema).count() == 10
 
 
+def test_reads_of_a_long_log_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 5)
+    log = os.path.join(scratch_dir, "long")
+    expected, most = {}, 0
+    for batch in range(17):
+        rows = [(k, batch * 10 + k, k % 2) for k in range(batch % 3, 6)]
+        expected |= {k: v for k, v, _ in rows}
+        frame = spark.createDataFrame(rows, "k long, v long, part int").coalesce(1)
+        changelog.append_batch(frame, log, batch, partition_by=["part"], fold_by=["k"])
+        found = changelog.read_log(spark, log, frame.schema)
+        batches = {f.split("batch=")[1][:12] if "batch=" in f else "snapshot" for f in found.inputFiles()}
+        most = max(most, len(batches))
+    assert {r.k: r.v for r in changelog.latest_per_key(found, ["k"]).collect()} == expected
+    assert most <= 5
+    # A batch that is replayed after it was folded changes nothing.
+    changelog.append_batch(spark.createDataFrame([(0, -1, 0)], frame.schema), log, 3, partition_by=["part"])
+    assert {r.k: r.v for r in changelog.latest_per_key(changelog.read_log(spark, log, frame.schema), ["k"]).collect()} == expected
+
+
+def test_upserts_leave_the_files_of_unchanged_buckets(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from scorewright.sources import sinks
+
+    inputs, kept = os.path.join(scratch_dir, "inputs"), os.path.join(scratch_dir, "kept")
+    export, events = tables.read_assignment_grades(spark, small_dir), tables.read_grade_events(spark, small_dir)
+    export.write.parquet(f"{inputs}/assignment_grades.parquet")
+    events.write.parquet(f"{inputs}/grade_events.parquet")
+    before = {(r.course_id, r.sid, r.item): r.points for r in jobs.apply_grade_events(spark, inputs, table_dir=kept).collect()}
+    places = sinks.current_buckets(spark, kept)
+    jobs.apply_grade_events(spark, inputs, table_dir=kept)
+    assert sinks.current_buckets(spark, kept) == places
+    one = events.orderBy("event_id").limit(1).withColumns({
+        "event_id": F.lit(10**9), "points": F.lit(-5.0), "recorded_at": F.lit("2030-01-01").cast("timestamp")})
+    one.write.mode("append").parquet(f"{inputs}/grade_events.parquet")
+    after = {(r.course_id, r.sid, r.item): r.points for r in jobs.apply_grade_events(spark, inputs, table_dir=kept).collect()}
+    assert [v for k, v in after.items() if before[k] != v] == [-5.0]
+    changed = [b for b, path in sinks.current_buckets(spark, kept).items() if path != places[b]]
+    assert len(changed) == 1
+
+
 def test_quiz_numbers_too_large_for_a_number_are_null(spark):
     files = spark.createDataFrame([("quiz_3_grades.csv",), ("quiz_99999999999_grades.csv",)], "file string")
     assert [r[0] for r in files.select(quiz_number("file")).collect()] == [3, None]
