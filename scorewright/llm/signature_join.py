@@ -262,7 +262,8 @@ def linked_documents(docs: DataFrame, percent: int = 85, words: int = 3, recall:
         "block", F.pmod(F.xxhash64(F.lit(4), "node"), "blocks").cast("int")), "signature_join")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     same = F.col("first.doc_id").eqNullSafe(F.col("id")) & (F.col("first.text_hash") == F.col("hash"))
-    members = stored(placed.join(texts, same).groupBy("node").agg(
+    # Dealt by document whatever the size: candidates that just fit into a broadcast would soon outgrow it.
+    members = stored(placed.join(texts.hint("merge"), same).groupBy("node").agg(
         *(F.first(c).alias(c) for c in ("group", "blocks", "block", "text"))), "signature_join")
 
     parts = connected_components(_confirmed(members, words, percent))
