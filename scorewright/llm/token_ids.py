@@ -37,7 +37,9 @@ class WordTable(dict):
     """Ids of words as bytes, each encoded when it is first looked up.
 
     Both tokenizers merge letters apart from signs, so a word with a sign at
-    its end is put together from the two and takes no room of its own.
+    its end is put together from the two and takes no room of its own.  Some
+    letters gain a mark when a tokenizer lower-cases them, as İ does, and the
+    mark then merges with the sign; such words stay whole.
     """
 
     def __init__(self, tokenizer, before: str = ""):
@@ -49,7 +51,7 @@ class WordTable(dict):
 
     def __missing__(self, word: str) -> bytes:
         sign = self.signs.get(word[-1:])
-        if sign and word[:-1].isalpha():
+        if sign and word[:-1].isalpha() and word[:-1].lower().isalpha():
             return self[word[:-1]] + sign
         if len(self) >= TABLE_WORDS:
             self.clear()
