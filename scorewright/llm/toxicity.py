@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.quality import with_labels
+from scorewright.llm.storage import stored
 from scorewright.llm.shingles import BASE, BYTE_VALUES, INVERSE, _mixed, _powers
 
 # Toxic documents that the model is fitted on, at most about, and how many others for each.
@@ -112,21 +113,24 @@ def _telling_features(found: list[tuple[np.ndarray, np.ndarray, int]], toxic: np
     return ids[best], surety[best] > 4
 
 
-def fit_toxicity_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> OrdinalModel:
-    """A model of severity from ``text`` and ``toxic`` (0 or 1), fitted on about ``documents`` toxic rows at most
-    and ``OTHERS`` times as many others, both taken evenly by a hash of their text.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> OrdinalModel:
+    """A model of severity from texts labelled ``toxic`` (0 or 1), fitted on about ``documents`` toxic ones at most
+    and ``OTHERS`` times as many others, both taken evenly by a hash of their doc_id.
 
     Labels only tell toxic documents from others, so toxic ones are graded 1 to
     ``GRADES`` by how many words typical of them they hold, in groups of equal
     size.  Without labels of both kinds nothing counts as toxic.
     """
-    labelled = labelled.where("toxic in (0, 1)")
+    # Chosen by their ids alone, so that no other text leaves its place.
+    labelled = with_labels(docs.withColumn("text", F.col("doc_id").cast("long")), labels, "toxic").where("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return OrdinalModel(np.empty(0, np.uint64), np.empty(0), np.arange(20.0, 20.0 + GRADES))
     every = [max(1, round(sizes[0] / (OTHERS * documents))), max(1, round(sizes[1] / documents))]
     taken = F.pmod(F.xxhash64(F.lit(8), "text"), F.when(F.col("toxic") == 1, every[1]).otherwise(every[0])) == 0
-    rows = [(r["toxic"], r["text"] or "") for r in labelled.where(taken).orderBy(F.xxhash64("text")).toLocalIterator()]
+    chosen = stored(labelled.where(taken).select(F.col("text").alias("chosen_id"), "toxic").distinct(), "toxicity")
+    texts = docs.join(F.broadcast(chosen), F.col("doc_id").cast("long") == F.col("chosen_id")).select("toxic", "text")
+    rows = [(r["toxic"], r["text"] or "") for r in texts.orderBy(F.xxhash64("text"), "toxic").toLocalIterator()]
     toxic = np.array([label == 1 for label, _ in rows])
     chosen = np.concatenate([np.flatnonzero(toxic == k)[:FEATURE_DOCUMENTS] for k in (True, False)])
     features, typical = _telling_features([text_features(rows[i][1]) for i in chosen], toxic[chosen], FEATURES)
@@ -160,11 +164,11 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``toxic`` (1 where that is 0.5 or more).  Null and empty texts are graded
     as texts without any word.
     """
-    model = fit_toxicity_model(with_labels(docs, labels, "toxic"))
+    model = fit_toxicity_model(docs, labels)
     graded = docs.select(F.col("doc_id").cast("long"), toxicity(F.col("text"), model).alias("grade"))
     return graded.select("doc_id", "grade.severity", "grade.chance", (F.col("grade.chance") >= 0.5).cast("int").alias("toxic"))
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that are more likely toxic than not; all columns stay."""
-    return docs.where(toxicity(F.col("text"), fit_toxicity_model(with_labels(docs, labels, "toxic")))["chance"] < 0.5)
+    return docs.where(toxicity(F.col("text"), fit_toxicity_model(docs, labels))["chance"] < 0.5)
