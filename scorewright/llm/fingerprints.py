@@ -103,8 +103,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId()
 
         def batch_of(rows: list[tuple], first: str | None = None, last: str | None = None) -> pa.RecordBatch:
-            columns = zip(*rows) if rows else [[]] * len(names)
-            types = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
+            columns = [list(c) for c in zip(*rows)] if rows else [[]] * len(names)
+            for i in (2, 3, 4):  # half as long as bytes
+                columns[i] = [value and bytes.fromhex(value) for value in columns[i]]
+            types = [pa.int64(), pa.int64(), *[pa.binary()] * 3, pa.float64(), pa.float64()]
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
             n = len(rows)
             return pa.record_batch([*arrays, pa.array([part] * n, pa.int32()), pa.array([first] * n, pa.string()),
@@ -126,7 +128,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             yield batch_of([(before[0], None, None, None, None, None, None)], first, before[1])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    found = stored(ordered.mapInArrow(compare, f"{ROWS}, part int, first string, last string"), "fingerprints")
+    found = stored(ordered.mapInArrow(
+        compare, f"{ROWS.replace('string', 'binary')}, part int, first string, last string"), "fingerprints")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,4 +142,5 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     whole = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = found.where("last is not null").select(
         "doc_id", "last", F.coalesce(F.lead("first").over(by_part), F.first("first").over(whole)).alias("next"))
-    return found.where("last is null").select(names).union(ends.mapInArrow(finish, ROWS))
+    digests = {"edited_sha256", "fingerprint", "edited_fingerprint"}
+    return found.where("last is null").select(*(F.lower(F.hex(n)).alias(n) if n in digests else n for n in names)).union(ends.mapInArrow(finish, ROWS))
