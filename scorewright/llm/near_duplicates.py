@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
         F.count("*") / BLOCK_CLASSES, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = candidates.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64(F.lit(7), "class"), "blocks").cast("int"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    with_text = (placed.join(texts, F.col("first.doc_id").eqNullSafe(F.col("id")) & (F.col("first.text_hash") == F.col("hash")))
+    with_text = (placed.join(texts.hint("merge"), F.col("first.doc_id").eqNullSafe(F.col("id")) & (F.col("first.text_hash") == F.col("hash")))
                  .groupBy("class").agg(*(F.first(c).alias(c) for c in ("group", "blocks", "block", "copies", "text"))))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = (with_text.select("class", "group", "block", "copies", "text", other)
