@@ -35,14 +35,14 @@ SKETCH_BITS = 16
 CHANCE_BYTES = 12
 CHANCE_BYTES_OF_ITEMS = 60
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
 ROLES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object",
-            "canvas", "audio", "video", "math", "fieldset", "label", *RAW}
+            "canvas", "audio", "video", "fieldset", "label", *RAW}
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2",
           "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
           "tfoot", "th", "thead", "tr", "ul"} | LEFT_OUT
@@ -55,6 +55,8 @@ OTHER_PARTS = {
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 # Those that name such a part also as the last word of a longer name ("reader-comments", but not "has-comments").
 LAST_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "breadcrumbs", "comments", "navbar", "replies"}
+# What a section of an article may be about as well.
+TOPICS = {"search"}
 STATES = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 
 
@@ -85,7 +87,7 @@ def _naming(attributes: str, in_article: bool) -> int:
         if found[1].lower() in (("class", "role") if in_article else ("class", "role", "id")):
             for name in value.split():
                 words = re.findall("[a-z]+", name)
-                if name in OTHER_PARTS or words and words[-1] in LAST_WORDS and words[0] not in STATES:
+                if name in OTHER_PARTS and not (in_article and name in TOPICS) or words and words[-1] in LAST_WORDS and words[0] not in STATES:
                     return 2
     return naming
 
@@ -198,10 +200,11 @@ def _sketches(texts: list[str], elements: list[Element]) -> list[int]:
     return ((outside.view(np.int64) >> 20 & 1) @ (1 << np.arange(2 * SKETCH_BITS))).tolist()
 
 
-def subtrees(html: str | None) -> tuple[int, dict[int, int]]:
+def subtrees(html: str | None) -> tuple[int, dict[int, tuple[int, bool]]]:
     """A hash of the page's article (of the whole page where none is marked), and the hashes of its block elements.
 
-    Each element's hash comes with a sketch of the rest of the article.  Parts
+    Each element's hash comes with a sketch of the rest of the article, and
+    whether it stands in a marked article under no other part's name.  Parts
     that are left out anyway need no hash, nor do texts in the article that are
     so short that they recur by chance, unless a name marks them as another part.
     """
@@ -212,7 +215,8 @@ def subtrees(html: str | None) -> tuple[int, dict[int, int]]:
     sizes = np.cumsum([0, *(len(text.strip().encode()) for text in texts)])
     found = [e for e in elements[1:] if e.tag in BLOCKS and e.tag not in ("html", "body") and not e.left_out and (
         marked and not e.in_article or sizes[e.last] - sizes[e.first] >= (1 if e.named else CHANCE_BYTES_OF_ITEMS if e.tag in ITEMS else CHANCE_BYTES))]
-    return _hash("".join(texts)), dict(zip((_hash(html[e.begin : e.end]) for e in found), _sketches(texts, found))) if found else {}
+    return _hash("".join(texts)), {
+        _hash(html[e.begin : e.end]): (sketch, e.in_article and not e.named) for e, sketch in zip(found, _sketches(texts, found))} if found else {}
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -257,14 +261,20 @@ def template_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -
             rows = []
             for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
                 article, found = subtrees(html)
-                rows += [(page, _hash(f"{host} {subtree}"), article, subtree, sketch) for subtree, sketch in found.items()]
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["page", "element", "article", "subtree", "sketch"])
+                rows += [(page, _hash(f"{host} {subtree}"), article, subtree, *about) for subtree, about in found.items()]
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 5, pa.bool_()])],
+                                  ["page", "element", "article", "subtree", "sketch", "within"])
 
     found = stored(pages.select("page", host_of("url").alias("host"), "html").where("host <> ''").mapInArrow(
-        found_in, "page long, element long, article long, subtree long, sketch long"), "html_text")
+        found_in, "page long, element long, article long, subtree long, sketch long, within boolean"), "html_text")
     # An element of a host has one key, whatever page it is on.
     recurring = found.select("element", "article").distinct().groupBy("element").count().where(F.col("count") >= pages_at_least)
+    # What articles of other hosts hold as well is a phrase that people use, and no template of this one.
+    phrases = found.where("within").groupBy("subtree").agg((F.min("element") != F.max("element")).alias("common")).where("common")
+    recurring = recurring.join(found.select("element", "subtree", "within").distinct(), "element").join(
+        phrases.select("subtree", "common"), "subtree", "left").groupBy("element").agg(
+        F.max(F.col("within") & F.coalesce("common", F.lit(False))).alias("phrase")).where("not phrase")
     hits = stored(found.join(recurring.select("element"), "element"), "html_text")
     # Two copies agree in nearly all bits, two other pages in half of them: a sum over all pairs of n pages gives their mean likeness.
     n = F.count("*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from scorewright.llm.packing import pack_documents, pack_histogram
 from scorewright.llm.quality import keep_good, score_quality
 from scorewright.llm.token_files import read_document, read_token_files, write_token_files
 from scorewright.llm.token_ids import TokenEncoder, encoder, tokenizer_path
-from scorewright.llm.toxicity import keep_civil
+from scorewright.llm.toxicity import grade_toxicity, keep_civil
 from scorewright.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string, source string, _row int, count int, score double"
@@ -111,7 +112,9 @@ def test_histogram_packing_places_all_lengths():
 def test_encoders_give_the_ids_of_the_tokenizer_file(docs, name):
     words = TokenEncoder(tokenizer_path(name))
     odd = ["it's they'll  'tis", " leading", "trailing ", "a\u00a0b", "a\u2028b\u200bc", "a\rb\r\nc", "x\x85y", "e\u0301 A\u0300B", "one\n two", "12ab_3 ...!?", "\n", " ",
-           "a\u00a0b\u00a0c\n\n\nd", "a\u00a0b\u00a0c   d"]
+           "a\u00a0b\u00a0c\n\n\nd", "a\u00a0b\u00a0c   d", "KAYSER\u0130, \u0130."]
+    draw = np.random.default_rng(4)
+    odd += [" ".join("".join(draw.choice(list("a\u0130\u00dfI\u01c5,.!"), draw.integers(1, 6))) for _ in range(8)) for _ in range(200)]
     for text in [*odd, *(r["text"] for r in docs.collect() if r["text"])]:
         expected = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert words.encode(text) == expected, text[:50]
@@ -219,6 +222,33 @@ def test_page_text_keeps_what_only_has_a_word_of_other_parts_in_its_name():
     assert main_text(f"<div class='layout has-sidebar'><p>A longer text</p>{other}<div class='site-menu'>Home</div></div>") == "A longer text"
 
 
+def test_page_text_keeps_phrases_that_articles_of_other_hosts_hold_too(spark):
+    own = "<p>Become a friend of this site, it is free.</p>"
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i}", f"<article><p>Story {i} began in spring.</p><p>Nobody knew what would come next.</p>{own if i % 2 else ''}</article>") for i in range(20)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} began in spring.\nNobody knew what would come next." for i in range(20)}
+
+
+def test_page_text_of_formulas_searches_and_open_tags():
+    assert main_text("<article><p>Let <math><mi>x</mi></math> be.</p><section class='search'><p>We searched.</p></section></article>") == "Let x be.\nWe searched."
+    before = time.perf_counter()
+    main_text("<a " * 350_000)
+    assert time.perf_counter() - before < 1
+
+
+def test_toxicity_grades_of_held_out_documents(spark):
+    # Made-up words stand for toxic ones.
+    texts = [" ".join(words(i, 60) + (["awful", "vile"] * (i % 3 + 1) if i % 4 == 0 else [])) for i in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "awful vile"), (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    graded = grade_toxicity(docs, labels).toPandas()
+    assert len(graded) == 603 and graded["severity"].between(0, 3).all()
+    unseen = graded[[zlib.crc32(str(int(i)).encode()) % 3 == 1 if i == i and i < 600 else False for i in graded["doc_id"]]]
+    assert len(unseen) > 150 and (unseen["toxic"] == (unseen["doc_id"] % 4 == 0)).mean() > 0.97
+    assert grade_toxicity(docs.where("false"), labels).count() == 0
+    assert grade_toxicity(docs, labels.where("false")).where("toxic = 1").count() == 0
+
+
 def test_licences(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT License."), (2, "The driver lost his license in the rain."), (3, None), (4, "")]
     found = {r["doc_id"]: r["licences"] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
