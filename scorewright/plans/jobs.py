@@ -34,16 +34,17 @@ def graded_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graded(spark, data_dir)
 
 
-def _graded_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs as they are now, graded, written once and read back.
+def _graded_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The inputs as they are now, graded, written once with the given columns (default: all) and read back.
 
-    Statistics that scan the graded rows several times (ranks, fences,
-    densities) start from the written table: the joins and scoring run once,
-    and the plan of each statistic starts at a Parquet scan.
+    For statistics that scan the graded rows several times (ranks, fences,
+    densities) or use the same scores in many expressions: the joins and scoring
+    run once, and the plan of each statistic starts at a Parquet scan.
     """
     from scorewright.sources import sinks
 
-    return spark.read.parquet(sinks.publish(_graded(spark, data_dir), _table_dir(spark, "graded", data_dir)))
+    graded = _graded(spark, data_dir)
+    return spark.read.parquet(sinks.publish(graded.select(*columns) if columns else graded, _table_dir(spark, "graded", data_dir)))
 
 
 # ---------------------------------------------------------------- loading
@@ -97,12 +98,12 @@ def quiz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final score, ceiling percentage and letter of every graded student."""
-    return _graded_table(spark, data_dir).select("course_id", "sid", "final_score", "ceiling_score", "final_grade")
+    return graded_students(spark, data_dir).select("course_id", "sid", "final_score", "ceiling_score", "final_grade")
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each graded student's five weighted contributions to the final score."""
-    return scoring.score_components(_graded_table(spark, data_dir))
+    return scoring.score_components(graded_students(spark, data_dir))
 
 
 def letter_grades_mean_of_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def student_lookup(spark: SparkSession, data_dir: str, sid: str | None = None) -
     Without ``sid`` the smallest graded sid is looked up (a scalar subquery),
     which makes a runnable example on any data.
     """
-    graded = _graded_table(spark, data_dir)
+    graded = graded_students(spark, data_dir)
     if sid is None:
         return graded.where(F.col("sid") == graded.agg(F.min("sid")).scalar())
     return combine.student_lookup(graded, sid)
@@ -143,7 +144,7 @@ def grades_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     ``orderBy(...).limit(n)`` plans as a top-k: each task keeps its best ``n``
     rows and only those are merged, never the whole table.
     """
-    return _graded_table(spark, data_dir).orderBy("course_id", "sid").limit(n)
+    return graded_students(spark, data_dir).orderBy("course_id", "sid").limit(n)
 
 
 def grade_course_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def boundary_noise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from scorewright.functions.scoring import ceiling_percent, letter_grade
 
-    g = _graded_table(spark, data_dir).where(F.col("final_score").isNotNull())
+    g = graded_students(spark, data_dir).where(F.col("final_score").isNotNull())
     out = g.select(
         "course_id", "sid", "final_score",
         F.col("ceiling_score").alias("c_raw"),
@@ -211,7 +212,7 @@ def dropped_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return quality.dropped_students(
         tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
-        _graded_table(spark, data_dir))
+        graded_students(spark, data_dir))
 
 
 def unmatched_quiz_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,42 +268,42 @@ def course_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per course: graded students, mean final score, letters."""
     from scorewright.operators import summary
 
-    return summary.course_grade_summary(_graded_table(spark, data_dir))
+    return summary.course_grade_summary(graded_students(spark, data_dir))
 
 
 def mean_by_grade_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final score by course, letter and section."""
     from scorewright.operators import summary
 
-    return summary.mean_by_grade_section(_graded_table(spark, data_dir))
+    return summary.mean_by_grade_section(graded_students(spark, data_dir))
 
 
 def count_by_grade_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students by course, letter and section."""
     from scorewright.operators import summary
 
-    return summary.count_by_grade_section(_graded_table(spark, data_dir))
+    return summary.count_by_grade_section(graded_students(spark, data_dir))
 
 
 def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sections among each course's graded students."""
     from scorewright.operators import summary
 
-    return summary.distinct_sections(_graded_table(spark, data_dir))
+    return summary.distinct_sections(graded_students(spark, data_dir))
 
 
 def quiz_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean points of each quiz per course beside its maximum."""
     from scorewright.operators import summary
 
-    return summary.quiz_means(_graded_table(spark, data_dir))
+    return summary.quiz_means(graded_students(spark, data_dir))
 
 
 def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean points of every homework and exam per course beside its maximum."""
     from scorewright.operators import summary
 
-    return summary.item_means(_graded_table(spark, data_dir))
+    return summary.item_means(graded_students(spark, data_dir))
 
 
 def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,21 +362,21 @@ def late_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- chart statistics
-# Statistics that scan the graded rows several times start from the written
-# graded table; single-pass aggregations stay lazy.
+# Statistics that scan the graded rows several times start from a written table
+# of the columns they need; single-pass aggregations stay lazy.
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of final scores in 20 equal-width bins per course."""
     from scorewright.plans import analysis
 
-    return analysis.score_histogram(_graded_table(spark, data_dir))
+    return analysis.score_histogram(_graded_table(spark, data_dir, "course_id", "final_score"))
 
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the final score per course, also scaled to histogram counts."""
     from scorewright.plans import analysis
 
-    return analysis.score_density(_graded_table(spark, data_dir))
+    return analysis.score_density(_graded_table(spark, data_dir, "course_id", "final_score"))
 
 
 def item_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,14 +390,14 @@ def box_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot summary of the final score per course and letter (exact quartiles)."""
     from scorewright.plans import analysis
 
-    return analysis.box_by_grade(_graded_table(spark, data_dir))
+    return analysis.box_by_grade(_graded_table(spark, data_dir, "course_id", "final_grade", "final_score"))
 
 
 def box_by_grade_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students drawn as outliers in the per-letter box plots."""
     from scorewright.plans import analysis
 
-    return analysis.box_by_grade_outliers(_graded_table(spark, data_dir))
+    return analysis.box_by_grade_outliers(_graded_table(spark, data_dir, "course_id", "sid", "final_grade", "final_score"))
 
 
 def box_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,28 +425,28 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles and quartiles of the final score per course."""
     from scorewright.plans import analysis
 
-    return analysis.score_quantiles_approx(_graded_table(spark, data_dir))
+    return analysis.score_quantiles_approx(graded_students(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the component and final scores, per course."""
     from scorewright.plans import analysis
 
-    return analysis.correlation_matrix(_graded_table(spark, data_dir))
+    return analysis.correlation_matrix(_graded_table(spark, data_dir, "course_id", *analysis.SCORE_COLUMNS))
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of final score on quiz score per course."""
     from scorewright.plans import analysis
 
-    return analysis.linear_fit(_graded_table(spark, data_dir))
+    return analysis.linear_fit(graded_students(spark, data_dir))
 
 
 def linear_fit_band(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 11111) -> DataFrame:
     """95% bootstrap band around the line of final score on quiz score, at 100 points per course."""
     from scorewright.plans import analysis
 
-    return analysis.linear_fit_band(_graded_table(spark, data_dir), n_boot=n_boot, seed=seed)
+    return analysis.linear_fit_band(_graded_table(spark, data_dir, "course_id", "sid", "quiz_score", "final_score"), n_boot=n_boot, seed=seed)
 
 
 def grading_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -637,7 +638,7 @@ def regrade_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def letter_changes_after_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose letter changes once the change feed is merged, for notification."""
-    before = _graded_table(spark, data_dir).select(
+    before = _graded_table(spark, data_dir, "course_id", "sid", "email", "final_score", "final_grade").select(
         "course_id", "sid", "email", F.col("final_score").alias("final_before"),
         F.col("final_grade").alias("letter_before"))
     after = regrade_after_events(spark, data_dir).select(
@@ -680,7 +681,7 @@ def grade_distribution_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter counts and shares per subject and term, to compare offerings over time."""
     from scorewright.operators import summary
 
-    return summary.grade_distribution_by_term(_graded_table(spark, data_dir),
+    return summary.grade_distribution_by_term(_graded_table(spark, data_dir, "course_id", "final_grade", "final_score"),
                                               tables.read_course_offerings(spark, data_dir))
 
 
@@ -688,35 +689,36 @@ def section_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Section means against the course mean and spread, flagging sections far from it."""
     from scorewright.operators import summary
 
-    return summary.section_gap_report(_graded_table(spark, data_dir))
+    return summary.section_gap_report(_graded_table(spark, data_dir, "course_id", "section", "final_score"))
 
 
 def quiz_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of students at the maximum and below half of it, per course and quiz."""
     from scorewright.operators import summary
 
-    return summary.quiz_difficulty(_graded_table(spark, data_dir))
+    return summary.quiz_difficulty(graded_students(spark, data_dir))
 
 
 def instructor_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter shares and mean final score per instructor and term, to compare how instructors grade."""
     from scorewright.operators import reviews
 
-    return reviews.instructor_grade_summary(_graded_table(spark, data_dir), tables.read_course_offerings(spark, data_dir))
+    return reviews.instructor_grade_summary(_graded_table(spark, data_dir, "course_id", "final_grade", "final_score"), tables.read_course_offerings(spark, data_dir))
 
 
 def advising_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose exam scores fall far below their homework score, for advising."""
     from scorewright.operators import reviews
 
-    return reviews.advising_gaps(_graded_table(spark, data_dir))
+    return reviews.advising_gaps(_graded_table(spark, data_dir, "course_id", "sid", "first_name", "last_name", "email", "section", "homework_score",
+                                               *(f"{e}_score" for e in DEFAULT_POLICY.exam_items())))
 
 
 def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's grade point average per term and so far, over all courses."""
     from scorewright.operators import reviews
 
-    return reviews.student_transcripts(_graded_table(spark, data_dir), tables.read_course_offerings(spark, data_dir))
+    return reviews.student_transcripts(_graded_table(spark, data_dir, "course_id", "sid", "final_grade"), tables.read_course_offerings(spark, data_dir))
 
 
 def grade_by_policy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
