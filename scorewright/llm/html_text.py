@@ -34,6 +34,8 @@ SKETCH_BITS = 16
 # Shorter texts (in bytes) recur by chance in the articles of a large host: answers, headings, cells of tables.
 CHANCE_BYTES = 12
 CHANCE_BYTES_OF_ITEMS = 60
+# Template keys of all hosts that every task may hold, 16 MB.
+TEMPLATES_IN_MEMORY = 2_000_000
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
 ROLES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -176,6 +178,11 @@ def _hash(content: str) -> int:
     return int.from_bytes(blake2b(content.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def element_key(host: str, subtree: int) -> int:
+    """The key of a subtree on a host."""
+    return _hash(f"{host} {subtree}")
+
+
 def _sketches(texts: list[str], elements: list[Element]) -> list[int]:
     """For each element, one bit of each of 32 MinHashes of the sentences that stand outside it.
 
@@ -219,7 +226,7 @@ def subtrees(html: str | None) -> tuple[int, dict[int, tuple[int, bool]]]:
         _hash(html[e.begin : e.end]): (sketch, e.in_article and not e.named) for e, sketch in zip(found, _sketches(texts, found))} if found else {}
 
 
-def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
+def main_text(html: str | None, template: frozenset[int] | HostTemplates = frozenset()) -> str:
     """The article's text: one line per block, white space in it as single blanks, character references decoded.
 
     Where the page marks an article, only that counts; ``template`` (hashes of
@@ -248,12 +255,12 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
 
 
-def template_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -> DataFrame:
-    """``page`` and ``template``: the hashes of the elements on it that recur on different pages of its host.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """One row per block element of every page with a host, without its text.
 
-    ``pages`` has ``page`` (a key), ``url`` and ``html``.  Pages with the same
-    article count once, so that copies of a page make nothing a template.
-    Pages without a host have no templates.
+    ``pages`` has ``page`` (a key), ``host`` and ``html``.  Returns ``page``,
+    ``element`` (a hash of host and subtree), ``article`` and ``subtree``
+    (hashes), and ``sketch`` and ``within`` as ``subtrees`` gives them.
     """
 
     def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,13 +268,21 @@ def template_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -
             rows = []
             for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
                 article, found = subtrees(html)
-                rows += [(page, _hash(f"{host} {subtree}"), article, subtree, *about) for subtree, about in found.items()]
+                rows += [(page, element_key(host, subtree), article, subtree, *about) for subtree, about in found.items()]
             columns = zip(*rows) if rows else [()] * 6
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 5, pa.bool_()])],
                                   ["page", "element", "article", "subtree", "sketch", "within"])
 
-    found = stored(pages.select("page", host_of("url").alias("host"), "html").where("host <> ''").mapInArrow(
+    return stored(pages.select("page", "host", "html").where("host <> ''").mapInArrow(
         found_in, "page long, element long, article long, subtree long, sketch long, within boolean"), "html_text")
+
+
+def template_elements(found: DataFrame, pages_at_least: int = RECURRING_PAGES) -> DataFrame:
+    """The ``element`` keys among ``page_elements`` that recur on different pages of their host.
+
+    Pages with the same article count once, so that copies of a page make
+    nothing a template.
+    """
     # An element of a host has one key, whatever page it is on.
     recurring = found.select("element", "article").distinct().groupBy("element").count().where(F.col("count") >= pages_at_least)
     # What articles of other hosts hold as well is a phrase that people use, and no template of this one.
@@ -275,27 +290,57 @@ def template_subtrees(pages: DataFrame, pages_at_least: int = RECURRING_PAGES) -
     recurring = recurring.join(found.select("element", "subtree", "within").distinct(), "element").join(
         phrases.select("subtree", "common"), "subtree", "left").groupBy("element").agg(
         F.max(F.col("within") & F.coalesce("common", F.lit(False))).alias("phrase")).where("not phrase")
-    hits = stored(found.join(recurring.select("element"), "element"), "html_text")
+    hits = found.join(recurring.select("element"), "element")
     # Two copies agree in nearly all bits, two other pages in half of them: a sum over all pairs of n pages gives their mean likeness.
     n = F.count("*")
     balances = [F.sum(F.when(F.col("sketch").bitwiseAND(1 << i) == 0, -1).otherwise(1)) for i in range(2 * SKETCH_BITS)]
     by_number, by_length = ((sum(b * b for b in half) / SKETCH_BITS - n) / (n * (n - 1)) for half in (balances[:SKETCH_BITS], balances[SKETCH_BITS:]))
-    templates = hits.select("element", "article", "sketch").dropDuplicates(["element", "article"]).groupBy("element").agg(
-        F.least(by_number, by_length).alias("alike")).where(F.col("alike") < COPIES_SHARE).select("element")
-    return hits.join(templates, "element").groupBy("page").agg(F.collect_set("subtree").alias("template"))
+    return stored(hits.select("element", "article", "sketch").dropDuplicates(["element", "article"]).groupBy("element").agg(
+        F.least(by_number, by_length).alias("alike")).where(F.col("alike") < COPIES_SHARE).select("element"), "html_text")
+
 
+class HostTemplates:
+    """The template subtrees of one host, looked up among the sorted element keys of all hosts."""
 
-def extract_text(pages: DataFrame) -> DataFrame:
+    def __init__(self, host: str, keys: np.ndarray):
+        self.host, self.keys = host, keys
+
+    def __len__(self) -> int:
+        return len(self.keys) if self.host else 0
+
+    def __contains__(self, subtree: int) -> bool:
+        key = element_key(self.host, subtree)
+        at = self.keys.searchsorted(key)
+        return at < len(self.keys) and self.keys[at] == key
+
+
+def extract_text(pages: DataFrame, templates_in_memory: int = TEMPLATES_IN_MEMORY) -> DataFrame:
     """The main text of every page.
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` (empty where
-    there is none, as for a null page) and ``n_chars`` (its code points).
+    there is none, as for a null page) and ``n_chars`` (its code points).  Pages
+    without a host have no templates.  An empty table gives no rows.
+
+    Every task gets the keys of all templates, so that pages stay where they
+    are read.  Beyond ``templates_in_memory`` keys (8 bytes each) pages are
+    joined to their own templates instead; the texts are the same.
     """
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
+    keyed = pages.select("page_id", "url", "html", host_of("url").alias("host"), F.xxhash64("page_id", "url", "html").alias("page"))
+    found = page_elements(keyed)
+    templates = template_elements(found)
+    if templates.count() <= templates_in_memory:
+        keys = pages.sparkSession.sparkContext.broadcast(np.sort(templates.toPandas()["element"].to_numpy(np.int64)))
+
+        @F.arrow_udf("string")
+        def text_of(html: pa.Array, host: pa.Array) -> pa.Array:
+            return pa.array([main_text(h, HostTemplates(o or "", keys.value)) for h, o in zip(html.to_pylist(), host.to_pylist())], pa.string())
 
-    @F.arrow_udf("string")
-    def text_of(html: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(h, frozenset(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
+        texts = keyed.withColumn("text", text_of("html", "host"))
+    else:
+        @F.arrow_udf("string")
+        def text_of(html: pa.Array, template: pa.Array) -> pa.Array:
+            return pa.array([main_text(h, frozenset(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
-    joined = keyed.join(template_subtrees(keyed), "page", "left")
-    return joined.select("page_id", "url", text_of("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+        on_page = found.join(templates, "element").groupBy("page").agg(F.collect_set("subtree").alias("template"))
+        texts = keyed.join(on_page, "page", "left").withColumn("text", text_of("html", "template"))
+    return texts.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))

@@ -229,6 +229,17 @@ def test_page_text_keeps_phrases_that_articles_of_other_hosts_hold_too(spark):
     assert found == {i: f"Story {i} began in spring.\nNobody knew what would come next." for i in range(20)}
 
 
+def test_page_text_is_the_same_with_templates_in_memory_or_joined(spark):
+    menu = "<div><p>Read our other stories</p><p>Write to the editors</p></div>"
+    rows = [(i, f"https://{'ab'[i % 2]}.example/{i}", f"<body>{menu}<p>Only page {i} says this, {i * 7} times.</p></body>") for i in range(20)]
+    pages = spark.createDataFrame([*rows, (20, None, menu), (21, "https://c.example/", None)], "page_id long, url string, html string")
+    in_memory, joined = (sorted(extract_text(pages, limit).collect()) for limit in (1000, 0))
+    assert in_memory == joined
+    assert [r["text"] for r in in_memory] == [
+        *(f"Only page {i} says this, {i * 7} times." for i in range(20)), "Read our other stories\nWrite to the editors", ""]
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_page_text_of_formulas_searches_and_open_tags():
     assert main_text("<article><p>Let <math><mi>x</mi></math> be.</p><section class='search'><p>We searched.</p></section></article>") == "Let x be.\nWe searched."
     before = time.perf_counter()
