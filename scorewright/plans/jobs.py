@@ -758,3 +758,38 @@ def repair_quiz_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or _table_dir(spark, "repaired", data_dir)
     sinks.publish(quiz_names.corrected_quizzes(students, quizzes), f"{out.rstrip('/')}/quiz_grades")
     return quiz_names.misnamed_students(students, quizzes)
+
+
+def needed_on_last_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points in the last exam that each letter still takes, for every student."""
+    from scorewright.operators import outlook
+
+    *others, last = DEFAULT_POLICY.exam_items()
+    return outlook.needed_on_last_exam(_graded_table(
+        spark, data_dir, "course_id", "sid", "quiz_score", "homework_score", f"{last}_max_points", *(f"{e}_score" for e in others)))
+
+
+def assessment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently the homeworks, quizzes and exams of a course measure the same ability."""
+    from scorewright.operators import outlook
+
+    return outlook.assessment_reliability(graded_students(spark, data_dir))
+
+
+def anonymous_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the graded results without student keys and without groups of fewer than ten students."""
+    from scorewright.operators import release
+    from scorewright.sources import sinks
+
+    scores = ["homework_score", "quiz_score", *(f"{e}_score" for e in DEFAULT_POLICY.exam_items())]
+    graded = _graded_table(spark, data_dir, "course_id", "section", *scores, "final_grade")
+    return spark.read.parquet(sinks.publish(release.anonymous_release(graded), out_dir or _table_dir(spark, "release", data_dir)))
+
+
+def student_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which university ids, logins and e-mail addresses belong to one person, across courses and sources."""
+    from scorewright.operators import registry
+
+    return registry.student_registry(
+        tables.read_roster(spark, data_dir), tables.read_assignment_grades(spark, data_dir),
+        tables.read_quiz_grades(spark, data_dir), tables.read_grade_events(spark, data_dir))

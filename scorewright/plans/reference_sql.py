@@ -677,3 +677,62 @@ h AS (SELECT course_id, sid, item, NULL AS event_id, points, max_points, NULL AS
 SELECT *, (SELECT min(l.recorded_at) FROM ev l WHERE l.course_id = h.course_id AND l.sid = h.sid AND l.item = h.item
            AND (h.valid_from IS NULL OR l.recorded_at > h.valid_from)) AS valid_to
 FROM h"""
+
+# Every whole number of points is tried with the formula of the final score.
+NEEDED_ON_LAST_EXAM = GRADED_CTES + """
+, t AS (SELECT * FROM (VALUES ('A', 90), ('B', 80), ('C', 70), ('D', 60)) AS t(target_grade, percent)),
+tried AS (SELECT row, p, exam_1_score * CAST(0.05 AS DOUBLE) + exam_2_score * CAST(0.1 AS DOUBLE)
+                 + CAST(p AS DOUBLE) / nullif(exam_3_max_points, 0) * CAST(0.15 AS DOUBLE) + quiz_score * CAST(0.3 AS DOUBLE)
+                 + homework_score * CAST(0.4 AS DOUBLE) AS final
+          FROM (SELECT *, row_number() OVER () AS row, unnest(range(0, CAST(exam_3_max_points AS BIGINT) + 1)) AS p FROM graded))
+SELECT course_id, sid, target_grade, CAST(needed AS INTEGER) AS needed_points
+FROM (SELECT course_id, sid, row_number() OVER () AS row FROM graded) g CROSS JOIN t
+LEFT JOIN (SELECT row, percent, min(p) AS needed FROM tried JOIN t ON ceil(final * 100) >= percent GROUP BY row, percent) n
+     ON n.row = g.row AND n.percent = t.percent"""
+
+_SHARES = {**{i: f"CAST({i} AS DOUBLE) / nullif({i}_max_points, 0)" for i in ITEMS},
+           **{q: f"CAST({q} AS DOUBLE) / {m}" for q, m in zip(QUIZZES, QUIZ_MAX)}}
+ASSESSMENT_RELIABILITY = GRADED_CTES + f"""
+, s AS (SELECT course_id, {", ".join(f"{x} AS {i}" for i, x in _SHARES.items())} FROM graded
+        WHERE {" AND ".join(f"{i}_max_points <> 0" for i in ITEMS)}),
+v AS (SELECT course_id, {" + ".join(f"var_samp({i})" for i in _SHARES)} AS parts,
+             var_samp({" + ".join(_SHARES)}) AS total FROM s GROUP BY course_id),
+r AS (""" + "\nUNION ALL\n".join(
+    f"SELECT course_id, '{i}' AS item, count(*) AS n_students, avg({i}) AS mean_share, var_samp({i}) AS own, "
+    f"var_samp({' + '.join(o for o in _SHARES if o != i)}) AS rest, "
+    f"covar_samp({i}, {' + '.join(o for o in _SHARES if o != i)}) AS paired FROM s GROUP BY course_id" for i in _SHARES) + """)
+SELECT course_id, item, n_students, mean_share,
+       CASE WHEN own > 1e-18 AND rest > 1e-18 THEN paired / sqrt(own * rest) END AS rest_correlation,
+       CASE WHEN total > 1e-18 THEN CAST(18 AS DOUBLE) / 17 * (1 - parts / total) END AS alpha,
+       CASE WHEN rest > 1e-18 THEN CAST(17 AS DOUBLE) / 16 * (1 - (parts - own) / rest) END AS alpha_without
+FROM r JOIN v USING (course_id)"""
+
+ANONYMOUS_RELEASE = GRADED_CTES + """
+, n AS (SELECT course_id, section, count(*) AS n FROM graded GROUP BY course_id, section),
+c AS (SELECT course_id, sum(n) AS n, coalesce(sum(n) FILTER (WHERE n < 10), 0) AS hidden,
+             arg_min(section, n * 1000000 + section) FILTER (WHERE n >= 10) AS next FROM n GROUP BY course_id HAVING sum(n) >= 10)
+SELECT g.course_id, CASE WHEN n.n >= 10 AND NOT (hidden BETWEEN 1 AND 9 AND g.section = next) THEN g.section END AS section,
+       """ + ", ".join(_LETTER.format(c=f"ceil({s}_score * 100)") + f" AS {s}_grade" for s in ("homework", "quiz", "exam_1", "exam_2", "exam_3")) + """,
+       final_grade
+FROM graded g JOIN n ON g.course_id = n.course_id AND g.section = n.section JOIN c ON g.course_id = c.course_id"""
+
+_KEYS = {c: f"nullif(lower(regexp_replace({c}, '{WS}', '', 'g')), '')" for c in ("netid", "email_address", "sid", "email")}
+STUDENT_REGISTRY = f"""
+WITH RECURSIVE r AS (
+    SELECT DISTINCT 'id ' || id AS i, 'netid ' || {_KEYS['netid']} AS n, 'email ' || {_KEYS['email_address']} AS e
+    FROM roster),
+links AS (SELECT i AS a, n AS b FROM r UNION SELECT i, e FROM r UNION SELECT n, e FROM r),
+paired AS (SELECT a, b FROM links WHERE a IS NOT NULL AND b IS NOT NULL UNION SELECT b, a FROM links WHERE a IS NOT NULL AND b IS NOT NULL),
+reach AS (SELECT key, key AS other FROM (SELECT i AS key FROM r UNION SELECT n FROM r UNION SELECT e FROM r) WHERE key IS NOT NULL
+          UNION SELECT reach.key, paired.b FROM reach JOIN paired ON reach.other = paired.a),
+seen AS (SELECT course_id, 'id ' || id AS key FROM roster
+         UNION SELECT course_id, 'netid ' || {_KEYS['netid']} FROM roster
+         UNION SELECT course_id, 'email ' || {_KEYS['email_address']} FROM roster
+         UNION SELECT course_id, 'netid ' || {_KEYS['sid']} FROM assignment_grades
+         UNION SELECT course_id, 'netid ' || {_KEYS['sid']} FROM grade_events
+         UNION SELECT course_id, 'email ' || {_KEYS['email']} FROM quiz_grades),
+near AS (SELECT * FROM reach UNION SELECT key, key FROM seen WHERE key IS NOT NULL)
+SELECT split_part(near.key, ' ', 1) AS kind, substr(near.key, instr(near.key, ' ') + 1) AS value,
+       min(CASE WHEN other LIKE 'id %' THEN CAST(substr(other, 4) AS BIGINT) END) AS person_id,
+       count(DISTINCT CASE WHEN other LIKE 'id %' THEN other END) AS n_ids, count(DISTINCT seen.course_id) AS n_courses
+FROM near JOIN seen ON seen.key = near.other GROUP BY near.key"""

@@ -67,6 +67,10 @@ CASES = {
     "grade_distribution_by_term": (jobs.grade_distribution_by_term, sql.GRADE_DISTRIBUTION_BY_TERM),
     "section_gap_report": (jobs.section_gap_report, sql.SECTION_GAP_REPORT),
     "quiz_difficulty": (jobs.quiz_difficulty, sql.QUIZ_DIFFICULTY),
+    "needed_on_last_exam": (jobs.needed_on_last_exam, sql.NEEDED_ON_LAST_EXAM),
+    "assessment_reliability": (jobs.assessment_reliability, sql.ASSESSMENT_RELIABILITY),
+    "anonymous_release": (jobs.anonymous_release, sql.ANONYMOUS_RELEASE),
+    "student_registry": (jobs.student_registry, sql.STUDENT_REGISTRY),
     "instructor_grade_summary": (jobs.instructor_grade_summary, sql.INSTRUCTOR_GRADE_SUMMARY),
     "advising_gaps": (jobs.advising_gaps, sql.ADVISING_GAPS),
     "student_transcripts": (jobs.student_transcripts, sql.STUDENT_TRANSCRIPTS),
@@ -85,6 +89,7 @@ ODD_CASES = [
     "box_by_item", "score_histogram", "export_quizzes", "export_assignments", "apply_grade_events",
     "stream_grade_cells", "completion_rates", "attach_item_constants", "instructor_grade_summary",
     "advising_gaps", "student_transcripts", "grade_by_policy", "grade_cell_history",
+    "needed_on_last_exam", "assessment_reliability", "anonymous_release", "student_registry",
 ]
 
 
