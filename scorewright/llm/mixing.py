@@ -58,7 +58,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     """Make all copy counts of a group whole but one, keeping the words they take together."""
     # From long to short, so that the one left open is a short one.
-    rows = rows.sort_values(["size", "draw", "doc_id", "text_hash"], ascending=False, ignore_index=True)
+    # Not in the order of the draws, which would favour some documents.
+    rows = rows.sort_values(["size", "doc_id", "text_hash"], ascending=False, ignore_index=True)
     whole = np.floor(rows["copies"].to_numpy())
     part, size, draw = rows["copies"].to_numpy() - whole, rows["size"].to_numpy(np.float64), rows["draw"].to_numpy()
     open_ = None
@@ -100,9 +101,13 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
                                F.col("source").cast("string"), word_count("text").alias("size")), "mixing")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
     targets = stored(source_targets(sizes, weights, share, most), "mixing")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(2**53)) / float(2**53)
+
+    def draw(level: int) -> F.Column:
+        """A number from 0 to 1 for each document, a new one on every level."""
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "text_hash"), F.lit(2**53)) / float(2**53)
+
     items = (sized.join(targets.withColumnRenamed("source", "its_source"), sized["source"].eqNullSafe(F.col("its_source")))
-             .withColumn("draw", draw)
+             .withColumn("draw", F.lit(0.0))
              .withColumn("copies", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
              .select(*(c.split()[0] for c in ITEMS.split(", "))))
     largest = targets.agg(F.max("source_docs")).first()[0] or 0
@@ -112,7 +117,7 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     while True:
         groups = F.ceil(F.col("source_docs") / group)
         part = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash"), groups).alias("part")
-        items = stored(items.groupBy("source", part).applyInPandas(_settle, ITEMS), "mixing")
+        items = stored(items.withColumn("draw", draw(group)).groupBy("source", part).applyInPandas(_settle, ITEMS), "mixing")
         if group >= largest:
             break
         settled.append(items.where(~open_))
@@ -121,7 +126,7 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
         items = items.union(level)
     # One document per source is still open, and empty texts never met another.
     part = F.col("copies") - F.floor("copies")
-    copies = (F.floor("copies") + F.when(F.col("draw") < part, 1).otherwise(0)).cast("long")
+    copies = (F.floor("copies") + F.when(draw(0) < part, 1).otherwise(0)).cast("long")
     return items.withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies", "text_hash")
 

@@ -93,6 +93,15 @@ def test_mix_takes_whole_copies_near_the_targets(spark):
     assert mix(docs).count() == taken["copies"].sum()
 
 
+def test_mix_takes_equal_documents_equally_often(spark):
+    # Three documents for each of 900 sources, half of whose words are taken.
+    rows = [(3 * i + k, f"text {i} {k}", f"source {i}") for i in range(900) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {r["doc_id"]: r["copies"] for r in copies_to_take(docs, weights=(1.0,), share=0.5).collect()}
+    for k in range(3):
+        assert abs(sum(copies[3 * i + k] for i in range(900)) / 900 - 0.5) < 0.07
+
+
 def test_packing_covers_every_token_once(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     pieces = pack_documents(docs, path).toPandas()
