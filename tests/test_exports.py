@@ -115,3 +115,19 @@ def test_override_cells_changes_only_one_student(spark, small_dir):
     assert out.count() == rows.count()
     others = out.subtract(changed)
     assert others.subtract(rows).count() == 0
+
+
+def test_course_folders_hold_nothing_but_their_files(spark, scratch_dir):
+    courses = spark.range(300).selectExpr("concat('C', id) course_id", "'Day, \"Bo\"' last_name", "' Bo' first_name", "'' email", "int(id % 12) grade")
+    path = csv_files.write_course_csv(courses.union(courses), scratch_dir, export.QUIZ_HEADERS, "quiz_2_grades.csv")
+    assert len(os.listdir(path)) == 300 and os.listdir(os.path.join(path, "C14")) == ["quiz_2_grades.csv"]
+    with open(os.path.join(path, "C14", "quiz_2_grades.csv")) as fh:
+        assert fh.read() == 'Last Name,First Name,Email,Grade\n' + '"Day, \\"Bo\\"", Bo,"",2\n' * 2
+
+
+def test_files_beside_the_course_folders_are_not_read(spark, scratch_dir):
+    for folder in ("", "C1"):
+        os.makedirs(os.path.join(scratch_dir, folder), exist_ok=True)
+        with open(os.path.join(scratch_dir, folder, "quiz_1_grades.csv"), "w") as fh:
+            fh.write("Last Name,First Name,Email,Grade\nDay,Bo,b@u.edu,9\n")
+    assert [r.course_id for r in csv_files.read_quiz_csv(spark, f"{scratch_dir}/*/quiz_*_grades.csv").collect()] == ["C1"]
