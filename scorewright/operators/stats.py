@@ -83,35 +83,68 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int = 20) ->
 # Rows whose vectors are held at once.
 VECTOR_ROWS = 2048
 
+# Rows up to which one task adds up all vectors of a group.
+WHOLE_ROWS = 20_000
 
-def sums_by_group(rows: DataFrame, spread_by: str, vectors: Callable[[pa.RecordBatch], np.ndarray], names: Sequence[str],
-                  size: int) -> DataFrame:
-    """Sums of long vectors per group ``_gid``: one row per group and place ``i``, with a column per name.
 
-    ``vectors`` turns rows into an array (row, name, place).  Groups lie
-    together in range partitions, so that a task adds up almost all of a
-    small group's vectors at once and returns one vector for it; large groups are
-    spread over many tasks by ``spread_by``.
+def _as_they_are(sums: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return sums
+
+
+def sums_by_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, vectors: Callable[[pa.RecordBatch], np.ndarray],
+                  names: Sequence[str], size: int, finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = _as_they_are,
+                  result: str | None = None) -> DataFrame:
+    """Sums of long vectors per group ``_gid``: one row per group, with an array per name, or what ``finish`` makes of these rows.
+
+    ``groups``, a written table, has keys, ``_gid``, the group's number of
+    ``_rows`` and what else ``vectors`` needs to turn rows into an array (row,
+    name, place).  A group lies in one task, which passes on nothing but its sums;
+    only groups of more than ``WHOLE_ROWS`` rows are spread over many tasks by
+    ``spread_by``, whose sums are then added up.
     """
 
+    def packed(found: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(found) + 1, dtype=np.int32) * size
+        return pa.record_batch({"_gid": found, **{
+            name: pa.ListArray.from_arrays(offsets, np.ascontiguousarray(sums[:, k]).ravel()) for k, name in enumerate(names)}})
+
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
             for part in (batch.slice(k, VECTOR_ROWS) for k in range(0, batch.num_rows, VECTOR_ROWS)):
-                groups = part.column("_gid").to_numpy()
-                starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-                sums = np.add.reduceat(vectors(part), starts, axis=0)
-                offsets = np.arange(len(starts) + 1, dtype=np.int32) * size
-                yield pa.record_batch({"_gid": groups[starts], **{
-                    name: pa.ListArray.from_arrays(offsets, np.ascontiguousarray(sums[:, k]).ravel()) for k, name in enumerate(names)}})
+                ids = part.column("_gid").to_numpy()
+                starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+                found, sums = ids[starts], np.add.reduceat(vectors(part), starts, axis=0)
+                # The last group may go on in the next rows.
+                if held and held[0][0] == found[0]:
+                    sums[0] += held[1][0]
+                elif held:
+                    yield packed(*held)
+                if len(found) > 1:
+                    yield packed(found[:-1], sums[:-1])
+                held = found[-1:], sums[-1:].copy()
+        if held:
+            yield packed(*held)
+
+    def placed(some: DataFrame) -> DataFrame:
+        return rows.join(some.drop("_rows"), list(keys)).drop(*keys)
 
     schema = ", ".join(["_gid long", *(f"{name} array<double>" for name in names)])
-    parts = rows.repartitionByRange("_gid", spread_by).sortWithinPartitions("_gid").mapInArrow(added, schema)
-    places = parts.select("_gid", F.posexplode(F.arrays_zip(*names)).alias("i", "at"))
-    return places.groupBy("_gid", "i").agg(*(F.sum(f"at.{name}").alias(name) for name in names))
+    whole = placed(groups.where(F.col("_rows") <= WHOLE_ROWS)).repartition("_gid").sortWithinPartitions("_gid") \
+        .mapInArrow(lambda batches: finish(added(batches)), result or schema)
+    large = groups.where(F.col("_rows") > WHOLE_ROWS)
+    if large.isEmpty():
+        return whole
+    parts = placed(large).repartitionByRange("_gid", spread_by).sortWithinPartitions("_gid").mapInArrow(added, schema)
+    places = parts.select("_gid", F.posexplode(F.arrays_zip(*names)).alias("i", "at")).groupBy("_gid", "i").agg(
+        *(F.sum(f"at.{name}").alias(name) for name in names))
+    sums = places.groupBy("_gid").agg(F.array_sort(F.collect_list(F.struct("i", *names))).alias("at")).select(
+        "_gid", *(F.col(f"at.{name}").alias(name) for name in names))
+    return whole.union(sums.mapInArrow(finish, result or schema))
 
 
 def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points: int = 200,
-                   cut: float = 0.0) -> DataFrame:
+                   cut: float = 0.0, about: DataFrame | None = None) -> DataFrame:
     """Gaussian kernel density per group on an even grid (Scott's bandwidth).
 
     ``h = stddev_samp * n^(-1/5)``; the grid runs from ``min - cut*h`` to
@@ -120,7 +153,8 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
     grid, times its multiplicity (see ``sums_by_group``).
 
     Returns keys, ``i``, ``x``, ``density`` and the group's ``_n``, ``_min``,
-    ``_max`` (for callers that rescale).
+    ``_max`` (for callers that rescale).  ``about`` has further columns of each
+    group by its keys; they are joined before the grid makes many rows of it.
     """
     keys = list(keys)
     v = F.col(value).cast(T.DoubleType())
@@ -131,10 +165,10 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
     stats = stats.where((F.col("_n") >= 2) & (F.col("_max") > F.col("_min"))) \
         .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast(T.DoubleType()), F.lit(-0.2)))
     stats = stats.withColumn("_g0", F.col("_min") - F.lit(float(cut)) * F.col("_h")) \
-        .withColumn("_g1", F.col("_max") + F.lit(float(cut)) * F.col("_h")) \
-        .withColumn("_gid", F.monotonically_increasing_id())
+        .withColumn("_g1", F.col("_max") + F.lit(float(cut)) * F.col("_h"))
+    further = [c for c in about.columns if c not in keys] if about else []
     # Written once, so that every group keeps its id.
-    stats = written(stats)
+    stats = written((stats.join(about, keys) if about else stats).withColumn("_gid", F.monotonically_increasing_id()))
 
     def kernels(rows: pa.RecordBatch) -> np.ndarray:
         v, n, h, g0, g1 = (rows.column(c).to_numpy()[:, None] for c in ("_v", "_cnt", "_h", "_g0", "_g1"))
@@ -142,15 +176,14 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, grid_points:
         x[:, -1:] = g1
         return (n * np.exp(-0.5 * ((x - v) / h) ** 2))[:, None, :]
 
-    counted = value_counts(vals, keys, "_v").join(stats.select(*keys, "_gid", "_h", "_g0", "_g1"), keys).drop(*keys)
-    sums = sums_by_group(counted, "_v", kernels, ["_s"], grid_points)
+    groups = stats.select(*keys, "_gid", F.col("_n").alias("_rows"), "_h", "_g0", "_g1")
+    sums = sums_by_group(value_counts(vals, keys, "_v"), groups, keys, "_v", kernels, ["_s"], grid_points)
     step = (F.col("_g1") - F.col("_g0")) / F.lit(float(grid_points - 1))
     x = F.when(F.col("i") == grid_points - 1, F.col("_g1")).otherwise(
         F.col("_g0") + F.col("i").cast(T.DoubleType()) * step)
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
-    return sums.join(stats, "_gid").select(
-        *keys, F.col("i").cast(T.IntegerType()).alias("i"), x.alias("x"), (F.col("_s") / norm).alias("density"),
-        "_n", "_min", "_max")
+    return sums.join(stats, "_gid").select("*", F.posexplode("_s").alias("i", "_at")).select(
+        *keys, "i", x.alias("x"), (F.col("_at") / norm).alias("density"), "_n", "_min", "_max", *further)
 
 
 def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -233,20 +266,18 @@ def bootstrap_fit_band(df: DataFrame, keys: Sequence[str], x: str, y: str, row_k
                     .withColumn("_gid", F.monotonically_increasing_id()))
 
     def moments(part: pa.RecordBatch) -> np.ndarray:
-        # Centred on the group's range, so that little is lost when sums are subtracted.
-        x, y = part.column("_x").to_numpy() - part.column("_x0").to_numpy(), part.column("_y").to_numpy()
+        # On the group's range from 0 to 1, so that little is lost when sums are subtracted.
+        x0, x1 = part.column("_x0").to_numpy(), part.column("_x1").to_numpy()
+        x, y = (part.column("_x").to_numpy() - x0) / (x1 - x0), part.column("_y").to_numpy()
         weights = poisson1_weights(part.column("_hash").to_numpy(), n_boot)
         return np.stack([np.ones(len(x)), x, y, x * x, x * y], axis=1)[:, :, None] * weights[:, None, :]
 
-    placed = rows.join(lines.select(*keys, "_gid", "_x0"), keys).drop(*keys)
-    sums = sums_by_group(placed, "_hash", moments, ["w", "wx", "wy", "wxx", "wxy"], n_boot)
-    per_group = sums.groupBy("_gid").agg(*(F.collect_list(c).alias(c) for c in ("w", "wx", "wy", "wxx", "wxy")))
-    percents = [50 * (1 - level), 50 * (1 + level)]
+    names, percents = ["w", "wx", "wy", "wxx", "wxy"], [50 * (1 - level), 50 * (1 + level)]
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in batch.to_pylist():
-                w, wx, wy, wxx, wxy = (np.array(group[c]) for c in ("w", "wx", "wy", "wxx", "wxy"))
+    def bands(sums: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sums:
+            for row in range(batch.num_rows):
+                w, wx, wy, wxx, wxy = (batch.column(c)[row].values.to_numpy() for c in names)
                 # Replicates without any row, or with rows at one x only, have no line.
                 spread = np.where(w > 0, w * wxx - wx * wx, 0)
                 usable = spread > 1e-12 * w * wxx
@@ -254,13 +285,13 @@ def bootstrap_fit_band(df: DataFrame, keys: Sequence[str], x: str, y: str, row_k
                 slope = (w * wxy - wx * wy) / spread
                 if not len(slope):
                     continue
-                at = np.linspace(0, group["_x1"] - group["_x0"], points)
+                at = np.linspace(0, 1, points)
                 low, high = np.percentile(((wy - slope * wx) / w)[:, None] + slope[:, None] * at, percents, axis=0)
-                yield pa.record_batch({"_gid": pa.array([group["_gid"]] * points, pa.int64()), "i": np.arange(points, dtype=np.int32),
+                yield pa.record_batch({"_gid": pa.array([batch.column("_gid")[row].as_py()] * points, pa.int64()), "i": np.arange(points, dtype=np.int32),
                                        "lo": low, "hi": high, "n_replicates": pa.array([len(slope)] * points, pa.int64())})
 
-    band = per_group.join(lines.select("_gid", "_x0", "_x1"), "_gid").mapInArrow(
-        bands, "_gid long, i int, lo double, hi double, n_replicates long")
+    groups = lines.select(*keys, "_gid", F.col("n").alias("_rows"), "_x0", "_x1")
+    band = sums_by_group(rows, groups, keys, "_hash", moments, names, n_boot, bands, "_gid long, i int, lo double, hi double, n_replicates long")
     at = F.when(F.col("i") == points - 1, F.col("_x1")).otherwise(
         F.col("_x0") + F.col("i").cast(T.DoubleType()) * ((F.col("_x1") - F.col("_x0")) / F.lit(float(points - 1))))
     return band.join(lines, "_gid").withColumn("x", at).select(

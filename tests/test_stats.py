@@ -185,3 +185,19 @@ def test_approximate_item_boxes_keep_rank_tolerance(spark, small_dir):
             ranks = [i for i, x in enumerate(s) if x == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
         assert a.whisker_lo <= a.q1 <= a.median <= a.q3 <= a.whisker_hi
+
+
+@pytest.mark.parametrize("whole_rows", [0, 20_000])
+def test_sums_of_large_and_small_groups(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(stats, "WHOLE_ROWS", whole_rows)
+    monkeypatch.setattr(stats, "VECTOR_ROWS", 7)
+    rows = spark.range(500).selectExpr("id % 9 k", "id v").repartition(3)
+    groups = spark.range(9).selectExpr("id k", "100 + id _gid", "55L _rows")
+
+    def powers(part):
+        v = part.column("v").to_numpy().astype(float)
+        return np.stack([np.stack([v, v + 1], axis=1), np.stack([v * v, v * 0], axis=1)], axis=1)
+
+    found = stats.sums_by_group(rows, groups, ["k"], "v", powers, ["a", "b"], 2).collect()
+    expected = {100 + k: ([sum(range(k, 500, 9)), sum(x + 1 for x in range(k, 500, 9))], [sum(x * x for x in range(k, 500, 9)), 0]) for k in range(9)}
+    assert len(found) == 9 and {r["_gid"]: (r.a, r.b) for r in found} == expected
