@@ -6,11 +6,12 @@ misspelt or differently encoded name is found instead of dropping the student.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.keys import lower_key, nfc
 from scorewright.operators.combine import export_students, join_roster_export, roster_students
+from scorewright.operators.joins import written
 from scorewright.policy import DEFAULT_POLICY, GradingPolicy
 
 STUDENT = ["course_id", "sid", "email", "first_name", "last_name"]
@@ -32,14 +33,18 @@ def misnamed_students(students: DataFrame, quizzes: DataFrame) -> DataFrame:
     the names are the same text in another Unicode form; ``is_graded`` that
     the student has a quiz row under the export's names, and so a grade.
     """
-    rows = quizzes.select("course_id", "source_file", F.lower("email").alias("_email"), lower_key("email").alias("email"),
+    rows = quizzes.select("course_id", "source_file", lower_key("email").alias("email"),
                           F.col("first_name").alias("quiz_first_name"), F.col("last_name").alias("quiz_last_name"))
-    found = students.join(rows, ["course_id", "email"]).groupBy(*STUDENT, "quiz_first_name", "quiz_last_name").agg(
-        F.count_distinct("source_file").alias("n_quizzes"), F.max(F.col("_email") == F.col("email")).alias("_exact"))
-    graded = F.max(F.col("_exact") & ~_names_differ()).over(Window.partitionBy("course_id", "sid"))
+    # Few students are misnamed, so that only their rows are grouped, and looked up among all others.
+    found = written(students.join(rows, ["course_id", "email"]).where(_names_differ()).groupBy(
+        *STUDENT, "quiz_first_name", "quiz_last_name").agg(F.count_distinct("source_file").alias("n_quizzes")))
+    well_named = quizzes.select("course_id", F.lower("email").alias("email"), "first_name", "last_name")
+    graded = found.join(well_named, ["course_id", "email", "first_name", "last_name"], "left_semi").select(
+        "course_id", "sid", F.lit(True).alias("_graded")).distinct()
     same_text = [nfc(f"quiz_{c}") == nfc(c) for c in ("first_name", "last_name")]
-    return (found.withColumn("is_graded", graded).where(_names_differ())
-            .select(*STUDENT, "quiz_first_name", "quiz_last_name", "n_quizzes", (same_text[0] & same_text[1]).alias("encoding_only"), "is_graded"))
+    return found.join(graded, ["course_id", "sid"], "left").select(
+        *STUDENT, "quiz_first_name", "quiz_last_name", "n_quizzes", (same_text[0] & same_text[1]).alias("encoding_only"),
+        F.coalesce("_graded", F.lit(False)).alias("is_graded"))
 
 
 def corrected_quizzes(students: DataFrame, quizzes: DataFrame) -> DataFrame:

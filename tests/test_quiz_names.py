@@ -44,3 +44,9 @@ def test_reported_students_are_graded_from_the_corrected_table(spark, scratch_di
     for r in report.itertuples():
         assert r.is_graded == ((r.course_id, r.sid) in before)
         assert (r.course_id, r.sid) in after or (r.course_id, r.email) in shared
+
+
+def test_only_misnamed_rows_are_grouped(spark, small_dir, capsys):
+    students = known_students(tables.read_roster(spark, small_dir), tables.read_assignment_grades(spark, small_dir))
+    misnamed_students(students, tables.read_quiz_grades(spark, small_dir)).explain()
+    assert "Window" not in capsys.readouterr().out
