@@ -121,10 +121,12 @@ def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
         nearest = reached
 
 
-def _links(nodes: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
-    """Few edges that connect what ``linked`` connects."""
+def _links(nodes: np.ndarray, linked: np.ndarray, known: np.ndarray | None = None) -> pa.RecordBatch:
+    """Few edges that connect what ``linked`` connects, together with the links in ``known``, which have theirs elsewhere."""
     nearest = _smallest_reachable(linked | linked.T)
-    apart = np.flatnonzero(nearest != np.arange(len(nodes)))
+    own = np.arange(len(nodes))
+    first = own if known is None or not known.any() else _smallest_reachable(known | known.T)
+    apart = np.flatnonzero((first == own) & (nearest != own))
     return pa.record_batch({"a": nodes[apart], "b": nodes[nearest[apart]]})
 
 
@@ -150,27 +152,33 @@ def _near_signatures(classes: DataFrame, index: SignatureIndex) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 keys = index.keys(_signatures(part.column("signature")))
-                yield pa.record_batch({"node": np.repeat(part.column("node").to_numpy(), keys.shape[1]), "key": keys.ravel()})
+                places = np.tile(np.arange(keys.shape[1], dtype=np.int32), len(keys))
+                yield pa.record_batch({"node": np.repeat(part.column("node").to_numpy(), keys.shape[1]), "key": keys.ravel(), "place": places})
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for met in _runs(batches, "meeting", "first", "second"):
             nodes, signatures = met["node"].to_numpy(), _signatures(met["signature"])
             left, right = (np.flatnonzero(met["block"].to_numpy() == met[side][0].as_py()) for side in ("first", "second"))
-            linked = np.zeros((len(nodes), len(nodes)), bool)
+            linked, known = np.zeros((2, len(nodes), len(nodes)), bool)
+            # Near signatures that agree in an earlier key have met and been connected there.
+            earlier = index.keys(signatures)[:, : met["place"][0].as_py()]
             for i in left:
-                linked[i, right] = (signatures[right] != signatures[i]).sum(axis=1) <= index.distance
-            yield _links(nodes, linked)
+                near = right[(signatures[right] != signatures[i]).sum(axis=1) <= index.distance]
+                linked[i, near] = True
+                known[i, near] = (earlier[near] == earlier[i]).any(axis=1)
+            yield _links(nodes, linked, known)
 
-    # Keys that bring the same classes together count once.
+    # Keys that bring the same classes together count once, as the first of them.
     met = Window.partitionBy("key")
     members = (F.count("*").over(met), F.min("node").over(met), F.bit_xor(F.xxhash64("node")).over(met))
-    meetings = (classes.select("node", "signature").mapInArrow(keyed, "node long, key long")
-                .select("node", members[0].alias("size"), F.xxhash64(*members).alias("meeting")).where("size > 1").distinct())
+    meetings = (classes.select("node", "signature").mapInArrow(keyed, "node long, key long, place int")
+                .select("node", "place", members[0].alias("size"), F.xxhash64(*members).alias("meeting")).where("size > 1")
+                .groupBy("node", "size", "meeting").agg(F.min("place").alias("place")))
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     block = F.pmod(F.xxhash64(F.lit(3), "node"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = (meetings.join(classes.select("node", "signature"), "node").select("*", block.alias("block"), other.alias("other"))
-             .select("node", "signature", "meeting", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+             .select("node", "signature", "meeting", "place", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
     where = ["meeting", "first", "second"]
     return dealt.repartition(*where).sortWithinPartitions(*where).mapInArrow(compared, EDGES).distinct()
 

@@ -61,3 +61,13 @@ def test_signatures_within_the_distance_share_a_key():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert linked_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_copies_that_meet_often_are_connected_once(spark):
+    index, draw = SignatureIndex(0.85, 0.999), np.random.default_rng(4)
+    copies = np.tile(draw.integers(0, 2**16, 64), (400, 1))
+    copies[np.arange(400), draw.integers(0, 64, 400)] = draw.integers(0, 2**16, 400)
+    classes = spark.createDataFrame([(i, bytearray(c.astype("<u2").tobytes())) for i, c in enumerate(copies)], "node long, signature binary")
+    edges = signature_join._near_signatures(classes, index)
+    assert {r.component for r in signature_join.connected_components(edges).collect()} == {0}
+    assert edges.count() < 2 * 400
